@@ -26,6 +26,8 @@ JSON_MEMBERS = {
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})\z"
 _DECIMAL = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_CHECK_MEMBER = "hash of the line"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -58,40 +60,37 @@ def csv_fields(pieces: Column) -> dict[str, Column]:
     }
 
 
+def _is_one_json_object(text: Column) -> Column:
+    """Parse the line as the first element of an array whose second holds the line's own hash.
+
+    Finding that hash in second place proves that the line was exactly one value. No member of the line is
+    asked for, because the parser forgives errors within those.
+    """
+    check = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_CHECK_MEMBER}":"'), check, F.lit('"}]'))
+    parsed = F.from_json(enclosed, f"array<struct<`{_CHECK_MEMBER}` string>>", _STANDARD_JSON)
+    return text.rlike(r"\A\s*\{") & (F.get(parsed, 1)[_CHECK_MEMBER] == check)
+
+
 def split_json(text: Column) -> Column:
-    """A line's members, for ``json_fields``: once as variants for their types, once as the wanted types.
+    """A line's members, for ``json_fields``; null unless the line is one standard JSON object.
 
-    The line is parsed as the first element of an array whose second holds the line's own hash. Finding that
-    hash in second place proves that the line was exactly one value.
+    Strings are rewritten to ``":text"`` and numbers to ``"digits:"``. Every member can then be read as a string
+    that still shows its type, and numbers keep all their digits.
     """
-    check = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(',{"check":'), check.cast("string"), F.lit("}]"))
-    variants = ", ".join(f"`{member}` variant" for member in JSON_MEMBERS.values())
-    typed = ", ".join(
-        f"`{member}` {'float' if name in SENSORS else 'string'}" for name, member in JSON_MEMBERS.items()
-    )
-    return F.struct(
-        check.alias("check"),
-        F.from_json(enclosed, f"array<struct<`check` long, {variants}>>", _STANDARD_JSON).alias("enclosed"),
-        F.from_json(text, typed, _STANDARD_JSON).alias("typed"),
-    )
+    marked = F.regexp_replace(text, _JSON_STRING_OR_NUMBER, '"$2:$1"')
+    members = ", ".join(f"`:{member}` string" for member in JSON_MEMBERS.values())
+    return F.when(_is_one_json_object(text), F.from_json(marked, members))
 
 
 def json_fields(pieces: Column) -> dict[str, Column]:
     """``well_formed``, the ID, the time as text and the sensor values. An absent member is null."""
-    enclosed = pieces["enclosed"]
-    line = F.get(enclosed, 0)
-    is_one_object = line.isNotNull() & (F.get(enclosed, 1)["check"] == pieces["check"])
-
-    def has_right_type(name: str, member: str) -> Column:
-        kind = F.schema_of_variant(line[member])
+    well_formed, fields = pieces.isNotNull(), {}
+    for name, member in JSON_MEMBERS.items():
+        marked = pieces[f":{member}"]
         if name in SENSORS:
-            is_right = kind.rlike(r"\A(BIGINT|DOUBLE|DECIMAL|VOID)")
+            fields[name] = F.substring_index(marked, ":", 1).try_cast("float")
         else:
-            is_right = kind.isin("STRING", "VOID")
-        return F.coalesce(is_right, F.lit(True))
-
-    return {
-        "well_formed": is_one_object & all_of(has_right_type(*pair) for pair in JSON_MEMBERS.items()),
-        **{name: pieces["typed"][member] for name, member in JSON_MEMBERS.items()},
-    }
+            fields[name] = F.when(marked.startswith(":"), F.substr(marked, F.lit(2)))
+        well_formed &= marked.isNull() | fields[name].isNotNull()
+    return {"well_formed": well_formed, **fields}
