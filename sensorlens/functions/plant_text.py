@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlens.functions.readings import all_of
+from sensorlens.functions.columns import all_of
 from sensorlens.functions.time import FIRST_MICROS, LAST_MICROS, MICROS, MINUTE
 from sensorlens.schemas import READING_COLUMNS, SENSORS
 
@@ -26,6 +26,10 @@ JSON_MEMBERS = {
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})\z"
 _DECIMAL = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_PLAIN_STRING, _PLAIN_NUMBER = r'"([^"\\\x00-\x1f]*+)"', r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+)"
+_USUAL_JSON = r"\A\{%s\}\z" % ",".join(
+    f'"{member}":{_PLAIN_NUMBER if name in SENSORS else _PLAIN_STRING}' for name, member in JSON_MEMBERS.items()
+)
 _JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _CHECK_MEMBER = "hash of the line"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -73,21 +77,24 @@ def _is_one_json_object(text: Column) -> Column:
 
 
 def split_json(text: Column) -> Column:
-    """A line's members, for ``json_fields``; null unless the line is one standard JSON object.
+    """A line's six members, for ``json_fields``; null unless the line is one standard JSON object.
 
-    Strings are rewritten to ``":text"`` and numbers to ``"digits:"``. Every member can then be read as a string
-    that still shows its type, and numbers keep all their digits.
+    Strings are rewritten to ``:text`` and numbers to ``digits:``, so that each still shows its type and a number
+    keeps all its digits. Nearly all lines have the usual layout, which one pattern reads without a JSON parser.
     """
+    usual = F.nullif(F.regexp_replace(text, _USUAL_JSON, ":$1\n:$2\n$3:\n$4:\n$5:\n$6:"), text)
+    names = [f":{member}" for member in JSON_MEMBERS.values()]
     marked = F.regexp_replace(text, _JSON_STRING_OR_NUMBER, '"$2:$1"')
-    members = ", ".join(f"`:{member}` string" for member in JSON_MEMBERS.values())
-    return F.when(_is_one_json_object(text), F.from_json(marked, members))
+    parsed = F.from_json(marked, f"array<struct<{', '.join(f'`{name}` string' for name in names)}>>")
+    members = F.flatten(F.transform(parsed, lambda line: F.array(*(line[name] for name in names))))
+    return F.coalesce(F.split(usual, "\n"), F.when(_is_one_json_object(text), members))
 
 
 def json_fields(pieces: Column) -> dict[str, Column]:
     """``well_formed``, the ID, the time as text and the sensor values. An absent member is null."""
     well_formed, fields = pieces.isNotNull(), {}
-    for name, member in JSON_MEMBERS.items():
-        marked = pieces[f":{member}"]
+    for index, name in enumerate(JSON_MEMBERS):
+        marked = F.get(pieces, index)
         if name in SENSORS:
             fields[name] = F.substring_index(marked, ":", 1).try_cast("float")
         else:

@@ -3,24 +3,14 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlens.functions.columns import all_of, any_of
 from sensorlens.schemas import SENSORS
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return F.isnotnull(value) & (F.abs(value) < math.inf)

@@ -1,4 +1,4 @@
-"""The continuous wavelet transform of a stretch of samples, as a few matrix products."""
+"""The continuous wavelet transform of a stretch of samples."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_BLOCK = 16
-_TILE = 64 * _BLOCK
-_SCALES_PER_BAND = 16
+# Sizes that keep each step within the processor's cache. A tile holds a full day of samples.
+_TILE = 4600
+_CHUNK = 256
+_FFT_VALUES = 2**16
+
+# A stretch is quiet if this many samples in a row stay below this share of their channel's peak.
+_QUIET_SAMPLES = 7
+_QUIET_SHARE = 1e-5
 
 
 class Wavelet(NamedTuple):
@@ -40,11 +45,7 @@ GAUSSIAN_DERIVATIVE = Wavelet(lambda u: -2 * u * np.exp(-(u**2)) / (np.pi / 2) *
 
 
 class FilterBank:
-    """A wavelet's filters at several scales.
-
-    The filters are applied directly, not by FFT. An FFT spreads its error over the whole series, so a dark
-    night would give noise instead of zeros, and min-max scaling would stretch that noise to the full range.
-    """
+    """A wavelet's filters at several scales, applied by FFT."""
 
     def __init__(self, wavelet: Wavelet, scales: Sequence[int]):
         if not scales or min(scales) < 1:
@@ -52,50 +53,87 @@ class FilterBank:
         self.wavelet = wavelet
         self.scales = tuple(scales)
         self.reach = wavelet.reach(max(scales))
-        self._bands = None
-
-    def _band(self, first: int) -> tuple[slice, int, np.ndarray]:
-        """Neighbouring scales as one matrix that maps a window of samples to a block of coefficients."""
-        scales = self.scales[first : first + _SCALES_PER_BAND]
-        reach = self.wavelet.reach(max(scales))
-        filters = np.zeros((2 * reach + 2 * _BLOCK - 1, len(scales)))
-        for column, scale in enumerate(scales):
-            taps = self.wavelet.taps(scale)
-            top = _BLOCK - 1 + reach - self.wavelet.reach(scale)
-            filters[top : top + len(taps), column] = taps
-        shifted = sliding_window_view(filters, _BLOCK, axis=0)[:, :, ::-1]
-        return slice(first, first + len(scales)), reach, shifted.copy().reshape(len(shifted), -1)
+        self._filters = None
+        self._spectra = {}
 
     def transform(self, values: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Coefficients (channel, scale, sample) for the columns ``start:stop`` of ``values``, zero outside."""
-        if self._bands is None:
-            self._bands = [self._band(first) for first in range(0, len(self.scales), _SCALES_PER_BAND)]
-        channels, length = values.shape
-        margin = min(self.reach, length)
-        padded = np.zeros((channels, length + 2 * margin + _BLOCK))
-        padded[:, margin : margin + length] = values
-        windows = sliding_window_view(padded, 2 * margin + _BLOCK, axis=1)[:, start:stop:_BLOCK]
-        result = np.empty((channels, len(self.scales), windows.shape[1], _BLOCK))
-        for first in range(0, windows.shape[1], _TILE // _BLOCK):
-            blocks = slice(first, first + _TILE // _BLOCK)
-            tile = np.ascontiguousarray(windows[:, blocks]).reshape(-1, windows.shape[2])
-            for scales, reach, matrix in self._bands:
-                used = min(reach, margin)
-                samples = tile[:, margin - used : margin + used + _BLOCK]
-                product = samples @ matrix[reach - used : reach + used + _BLOCK]
-                product = product.reshape(channels, -1, scales.stop - scales.start, _BLOCK)
-                result[:, scales, blocks] = product.swapaxes(1, 2)
-        return result.reshape(channels, len(self.scales), -1)[:, :, : stop - start]
-
-
-def bin_weights(n_samples: int, start: int, stop: int, n_bins: int, nearest: bool = False) -> np.ndarray:
-    """The share (sample, bin) of the samples ``start:stop`` in the time bins of a series.
-
-    Bins overlap where their bounds fall inside a sample, so none is empty however short the series.
-    With ``nearest`` a bin holds only its first sample.
+        result = np.empty((len(values), len(self.scales), stop - start))
+        for first in range(start, stop, _TILE):
+            tile = result[:, :, first - start : first - start + _TILE]
+            lead = min(first, self.reach)
+            samples = values[:, first - lead : first + tile.shape[2] + self.reach]
+            size = _fast_size(samples.shape[1] + min(samples.shape[1], self.reach))
+            filters, step = self._spectrum(size), max(_FFT_VALUES // size, 1)
+            for spectrum, channel in zip(np.fft.rfft(samples, size), tile):
+                for scale in range(0, len(self.scales), step):
+                    filtered = np.fft.irfft(spectrum * filters[scale : scale + step], size)
+                    channel[scale : scale + step] = filtered[:, lead : lead + tile.shape[2]]
+            self._redo_quiet_stretches(samples, lead, tile)
+        return result
+
+    def _redo_quiet_stretches(self, samples: np.ndarray, lead: int, tile: np.ndarray) -> None:
+        """Apply the filters directly wherever the FFT's error, which follows the peak, could drown the signal.
+
+        A dark night must give zeros and not noise, or min-max scaling would stretch the noise to its full range.
+        """
+        magnitudes = np.abs(samples)
+        is_faint = magnitudes < _QUIET_SHARE * magnitudes.max(axis=1, keepdims=True)
+        own = slice(lead, lead + tile.shape[2])
+        for channel in np.flatnonzero(is_faint.sum(axis=1) > _QUIET_SAMPLES // 2):
+            is_quiet = ~_any_within(~is_faint[channel], _QUIET_SAMPLES // 2)[own]
+            np.copyto(tile[channel], 0, where=is_quiet)
+            heard = np.flatnonzero(is_quiet & _any_within(samples[channel] != 0, self.reach)[own])
+            for first in range(0, len(heard), _CHUNK):
+                places = heard[first : first + _CHUNK]
+                windows = sliding_window_view(np.pad(samples[channel], self.reach), 2 * self.reach + 1)
+                tile[channel][:, places] = self._taps() @ windows[lead + places].T
+
+    def _taps(self) -> np.ndarray:
+        """All filters as (scale, offset), centred. They are built on first use, in the task."""
+        if self._filters is None:
+            self._filters = np.zeros((len(self.scales), 2 * self.reach + 1))
+            for row, scale in zip(self._filters, self.scales):
+                reach = self.wavelet.reach(scale)
+                row[self.reach - reach : self.reach + reach] = self.wavelet.taps(scale)
+        return self._filters
+
+    def _spectrum(self, size: int) -> np.ndarray:
+        if size not in self._spectra:
+            used = min(self.reach, (size - 1) // 2)
+            offsets = np.arange(-used, used + 1)
+            wrapped = np.zeros((len(self.scales), size))
+            wrapped[:, -offsets] = self._taps()[:, self.reach + offsets]
+            self._spectra[size] = np.fft.rfft(wrapped)
+        return self._spectra[size]
+
+
+def _fast_size(least: int) -> int:
+    """The next of a few lengths per octave whose FFT is fast."""
+    unit = 2 ** max((least - 1).bit_length() - 4, 0)
+    return next(unit * factor for factor in (9, 10, 12, 16) if unit * factor >= least)
+
+
+def _any_within(flags: np.ndarray, distance: int) -> np.ndarray:
+    """Whether a flag is set at most ``distance`` places from each place."""
+    counts, places = np.append(0, flags.cumsum()), np.arange(len(flags))
+    return counts.take(places + distance + 1, mode="clip") > counts.take(places - distance, mode="clip")
+
+
+def resize(coefficients: np.ndarray, start: int, n_samples: int, n_bins: int, nearest: bool = False) -> np.ndarray:
+    """What the coefficients (row, sample) from sample ``start`` on contribute to the time bins of their series.
+
+    A bin is the mean magnitude of its samples or, with ``nearest``, its first sample. Bins overlap where
+    their bounds fall inside a sample, so none is empty however short the series.
     """
     edges = np.arange(n_bins + 1) * n_samples
     low = edges[:-1] // n_bins
     high = low + 1 if nearest else -(-edges[1:] // n_bins)
-    positions = np.arange(start, stop)[:, None]
-    return ((low <= positions) & (positions < high)) / (high - low)
+    cells = np.zeros((len(coefficients), n_bins))
+    for first in range(0, coefficients.shape[1], _CHUNK):
+        chunk = coefficients[:, first : first + _CHUNK]
+        places = start + first + np.arange(chunk.shape[1])[:, None]
+        bins = slice(high.searchsorted(places[0, 0], "right"), low.searchsorted(places[-1, 0], "right"))
+        weights = ((low[bins] <= places) & (places < high[bins])) / (high[bins] - low[bins])
+        cells[:, bins] += (chunk if nearest else np.abs(chunk)) @ weights
+    return cells

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.avro import is_valid_reading, pack_reading, reading_fields, unpack_reading
+from sensorlens.functions.columns import evaluate_once
 from sensorlens.functions.readings import is_usable
 from sensorlens.functions.time import utc_day
 from sensorlens.schemas import SENSORS
@@ -18,21 +19,18 @@ def decode(messages: DataFrame) -> DataFrame:
     a key that is null or not UTF-8, and ``key_mismatch`` marks messages where the two disagree.
     """
     payload = F.col("payload")
-    status = F.when(F.isnull("msg_value"), "tombstone").when(is_valid_reading(payload), "ok")
-    fields = {name: F.when(F.col("status") == "ok", field) for name, field in reading_fields(payload).items()}
+    fields = {name: F.when(F.col("is_valid"), field) for name, field in reading_fields(payload).items()}
     key = F.try_validate_utf8(F.col("msg_key").cast("string"))
+    decoded = {
+        "status": F.when(F.col("is_valid"), "ok").when(F.isnull("msg_value"), "tombstone").otherwise("malformed"),
+        **fields,
+        "device_id": F.coalesce(key, fields["device_id"]),
+        "key_mismatch": F.coalesce(key != fields["device_id"], F.lit(False)),
+    }
     return (
         messages.withColumn("payload", unpack_reading("msg_value"))
-        .withColumn("status", status.otherwise("malformed"))
-        .withColumns(
-            {
-                **fields,
-                "device_id": F.coalesce(key, fields["device_id"]),
-                "key_mismatch": F.coalesce(key != fields["device_id"], F.lit(False)),
-                "batch_date": utc_day("broker_ts"),
-            }
-        )
-        .drop("payload")
+        .withColumn("is_valid", is_valid_reading(payload))
+        .select(*messages.columns, evaluate_once(**decoded), utc_day("broker_ts").alias("batch_date"))
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.columns import all_of, evaluate_once
 from sensorlens.functions.plant_text import csv_fields, json_fields, parse_iso_time, split_csv, split_json
-from sensorlens.functions.readings import all_of, is_finite
+from sensorlens.functions.readings import is_finite
 from sensorlens.schemas import READING_COLUMNS, SENSORS
 
 FORMATS = {"json": (split_json, json_fields), "csv": (split_csv, csv_fields)}
@@ -17,9 +18,9 @@ def parse_format(records: DataFrame, record_format: str) -> DataFrame:
     split, fields = FORMATS[record_format]
     own = records.columns
     lines = records.where(F.col("record_format") == record_format)
-    pieces = lines.select(*own, _evaluate_once(pieces=split(F.col("record_text"))))
-    texts = pieces.select(*own, _evaluate_once(**fields(F.col("pieces")))).withColumnRenamed("ts", "ts_text")
-    typed = texts.select("*", _evaluate_once(ts=parse_iso_time(F.col("ts_text"))))
+    pieces = lines.select(*own, evaluate_once(pieces=split(F.col("record_text"))))
+    texts = pieces.select(*own, evaluate_once(**fields(F.col("pieces")))).withColumnRenamed("ts", "ts_text")
+    typed = texts.select("*", evaluate_once(ts=parse_iso_time(F.col("ts_text"))))
     is_ok = (
         F.col("well_formed")
         & (F.isnull("ts_text") | F.isnotnull("ts"))
@@ -39,8 +40,3 @@ def parse_records(records: DataFrame) -> DataFrame:
     for record_format in FORMATS:
         parsed = parsed.unionByName(parse_format(records, record_format), allowMissingColumns=True)
     return parsed
-
-
-def _evaluate_once(**columns: Column) -> Column:
-    """Named columns that the optimiser cannot copy into each of their many conditional uses."""
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

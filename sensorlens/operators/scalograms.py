@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.kernels.wavelets import MORLET, FilterBank, Wavelet, bin_weights
+from sensorlens.kernels.wavelets import MORLET, FilterBank, Wavelet, resize
 from sensorlens.operators.segments import MAX_SEGMENT_SAMPLES, Segment, segment_series
 from sensorlens.operators.tensors import TensorRows
 from sensorlens.schemas import GRID_SHAPE, N_BINS, N_SCALES, SAMPLE_SECONDS, SENSORS
@@ -121,10 +121,7 @@ def scalogram_grids(
 
     def grid(segment: Segment) -> np.ndarray:
         values = _transform(bank, segment).reshape(len(SENSORS) * N_SCALES, -1)
-        if not nearest:
-            np.abs(values, out=values)
-        weights = bin_weights(segment.n_samples, segment.start, segment.stop, N_BINS, nearest)
-        return (values @ weights).reshape(GRID_SHAPE)
+        return resize(values, segment.start, segment.n_samples, N_BINS, nearest).reshape(GRID_SHAPE)
 
     return segment_series(readings, keys, bank.reach, max_samples).sum(grid, GRID_SHAPE)
 

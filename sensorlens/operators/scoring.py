@@ -37,34 +37,42 @@ def embed_images(images: TensorRows, model: Weights) -> TensorRows:
     return images.then(lambda tensors: network().embeddings(tensors))
 
 
-def score_images(images: TensorRows, model: Weights) -> DataFrame:
-    """The rows with their six ``probabilities``, and the likeliest class with its label and probability."""
+def classify_images(images: TensorRows, model: Weights) -> DataFrame:
+    """The rows with their likeliest ``fault_class`` and its ``fault_label``."""
     network = _shared_network(images.rows.sparkSession, model)
-    scored = images.then(lambda tensors: np.exp(network().log_probabilities(tensors)))
-    return with_prediction(scored.to_frame("probabilities array<double>"))
+    classified = images.then(lambda tensors: network().classes(tensors)).to_frame("fault_class long")
+    return classified.withColumn("fault_label", fault_label(F.col("fault_class")))
 
 
-def with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("fault_class", argmax("probabilities")).withColumns(
-        {"fault_label": fault_label(F.col("fault_class")), "probability": F.array_max("probabilities")}
-    )
+def classify_grids(grids: TensorRows, model: Weights) -> DataFrame:
+    """Classify unscaled grids, using the ranges stored with the model."""
+    return classify_images(images_for_model(grids, model), model)
+
+
+def classify(readings: DataFrame, keys: Sequence[str], model: Weights) -> DataFrame:
+    """Classify each series of usable readings: one shuffle, then transform, scaling and network in one stage."""
+    return classify_grids(scalogram_grids(readings, keys), model)
 
 
 def score_grids(grids: TensorRows, model: Weights) -> DataFrame:
-    """Score unscaled grids, using the ranges stored with the model."""
-    return score_images(images_for_model(grids, model), model)
+    """Like ``classify_grids``, but at a higher cost also with all six ``probabilities`` and the class's own."""
+    network = _shared_network(grids.rows.sparkSession, model)
+    scored = images_for_model(grids, model).then(lambda tensors: np.exp(network().log_probabilities(tensors)))
+    return with_prediction(scored.to_frame("probabilities array<double>"))
 
 
-def classify(readings: DataFrame, keys: Sequence[str], model: Weights) -> DataFrame:
-    """Classify each series of usable readings: one shuffle, then transform, scaling and network in one stage."""
-    return score_grids(scalogram_grids(readings, keys), model)
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``fault_class``, ``fault_label`` and ``probability`` to rows with ``probabilities``."""
+    return scored.withColumn("fault_class", argmax("probabilities")).withColumns(
+        {"fault_label": fault_label(F.col("fault_class")), "probability": F.array_max("probabilities")}
+    )
 
 
 def compare_scalings(daily_grids: TensorRows, model: Weights) -> DataFrame:
     """How each day's series are classified with the model's ranges and with ranges fitted to that day."""
     grids = daily_grids.stored(GRID_SHAPE)
-    stored = score_grids(grids, model).select(*DEVICE_DAY, F.col("fault_class").alias("stored_class"))
-    refitted = score_images(stack_channels(scale_within(grids, ["reading_day"])), model)
+    stored = classify_grids(grids, model).select(*DEVICE_DAY, F.col("fault_class").alias("stored_class"))
+    refitted = classify_images(stack_channels(scale_within(grids, ["reading_day"])), model)
     return (
         stored.join(refitted.select(*DEVICE_DAY, F.col("fault_class").alias("refitted_class")), list(DEVICE_DAY))
         .groupBy("reading_day", "stored_class", "refitted_class")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.operators import diagnostics
 from sensorlens.operators.examples import TEST, in_fold
-from sensorlens.operators.scoring import score_grids
+from sensorlens.operators.scoring import classify_grids
 from sensorlens.queries.inputs import examples, labels, predictions, readings, stored_model
 from sensorlens.workspace import new_folder
 
@@ -41,5 +41,5 @@ def power_loss_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well power loss, deviation and the network each detect a fault on the test fold."""
-    scored = score_grids(in_fold(examples(spark, data_dir), TEST), stored_model(spark, data_dir))
+    scored = classify_grids(in_fold(examples(spark, data_dir), TEST), stored_model(spark, data_dir))
     return diagnostics.compare_detectors(scored, power_loss(spark, data_dir), vi_deviation(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlens.kernels.network import Weights
 from sensorlens.operators.examples import labelled_grids
 from sensorlens.operators.scalograms import scalogram_grids
-from sensorlens.operators.scoring import score_grids
+from sensorlens.operators.scoring import classify_grids
 from sensorlens.operators.series import daily_readings
 from sensorlens.operators.tensors import TensorRows
 from sensorlens.plans.predict import Locations
@@ -53,8 +53,8 @@ def examples(spark: SparkSession, data_dir: str) -> TensorRows:
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device and day of the archive, scored with the stored model."""
-    return score_grids(daily_grids(spark, data_dir), stored_model(spark, data_dir))
+    """Every device and day of the archive, classified with the stored model."""
+    return classify_grids(daily_grids(spark, data_dir), stored_model(spark, data_dir))
 
 
 def new_locations(spark: SparkSession, data_dir: str) -> Locations:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.readings import any_of
+from sensorlens.functions.columns import any_of
 from sensorlens.schemas import MESSAGES
 from sensorlens.sources.batches import Batch, topic_key
 from sensorlens.sources.tables import stream_table

@@ -19,7 +19,10 @@ ODD_IDS = ["", "pv00000001", " PV00000001", "PV0000001\n", 'a"b\\c', "Größe",
 TOPIC = "solar.segment.01"
 TOPICS = [TOPIC, "solar.segment.02", "SOLAR.SEGMENT.01", "", "01", "süd/west *=%", "t" * 300]
 
-_JSON = '{"deviceID":"PV00000001","timestamp":"2024-03-02T10:00:00Z","voltage":30.5,"current":8}'
+_JSON = (
+    '{"deviceID":"PV00000001","timestamp":"2024-03-02T10:00:00Z",'
+    '"voltage":30.5,"current":8,"temperature":-0.5,"irradiance":1000}'
+)
 
 TIMES = [
     "2024-03-02T10:00:00Z",

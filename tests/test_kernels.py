@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlens.kernels.network import Architecture, Network
-from sensorlens.kernels.wavelets import GAUSSIAN_DERIVATIVE, MEXICAN_HAT, MORLET, FilterBank, bin_weights
+from sensorlens.kernels.wavelets import GAUSSIAN_DERIVATIVE, MEXICAN_HAT, MORLET, FilterBank, resize
 from sensorlens.operators.scaling import rescale
 from tests.support import plain
 
@@ -58,8 +58,18 @@ def test_a_huge_spike_leaves_distant_zeros_exactly_zero():
     assert not cwt([3e38, *[0] * 2000])[:, 514:].any()
 
 
-@settings(max_examples=25, deadline=None, database=None)
-@given(st.integers(1, 2200), st.data())
+def test_a_huge_spike_does_not_drown_the_rest_of_the_series():
+    samples = np.append(3e38, np.random.default_rng(0).normal(size=6000))
+    np.testing.assert_allclose(cwt(samples)[:, 514:], plain.transform([samples])[0, :, 514:], atol=1e-11)
+
+
+def test_the_faint_tails_after_sunset_keep_their_relative_precision():
+    samples = np.append(np.random.default_rng(0).uniform(100, 900, 300), np.zeros(700))
+    np.testing.assert_allclose(cwt(samples), plain.transform([samples])[0], rtol=1e-6, atol=0)
+
+
+@settings(max_examples=40, deadline=None, database=None)
+@given(st.integers(1, 1100) | st.integers(4000, 10_000), st.data())
 def test_any_stretch_matches_the_definition(length, data):
     start = data.draw(st.integers(0, length - 1))
     stop = data.draw(st.integers(start + 1, length))
@@ -70,8 +80,8 @@ def test_any_stretch_matches_the_definition(length, data):
 @pytest.mark.parametrize("length", [1, 2, 63, 64, 65, 4320])
 @pytest.mark.parametrize("nearest", [False, True])
 def test_no_time_bin_is_empty(length, nearest):
-    assert bin_weights(length, 0, length, 64, nearest).sum(axis=0) == pytest.approx(np.ones(64))
-    assert np.array_equal(bin_weights(64, 0, 64, 64, nearest), np.eye(64))
+    assert resize(np.ones((1, length)), 0, length, 64, nearest)[0] == pytest.approx(np.ones(64))
+    assert np.array_equal(resize(np.eye(64), 0, 64, 64, nearest), np.eye(64))
 
 
 def test_scales_must_be_positive():
@@ -106,6 +116,31 @@ def test_both_passes_match_the_plain_network(architecture):
         np.testing.assert_allclose(gradients[name], sum(slope[name] for slope in slopes), atol=1e-10, err_msg=name)
 
 
+def test_ties_and_exact_zeros_pass_gradients_as_in_the_plain_network():
+    """Filters that copy one input tie wherever it repeats, although the cells around it differ."""
+    architecture, random = Architecture(filters=(3, 3), units=(5,), n_scales=8), np.random.default_rng(4)
+    model = random_model(architecture)
+    for name in ("conv1", "conv2"):
+        model[f"{name}_kernel"][...], model[f"{name}_bias"][...] = 0, 0
+        model[f"{name}_kernel"][2, 2, :3] = np.eye(3)
+    image = random.choice([0.0, 0.3], architecture.image_shape, p=[0.9, 0.1])
+    _, gradients = Network(model).gradients(image[None], np.array([2]))
+    for name, expected in plain.run_network(image, model, 2)[1].items():
+        np.testing.assert_allclose(gradients[name], expected, atol=1e-12, err_msg=name)
+
+
+def test_close_calls_and_huge_images_are_classified_in_double_precision():
+    architecture = ARCHITECTURES[2]
+    images = np.random.default_rng(5).uniform(size=(4, *architecture.image_shape))
+    images[0] *= 1e39
+    close = random_model(architecture)
+    close["dense2_kernel"][...], close["dense2_bias"][...] = close["dense2_kernel"][:, :1], 1
+    close["dense2_bias"][3] += 1e-10
+    assert Network(close).classes(images[1:]).tolist() == [3, 3, 3]
+    model = random_model(architecture)
+    assert Network(model).classes(images).tolist() == [plain.run_network(image, model).argmax() for image in images]
+
+
 def test_gradients_match_finite_differences():
     architecture, random, labels = ARCHITECTURES[2], np.random.default_rng(3), np.array([1, 4])
     model, images = random_model(architecture), random.uniform(size=(2, *architecture.image_shape))

@@ -47,7 +47,8 @@ def test_lines_parse_as_a_strict_parser_reads_them(spark, data_dir, query, recor
 
 @pytest.mark.parametrize(("record_format", "lines"), [("json", awkward.JSON_LINES), ("csv", awkward.CSV_LINES)])
 def test_corrupted_lines_parse_as_a_strict_parser_reads_them(spark, record_format, lines):
-    texts = list(mutations([line for line in lines if line], '0123456789,.:"{}[]eE+-TZ \t\\', 5000))
+    originals = [*filter(None, lines), *lines[:1] * 50]
+    texts = list(mutations(originals, '0123456789,.:"{}[]eE+-TZ \t\\', 8000))
     records = frame(spark, [(i, "t", NOON, record_format, text) for i, text in enumerate(texts)], PLANT_RECORDS)
     parsed = parse_format(records, record_format).select("record_text", "status", *READING_COLUMNS)
     assert_same_rows(parsed, [judged(text, wire.parse_line(record_format, text)) for text in texts], 0)
