@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlens.operators.scoring import count_class_pairs
 from sensorlens.operators.series import with_reading_day
 from sensorlens.operators.skew import join_lookup
-from sensorlens.schemas import DEVICE_DAY, FAULT_LABELS, NO_FAULT
+from sensorlens.schemas import BATCH_KEYS, DEVICE_DAY, FAULT_LABELS, NO_FAULT
 
 
 def attach_classes(readings: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -20,6 +20,12 @@ def attach_classes(readings: DataFrame, predictions: DataFrame) -> DataFrame:
     return join_lookup(with_reading_day(readings), classes, DEVICE_DAY, "left").select(*readings.columns, "fault_class")
 
 
+def attach_batch_classes(decoded: DataFrame, gold: DataFrame) -> DataFrame:
+    """Gold at the grain of readings: each decoded message with the class of its device in its batch."""
+    keys = [*BATCH_KEYS, "device_id"]
+    return join_lookup(decoded, gold.select(*keys, "fault_class", "fault_label"), keys)
+
+
 def as_status(predictions: DataFrame) -> DataFrame:
     """Each daily result as the status it would give on its own."""
     last_fault_day = F.when(F.col("fault_class") != NO_FAULT, F.col("reading_day")).alias("last_fault_day")

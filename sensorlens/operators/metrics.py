@@ -5,13 +5,13 @@ Each rollup is one filtered, pre-aggregated pass, and the per-minute ones also w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.readings import is_finite
-from sensorlens.functions.time import MINUTE, add_seconds, bucket_number, bucket_start
+from sensorlens.functions.time import MINUTE, add_seconds, bucket_number
 
 # The names that the monitoring service uses, by the column or word that stands for each.
 RESOURCES = {
@@ -71,43 +71,49 @@ def _percent_in_use(running: Column, idle: Column) -> Column:
     return F.try_divide(100 * running, running + idle).alias("utilization_pct")
 
 
-def _by_minute(samples: DataFrame, wanted: Column, *dimensions: str) -> GroupedData:
-    valid = samples.where(F.isnotnull("application_id") & is_finite("metric_value") & wanted)
-    return valid.groupBy("application_id", bucket_start("ts", MINUTE).alias("minute_start"), *dimensions)
+def _by_minute(
+    samples: DataFrame, wanted: Column, aggregates: Sequence[Column], dimensions: Sequence[str] = ()
+) -> DataFrame:
+    return (
+        samples.where(F.isnotnull("application_id") & is_finite("metric_value") & wanted)
+        .groupBy("application_id", F.window("ts", "1 minute").alias("minute_start"), *dimensions)
+        .agg(*aggregates)
+        .withColumn("minute_start", F.col("minute_start.start"))
+    )
 
 
 def resources_by_worker(samples: DataFrame) -> DataFrame:
     """CPU, memory, storage and running workers for each worker type and pool."""
     metrics = {**RESOURCES, "running_workers": RUNNING_WORKERS}
-    return _by_minute(samples, _of_workers(*metrics.values()), "worker_type", "pool").agg(*_sums(metrics))
+    return _by_minute(samples, _of_workers(*metrics.values()), _sums(metrics), ["worker_type", "pool"])
 
 
 def resources_by_pool(samples: DataFrame) -> DataFrame:
     """CPU, memory and storage for each pool, over both worker types."""
-    return _by_minute(samples, _of_workers(*RESOURCES.values()), "pool").agg(*_sums(RESOURCES))
+    return _by_minute(samples, _of_workers(*RESOURCES.values()), _sums(RESOURCES), ["pool"])
 
 
 def count_workers(samples: DataFrame) -> DataFrame:
     """Idle, pre-initialised and on-demand workers. Only pre-initialised workers can be idle."""
-    return _by_minute(samples, _of_workers(RUNNING_WORKERS) | _is_idle()).agg(
+    counts = [
         _or_zero(F.sum(_values(_is_idle()))).alias("idle_workers"),
         _or_zero(F.sum(_values(_is_idle() | _is_running("preinit")))).alias("preinit_workers"),
         _or_zero(F.sum(_values(_is_running("ondemand")))).alias("ondemand_workers"),
-    )
+    ]
+    return _by_minute(samples, _of_workers(RUNNING_WORKERS) | _is_idle(), counts)
 
 
 def utilization(samples: DataFrame) -> DataFrame:
     """The percentage of the pre-initialised workers that is in use."""
     running = _or_zero(F.sum(_values(_is_running("preinit"))))
     idle = _or_zero(F.sum(_values(_is_idle())))
-    return _by_minute(samples, _is_running("preinit") | _is_idle()).agg(
-        running.alias("running_workers"), idle.alias("idle_workers"), _percent_in_use(running, idle)
-    )
+    columns = [running.alias("running_workers"), idle.alias("idle_workers"), _percent_in_use(running, idle)]
+    return _by_minute(samples, _is_running("preinit") | _is_idle(), columns)
 
 
 def count_jobs(samples: DataFrame) -> DataFrame:
     """The jobs in each of the eight states."""
-    return _by_minute(samples, _of_application(*JOB_STATES.values())).agg(*_sums(JOB_STATES))
+    return _by_minute(samples, _of_application(*JOB_STATES.values()), _sums(JOB_STATES))
 
 
 def latest_snapshot(samples: DataFrame) -> DataFrame:
@@ -120,13 +126,14 @@ def latest_snapshot(samples: DataFrame) -> DataFrame:
     def mean(condition: Column) -> Column:
         return _or_zero(F.avg(_values(condition)))
 
-    minutes = _by_minute(samples, is_worker | _of_application(*JOB_STATES.values())).agg(
+    columns = [
         workers(_is_idle() | _is_running("preinit")).alias("preinit_workers"),
         workers(_is_running("ondemand")).alias("ondemand_workers"),
         *(F.sum(_values(_is_running(pool, kind))).alias(f"{pool}_{kind}") for kind in WORKER_TYPES for pool in POOLS),
         *_sums(JOB_STATES),
         _percent_in_use(sum(mean(_is_running("preinit", kind)) for kind in WORKER_TYPES), mean(_is_idle())),
-    )
+    ]
+    minutes = _by_minute(samples, is_worker | _of_application(*JOB_STATES.values()), columns)
     latest = F.max_by(F.struct(*minutes.drop("application_id").columns), "minute_start")
     return minutes.groupBy("application_id").agg(latest.alias("latest")).select("application_id", "latest.*")
 

@@ -1,0 +1,45 @@
+"""Features from an image network that was trained elsewhere. Needs ``onnxruntime`` on the executors."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from sensorlens.operators.tensors import TensorRows, per_task
+
+# The mean and deviation of red, green and blue that public image networks expect their input to be scaled by.
+COLOUR_MEANS = (0.485, 0.456, 0.406)
+COLOUR_DEVIATIONS = (0.229, 0.224, 0.225)
+PICTURE_SIZE = 224
+
+
+def as_picture(scalogram: np.ndarray, height: int, width: int) -> np.ndarray:
+    """A scalogram in [0, 1] as a batch of one grey picture: (1, colour, height, width)."""
+    rows, columns = (np.arange(size) * have // size for size, have in zip((height, width), scalogram.shape))
+    grey = scalogram.clip(0, 1)[np.ix_(rows, columns)]
+    return np.array([[(grey - mean) / spread for mean, spread in zip(COLOUR_MEANS, COLOUR_DEVIATIONS)]], np.float32)
+
+
+def embed_with_backbone(scaled_grids: TensorRows, backbone: bytes) -> TensorRows:
+    """The outputs of a frozen ONNX network for each sensor's scalogram, end to end.
+
+    Such a network takes three colours and there are four sensors, so each sensor is shown as a picture of its
+    own. ``backbone`` comes from ``load_backbone``, which limits its size, and should end before its classifier.
+    """
+    shared = scaled_grids.rows.sparkSession.sparkContext.broadcast(backbone)
+
+    def open_session():
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(shared.value, options, ["CPUExecutionProvider"])
+
+    session = per_task(open_session)
+
+    def embed(grids: np.ndarray) -> np.ndarray:
+        [wanted] = session().get_inputs()
+        size = [side if isinstance(side, int) else PICTURE_SIZE for side in wanted.shape[2:]]
+        outputs = [session().run(None, {wanted.name: as_picture(cells, *size)})[0] for grid in grids for cells in grid]
+        return np.array(outputs, np.float64).reshape(len(grids), -1)
+
+    return scaled_grids.then(embed)

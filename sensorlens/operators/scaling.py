@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +20,9 @@ from sensorlens.schemas import GRID_SHAPE, SENSORS, VECTOR_COLUMNS
 # One group's ranges take 256 KB, so this many stay within 32 MB.
 MAX_BROADCAST_GROUPS = 128
 
+# Cells that differ by less than this share are equal but for the transform's rounding errors.
+_NOISE = 1e-10
+
 CELL_COLUMNS = "sensor string, scale int, time_bin int"
 
 Extent = tuple[int, np.ndarray, np.ndarray]
@@ -35,7 +39,7 @@ def widen(left: Extent, right: Extent) -> Extent:
 
 def rescale(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Map ``low..high`` to 0..1 without clipping. A position without a range becomes 0.5."""
-    is_flat = high == low
+    is_flat = np.abs(high - low) <= _NOISE * np.abs(high)
     scaled = values - low
     scaled /= np.where(is_flat, 1, high - low)
     if is_flat.any():
@@ -60,6 +64,16 @@ def fit_ranges(grids: TensorRows, keys: Sequence[str] = ()) -> DataFrame:
     return grids.reduce(keys, extent, widen, cells, columns)
 
 
+def scale_with(grids: TensorRows, ranges: DataFrame) -> TensorRows:
+    """Scale every grid with ranges that ``fit_ranges`` gave for a single group."""
+    channel = F.array_position(F.lit(list(SENSORS)), F.col("sensor")) - 1
+    cells = ranges.select(channel, F.col("scale") - 1, "time_bin", "min_value", "max_value")
+    *place, least, greatest = (column.to_numpy() for column in cells.limit(math.prod(GRID_SHAPE)).toArrow().columns)
+    low, high = np.zeros((2, *GRID_SHAPE))
+    low[tuple(place)], high[tuple(place)] = least, greatest
+    return grids.then(lambda tensors: rescale(tensors, low, high))
+
+
 def scale_within(grids: TensorRows, keys: Sequence[str], max_groups: int = MAX_BROADCAST_GROUPS) -> TensorRows:
     """Scale every grid with the ranges of its own group, such as its day.
 

@@ -162,12 +162,20 @@ def energy_by_scale(readings: DataFrame, keys: Sequence[str], max_samples: int =
     )
 
 
-def strongest_scale(readings: DataFrame, keys: Sequence[str], max_samples: int = MAX_SEGMENT_SAMPLES) -> DataFrame:
+def strongest_scale(
+    readings: DataFrame,
+    keys: Sequence[str],
+    sample_seconds: int = SAMPLE_SECONDS,
+    max_samples: int = MAX_SEGMENT_SAMPLES,
+) -> DataFrame:
     """The scale with the most energy once the series' mean is removed. Constant sensors have none."""
     bank = FilterBank(MORLET, SCALES)
 
     def centred_energy(segment: Segment, sums: np.ndarray) -> np.ndarray:
-        return _energy(_transform(bank, segment._replace(values=segment.values - sums / segment.n_samples)))
+        means = sums / segment.n_samples
+        # A constant must come out as exactly zero even if its mean has a rounding error.
+        centred = np.where(np.isclose(segment.values, means, rtol=1e-13, atol=0), 0, segment.values - means)
+        return _energy(_transform(bank, segment._replace(values=centred)))
 
     segments, measure = segment_series(readings, keys, bank.reach, max_samples).with_total(
         lambda segment: segment.values[:, segment.own].sum(axis=1, keepdims=True), (len(SENSORS), 1), centred_energy
@@ -182,7 +190,7 @@ def strongest_scale(readings: DataFrame, keys: Sequence[str], max_samples: int =
         peaks.select(*keys, "n_samples", F.inline(F.arrays_zip("sensor", "scale", "energy")))
         .where(F.col("energy") > 0)
         .select(*keys, "sensor", "n_samples", "scale", "energy")
-        .withColumn("period_s", F.col("scale") * SAMPLE_SECONDS / MORLET.centre_frequency)
+        .withColumn("period_s", F.col("scale") * sample_seconds / MORLET.centre_frequency)
     )
 
 

@@ -14,15 +14,7 @@ from sensorlens.operators.scaling import images_for_model, scale_within, stack_c
 from sensorlens.operators.scalograms import scalogram_grids
 from sensorlens.operators.tensors import TensorRows, per_task
 from sensorlens.schemas import DEVICE_DAY, GRID_SHAPE, N_CLASSES
-
-MAX_MODEL_BYTES = 256 * 2**20
-
-
-def check_model_size(*models: Weights) -> None:
-    """Models are sent to every task, so their size is limited."""
-    size = sum(tensor.nbytes for model in models for tensor in model.values())
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"Weights of {size} bytes exceed the limit of {MAX_MODEL_BYTES}")
+from sensorlens.sources.models import check_model_size
 
 
 def _shared_network(spark: SparkSession, model: Weights) -> Callable[[], Network]:

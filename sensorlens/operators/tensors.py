@@ -6,7 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -23,8 +23,11 @@ ROWS_PER_CALL = 48
 FAN_IN = 16
 _OPEN_GROUPS = 128
 
+_STRETCH_VALUES = 2**16
+
 Combine = Callable[[Any, Any], Any]
 Batches = Iterator[pa.RecordBatch]
+Summaries = Iterator[tuple[tuple, Any]]
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
@@ -77,7 +80,7 @@ class TensorRows:
 
     A scalogram has 16,384 cells, and moving them between Python and the JVM costs as much as computing them.
     Steps chained with ``then`` therefore run in a single ``mapInArrow``, a few rows at a time, and only what
-    ``to_frame``, ``reduce`` or ``total`` asks for leaves the task. ``tasks`` is the number of partitions.
+    ``to_frame`` or an aggregation asks for leaves the task. ``tasks`` is the number of partitions.
     """
 
     rows: DataFrame
@@ -156,12 +159,13 @@ class TensorRows:
         compute = self.compute
         schema = extend_schema(self.rows, keys, added)
 
-        def summaries(batch: pa.RecordBatch) -> Iterator[tuple[tuple, Any]]:
-            tensors, members = compute(batch), {}
-            for row, key in enumerate(_keys(batch, keys)):
-                members.setdefault(key, []).append(row)
-            for key, rows in members.items():
-                yield key, summarize(tensors if len(members) == 1 else tensors[rows])
+        def summaries(batches: Batches) -> Summaries:
+            for batch in _slices(batches):
+                tensors, members = compute(batch), {}
+                for row, key in enumerate(_keys(batch, keys)):
+                    members.setdefault(key, []).append(row)
+                for key, rows in members.items():
+                    yield key, summarize(tensors if len(members) == 1 else tensors[rows])
 
         def run(batches: Batches) -> Batches:
             for key, summary in _fold(_unpickled(batches, keys), combine):
@@ -169,61 +173,89 @@ class TensorRows:
                 repeated = [pa.repeat(value, len(columns[0])) for value in key]
                 yield pa.record_batch([*repeated, *columns], names=schema.names)
 
-        partials = self._partials(keys, summaries, combine)
+        partials = self._partials(extend_schema(self.rows, keys, "summary binary"), summaries, combine)
         together = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
         return together.mapInArrow(run, schema)
 
     def total(self, combine: Combine = add) -> Any:
-        """Merge the last step's fixed-size summaries of all rows into one value; None without rows."""
+        """Merge the last step's small, fixed-size summaries of all rows into one value; None without rows."""
         compute = self.compute
-        partials = self._partials((), lambda batch: [((), compute(batch))], combine).toArrow()
-        summaries = [summary for _, summary in _unpickled(partials.to_batches(), ())]
-        return reduce(combine, summaries) if summaries else None
 
-    def _partials(self, keys: Sequence[str], summaries: Callable, combine: Combine) -> DataFrame:
-        """At most ``FAN_IN`` merged summaries per group."""
-        schema = extend_schema(self.rows, keys, "summary binary")
+        def summaries(batches: Batches) -> Summaries:
+            return (((), compute(batch)) for batch in _slices(batches))
 
-        def pickled(pairs: Iterable[tuple[tuple, Any]]) -> Batches:
-            for key, summary in _fold(pairs, combine):
-                columns = [*(pa.repeat(value, 1) for value in key), pa.array([pickle.dumps(summary, 5)])]
-                yield pa.record_batch(columns, names=schema.names)
+        partials = self._partials(StructType.fromDDL("summary binary"), summaries, combine).toArrow()
+        return dict(_fold(_unpickled(partials.to_batches(), ()), combine)).get(())
 
-        partials = self.rows.mapInArrow(
-            lambda batches: pickled(pair for batch in _slices(batches) for pair in summaries(batch)), schema
-        )
+    def sum_arrays(self) -> dict[str, np.ndarray]:
+        """Add up the last step's named arrays, which may have millions of values, and return them flattened.
+
+        Each stretch of an array is summed by a task of its own, so only one copy of the result is fetched.
+        These sums are in double precision, so that single-precision results do not depend on their order.
+        """
+        compute, keys = self.compute, ("name", "start")
+        schema = StructType.fromDDL("name string, start long, summary binary")
+
+        def stretches(batches: Batches) -> Summaries:
+            for _, arrays in _fold((((), compute(batch)) for batch in _slices(batches)), add):
+                for name, array in arrays.items():
+                    for start in range(0, array.size, _STRETCH_VALUES):
+                        yield (pa.scalar(name), pa.scalar(start)), array.ravel()[start : start + _STRETCH_VALUES]
+
+        combine = partial(np.add, dtype=np.float64)
+        partials = self._partials(schema, stretches, combine)
+        summed = _merge(partials.repartition(min(self.tasks, FAN_IN), *keys), schema, combine).toArrow()
+        pieces = {}
+        for (name, start), stretch in _unpickled(summed.to_batches(), keys):
+            pieces.setdefault(name.as_py(), {})[start.as_py()] = stretch
+        return {name: np.concatenate([parts[start] for start in sorted(parts)]) for name, parts in pieces.items()}
+
+    def _partials(self, schema: StructType, summaries: Callable[[Batches], Summaries], combine: Combine) -> DataFrame:
+        """At most ``FAN_IN`` rows per key, each with the keys in ``schema`` and a merged, pickled ``summary``."""
+        keys = schema.names[:-1]
+        partials = self.rows.mapInArrow(lambda batches: _pickled(_fold(summaries(batches), combine), keys), schema)
         width = self.tasks
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
-            partials = (
-                partials.withColumn("branch", F.spark_partition_id() % width)
-                .repartition(math.ceil(self.tasks / FAN_IN) if keys else width, *keys, "branch")
-                .sortWithinPartitions(*keys, "branch")
-                .mapInArrow(lambda batches: pickled(_unpickled(batches, keys)), schema)
-            )
+            branches = partials.withColumn("branch", F.spark_partition_id() % width)
+            tasks = math.ceil(self.tasks / FAN_IN) if keys else width
+            partials = _merge(branches.repartition(tasks, *keys, "branch"), schema, combine)
         return partials
 
 
+def _merge(partials: DataFrame, schema: StructType, combine: Combine) -> DataFrame:
+    """One summary per key and partition."""
+    keys = schema.names[:-1]
+    ordered = partials.sortWithinPartitions(*keys) if keys else partials
+    return ordered.mapInArrow(lambda batches: _pickled(_fold(_unpickled(batches, keys), combine), keys), schema)
+
+
 def _slices(batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), ROWS_PER_CALL):
             yield batch.slice(start, ROWS_PER_CALL)
 
 
+def _pickled(summaries: Summaries, keys: Sequence[str]) -> Batches:
+    for key, summary in summaries:
+        columns = [*(pa.repeat(value, 1) for value in key), pa.array([pickle.dumps(summary, 5)], pa.binary())]
+        yield pa.record_batch(columns, names=[*keys, "summary"])
+
+
 def _keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterable[tuple]:
     return zip(*(batch[name] for name in keys)) if keys else [()] * len(batch)
 
 
-def _unpickled(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, Any]]:
+def _unpickled(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Summaries:
     for batch in batches:
         for key, summary in zip(_keys(batch, keys), batch["summary"]):
             yield key, pickle.loads(summary.as_buffer())
 
 
-def _fold(pairs: Iterable[tuple[tuple, Any]], combine: Combine) -> Iterator[tuple[tuple, Any]]:
+def _fold(summaries: Summaries, combine: Combine) -> Summaries:
     """Combine summaries by key in bounded memory. Input sorted by key gives each key exactly once."""
     open_groups = {}
-    for key, summary in pairs:
+    for key, summary in summaries:
         open_groups[key] = combine(open_groups[key], summary) if key in open_groups else summary
         if len(open_groups) > _OPEN_GROUPS:
             oldest = next(iter(open_groups))

@@ -13,9 +13,27 @@ from sensorlens.kernels.network import Architecture, Weights
 from sensorlens.schemas import WEIGHTS
 from sensorlens.sources.tables import wide_writer
 
+# Models are sent to every executor, so their size is limited.
+MAX_MODEL_BYTES = 256 * 2**20
+
 
 class ModelError(ValueError):
-    """A stored model does not fit the architecture."""
+    """A model is too large, or does not fit its architecture."""
+
+
+def check_model_size(*models: Weights) -> None:
+    size = sum(tensor.nbytes for model in models for tensor in model.values())
+    if size > MAX_MODEL_BYTES:
+        raise ModelError(f"Weights of {size} bytes exceed the limit of {MAX_MODEL_BYTES}")
+
+
+def load_backbone(spark: SparkSession, path: str) -> bytes:
+    """The content of an ONNX file, fetched only if it is within the size limit."""
+    files = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES)
+    found = files.select("content").take(2)
+    if len(found) != 1:
+        raise ModelError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes")
+    return bytes(found[0].content)
 
 
 def load_model(spark: SparkSession, path: str, architecture: Architecture = Architecture()) -> Weights:

@@ -1,7 +1,8 @@
 """Streaming aggregates whose state is a few numbers per group, upserted into a table whenever they change.
 
-There is no watermark, because no late row may be dropped. Run them with the RocksDB state store, as
-``build_session`` does, so that old groups rest on disk.
+By default no late row is dropped, so every group stays in the state store; with RocksDB, which
+``build_session`` selects, old groups rest on disk. A ``max_lateness`` such as "7 days" sets a watermark that
+bounds the state instead. It trusts the senders' clocks: one that is far ahead makes all other rows late.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.time import MINUTE, bucket_start
+from sensorlens.functions.time import MINUTE
 from sensorlens.operators.diagnostics import score_deviation
 from sensorlens.operators.messages import decode
 from sensorlens.operators.metrics import utilization
@@ -25,6 +26,13 @@ class AggregateStream(MicroBatchJob):
     output_mode = "update"
     table: UpsertTable
 
+    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None):
+        super().__init__(spark, location)
+        self.max_lateness = max_lateness
+
+    def _watermarked(self, rows: DataFrame) -> DataFrame:
+        return rows.withWatermark("ts", self.max_lateness) if self.max_lateness else rows
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
 
@@ -42,8 +50,9 @@ class DeviationAlertStream(AggregateStream):
         baseline: DataFrame,
         window_seconds: int = 10 * MINUTE,
         min_flagged: int = 3,
+        max_lateness: str | None = None,
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_lateness)
         self.baseline = materialize(baseline)
         self.window_seconds = window_seconds
         self.min_flagged = min_flagged
@@ -56,8 +65,8 @@ class DeviationAlertStream(AggregateStream):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The count only grows, so an alert once raised is never withdrawn.
         return (
-            score_deviation(decode(stream), self.baseline)
-            .groupBy("device_id", bucket_start("ts", self.window_seconds).alias("window_start"))
+            self._watermarked(score_deviation(decode(stream), self.baseline))
+            .groupBy("device_id", F.window("ts", f"{self.window_seconds} seconds"))
             .agg(
                 F.count("*").alias("n_scored"),
                 F.count_if("flagged").alias("n_flagged"),
@@ -65,14 +74,15 @@ class DeviationAlertStream(AggregateStream):
                 F.max("abs_z").alias("max_abs_z"),
             )
             .where(F.col("n_flagged") >= self.min_flagged)
+            .withColumn("window_start", F.col("window.start"))
         )
 
 
 class UtilizationStream(AggregateStream):
     """Keep each application's per-minute worker utilisation current, from a stream of monitoring samples."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None = None):
+        super().__init__(spark, location, max_lateness)
         columns = (
             "application_id string, minute_start timestamp, running_workers double, idle_workers double, "
             "utilization_pct double"
@@ -81,4 +91,4 @@ class UtilizationStream(AggregateStream):
         self.table = UpsertTable(spark, f"{location}/utilization", columns, keys, by_day("minute_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return utilization(stream)
+        return utilization(self._watermarked(stream))

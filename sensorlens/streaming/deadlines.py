@@ -14,6 +14,7 @@ from sensorlens.functions.time import FIRST_MICROS, HOUR, MICROS, MINUTE, bucket
 from sensorlens.operators.messages import decode
 from sensorlens.operators.scalograms import burst_energy
 from sensorlens.schemas import READING_COLUMNS, READINGS
+from sensorlens.sources.folders import find, touch
 from sensorlens.sources.incremental import AppendTable, UpsertTable, by_day, by_device
 from sensorlens.streaming.base import MicroBatchJob
 from sensorlens.streaming.windows import WINDOW_KEYS
@@ -61,7 +62,7 @@ class ClosedWindowStream(MicroBatchJob):
         readings = timely.where(closes <= now).unionByName(self.waiting.read(closing))
         windows = readings.withColumn("window_start", bucket_start("ts", self.window_seconds))
         self.energies.append(burst_energy(windows, WINDOW_KEYS), batch_id)
-        self.spark.range(now, now + 1, numPartitions=1).write.mode("overwrite").parquet(self._clock_path(batch_id))
+        touch(self.spark, f"{self.location}/clock/{batch_id}/{now}")
 
     def result(self) -> DataFrame:
         return self.energies.read()
@@ -70,14 +71,9 @@ class ClosedWindowStream(MicroBatchJob):
         """When the window with this number closes, in epoch microseconds."""
         return ((window + 1) * self.window_seconds + self.grace_seconds) * MICROS
 
-    def _clock_path(self, batch_id: int) -> str:
-        """Two folders take turns, so that a replay still finds the clock as it was before."""
-        return f"{self.location}/clock/{batch_id % 2}"
-
     def _clock_after(self, batch_id: int) -> int:
-        if batch_id < 0:
-            return FIRST_MICROS
-        return self.spark.read.schema("id long").parquet(self._clock_path(batch_id)).first()[0]
+        """Each micro-batch leaves its time as the name of a marker, so a replay finds the clock as it was."""
+        return max(map(int, find(self.spark, f"{self.location}/clock/{batch_id}", "*")), default=FIRST_MICROS)
 
 
 class SilenceStream(MicroBatchJob):

@@ -1,0 +1,32 @@
+"""A stand-in for a public image network, made up for the tests and written in ONNX's protobuf format."""
+
+from __future__ import annotations
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([128 + number % 128]) + _varint(number // 128)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(8 * number) + _varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += _varint(8 * number + 2) + _varint(len(content)) + content
+    return encoded
+
+
+def _float_tensor(name: str, *sides: int) -> bytes:
+    shape = _message(*((1, _message((1, side))) for side in sides))
+    return _message((1, name), (2, _message((1, _message((1, 1), (2, shape))))))
+
+
+def row_means_network() -> bytes:
+    """Maps a picture of 32 by 48 pixels to the mean of each of its rows."""
+    axes = _message((1, "axes"), (8, 1), (8, 3), (20, 7))
+    node = _message((1, "picture"), (2, "features"), (4, "ReduceMean"), (5, axes))
+    picture, features = _float_tensor("picture", 1, 3, 32, 48), _float_tensor("features", 1, 1, 32, 1)
+    graph = _message((1, node), (2, "row means"), (11, picture), (12, features))
+    return _message((1, 8), (7, graph), (8, _message((2, 13))))

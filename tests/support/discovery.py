@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from types import ModuleType
 
+from sensorlens import queries
+
+
+def all_queries() -> list[Callable]:
+    names = [module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+    return queries_in(*(import_module(name) for name in names if not name.endswith(("_sql", ".inputs"))))
+
 
 def queries_in(*modules: ModuleType) -> list[Callable]:
     return [

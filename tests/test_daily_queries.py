@@ -26,6 +26,11 @@ def classes_in(plain, topic, day):
     return {key[2]: number for key, (_, number) in plain.gold.items() if key[:2] == (topic, day)}
 
 
+def test_a_run_reads_one_topic_and_broker_day(spark, data_dir, plain):
+    expected = [row for row in plain.rows("topic_messages") if (row[2], row[5].date()) == BATCH]
+    assert_same_rows(daily.message_time_range(spark, data_dir), expected)
+
+
 def test_ingest(spark, data_dir, plain):
     expected = [
         (key[2], BATCH_NAME, length, *cells.reshape(4, -1))
@@ -60,6 +65,14 @@ def test_backfill(spark, data_dir, plain):
     assert_same_rows(daily.backfill_job(spark, data_dir), expected)
 
 
+def test_gold_by_reading(spark, data_dir, plain):
+    expected = []
+    for topic, arrival, reading in plain.delivered:
+        _, number = plain.gold[topic, arrival.date(), reading[0]]
+        expected.append((topic, arrival.date(), *reading, number, LABELS[number]))
+    assert_same_rows(daily.gold_readings(spark, data_dir), expected)
+
+
 def test_rerun_replaces_one_batch(spark, data_dir, plain):
     seen = [row for row in plain.delivered if row[1].hour < 12 or (row[0], row[1].date()) == BATCH]
     expected = [(*key, length, cells.mean()) for key, (length, cells) in plain.ingest(seen).items()]

@@ -74,7 +74,8 @@ def test_any_stretch_matches_the_definition(length, data):
     start = data.draw(st.integers(0, length - 1))
     stop = data.draw(st.integers(start + 1, length))
     values = np.random.default_rng(length).normal(size=(2, length))
-    np.testing.assert_allclose(BANK.transform(values, start, stop), plain.transform(values)[..., start:stop], atol=1e-11)
+    expected = plain.transform(values)[..., start:stop]
+    np.testing.assert_allclose(BANK.transform(values, start, stop), expected, atol=1e-11)
 
 
 @pytest.mark.parametrize("length", [1, 2, 63, 64, 65, 4320])
