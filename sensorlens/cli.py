@@ -24,6 +24,7 @@ from sensorlens.plans.workflow import backfill, handle_triggers
 from sensorlens.schemas import LABELS, READINGS, TRIGGERS
 from sensorlens.session import build_session
 from sensorlens.sources.batches import BatchExistsError, gold_table
+from sensorlens.sources.folders import exists
 from sensorlens.sources.messages import KafkaLog, MessageLog, ParquetLog
 from sensorlens.sources.tables import read_checked
 from sensorlens.streaming.deadlines import ClosedWindowStream, SilenceStream
@@ -70,6 +71,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Print one device's results."""
+    if not exists(spark, args.gold):
+        raise FileNotFoundError(f"There is no gold table at {args.gold}")
     print(look_up_device(gold_table(spark, args.gold).read(), args.device_id).first().body)
 
 

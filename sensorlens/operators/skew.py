@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from sensorlens.workspace import materialize
 
 ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 100_000
 HOT_GROUP_ROWS = 250_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -61,8 +62,9 @@ def take_census(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Census:
 
 
 def task_count(spark: SparkSession, n_items: int, per_task: int = ROWS_PER_TASK) -> int:
-    """Enough tasks to use every core and to keep each task's share bounded."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_items / per_task))
+    """Whole waves of tasks with about ``per_task`` items each, but no more than a shuffle can keep track of."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(min(n_items / per_task, MAX_TASKS) / cores), 1)
 
 
 def cut_into_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int) -> DataFrame:

@@ -73,11 +73,13 @@ class KafkaLog:
 
     ``security`` holds client settings under Kafka's own names, such as ``security.protocol``,
     ``sasl.mechanism`` and ``sasl.jaas.config``. They may be secret and are left out of the repr.
+    ``messages_per_batch`` keeps a stream's micro-batches small while it works off a backlog.
     """
 
     bootstrap_servers: str
     topics: tuple[str, ...] = ()
     security: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_batch: int = 100_000_000
 
     def client_options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.bootstrap_servers, **self.security}
@@ -102,7 +104,8 @@ class KafkaLog:
         return messages if batches is None else messages.where(in_batches(batches))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.read_options()).load())
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.messages_per_batch)
+        return from_kafka_columns(reader.options(**self.read_options()).load())
 
     def publish(self, records: DataFrame) -> None:
         """Send encoded plant records. The producer partitions them by key."""

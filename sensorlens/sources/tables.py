@@ -89,7 +89,9 @@ def write_wide(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    """No rows, in a form that lets the optimiser drop any join or union with them."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).where(F.lit(False)).select(columns)
 
 
 def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:

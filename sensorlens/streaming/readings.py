@@ -12,6 +12,7 @@ from sensorlens.schemas import READING_COLUMNS, READINGS
 from sensorlens.sources.batches import PARTITION_COLUMNS, topic_key
 from sensorlens.sources.incremental import AppendTable
 from sensorlens.streaming.base import MicroBatchJob, StreamingJob
+from sensorlens.workspace import materialize
 
 _PLACE = ("topic", "msg_partition", "msg_offset", "batch_date")
 
@@ -67,8 +68,8 @@ class DistinctReadingsStream(MicroBatchJob):
         return usable_readings(stream).select(*READING_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        stored = self.readings.read_before(batch_id, batch)
+        fresh = materialize(batch.distinct())
+        stored = self.readings.read_before(batch_id, fresh)
         if stored is not None:
             fresh = fresh.join(stored, list(READING_COLUMNS), "anti")
         self.readings.append(fresh, batch_id)

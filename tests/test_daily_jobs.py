@@ -141,3 +141,8 @@ def test_the_commands_run_the_daily_path(spark, log, locations, tmp_path, capsys
     assert (body["deviceID"], body["n_samples"]) == (["a"] * 3, [20] * 3)
     assert run("stream", "distinct", "--log", log.path, "--output", str(tmp_path / "stream")) == (0, [])
     assert spark.read.parquet(str(tmp_path / "stream" / "readings")).count() == 120
+
+
+def test_a_lookup_in_a_mistyped_location_is_not_an_unknown_device(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.main(["lookup", "--gold", str(tmp_path / "nowhere"), "a"])

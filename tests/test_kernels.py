@@ -103,6 +103,12 @@ def test_parameter_counts_and_initial_spread():
     assert not any(tensor.any() for name, tensor in weights.items() if name.endswith("_bias"))
 
 
+@pytest.mark.parametrize("settings", [{"kernel_size": 4}, {"n_scales": 30}, {"n_scales": 128}, {"filters": (2,) * 7}])
+def test_impossible_architectures_are_refused(settings):
+    with pytest.raises(ValueError, match="odd kernel size"):
+        Architecture(**settings).initial_weights(0)
+
+
 @pytest.mark.parametrize("architecture", ARCHITECTURES)
 def test_both_passes_match_the_plain_network(architecture):
     model, labels = random_model(architecture), np.array([0, 5, 3])
