@@ -29,7 +29,7 @@ _UNSEEN_LOGIT = -1e30
 def _training_set(examples: DataFrame, features: str) -> tuple[DataFrame, list[int]]:
     """The train fold as ``features`` and a dense ``label``, and the class that each label stands for."""
     train = examples.where(F.col("fold") == TRAIN)
-    sizes = dict(train.groupBy("label_class").count().collect())
+    sizes = dict(train.groupBy("label_class").count().take(N_CLASSES))
     classes = sorted(sizes)
     label = F.array_position(F.lit(classes).cast("array<int>"), F.col("label_class")) - 1
     rows = train.select(array_to_vector(F.col(features)).alias("features"), label.cast("double").alias("label"))

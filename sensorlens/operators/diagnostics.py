@@ -15,6 +15,7 @@ from sensorlens.operators.series import daily_readings
 from sensorlens.operators.skew import join_lookup
 from sensorlens.schemas import DEVICE_DAY, NO_FAULT, SAMPLE_SECONDS
 
+# The irradiance that counts as daylight, in W/m², and the width of a band: at most 39 bands.
 DAYLIGHT = (50, 2000)
 BAND_WIDTH = 50
 
@@ -103,7 +104,10 @@ def fit_baseline(readings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def score_deviation(readings: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The readings that have a baseline, with both z-scores, the larger magnitude ``abs_z`` and ``flagged``."""
+    """The readings that have a baseline, with both z-scores, the larger magnitude ``abs_z`` and ``flagged``.
+
+    ``baseline`` comes from ``fit_baseline`` and so has at most one row per band.
+    """
     scores = {
         f"{name}_z": (_double(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation") for name in _ELECTRICAL
     }
