@@ -37,7 +37,7 @@ def _training_set(examples: DataFrame, features: str) -> tuple[DataFrame, list[i
 
 
 def fit_softmax_layer(
-    examples: DataFrame, features: str, regularization: float = 1e-4, iterations: int = 100
+    examples: DataFrame, features: str, regularization: float = 1e-3, iterations: int = 50
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """The kernel and bias of a six-way softmax layer; None with fewer than two classes in the train fold."""
     rows, classes = _training_set(examples, features)
@@ -87,7 +87,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    examples: DataFrame, features: str, n_trees: int = 20, depth: int = 4, rate: float = 0.3, seed: int = 0
+    examples: DataFrame, features: str, n_trees: int = 10, depth: int = 3, rate: float = 0.5, seed: int = 0
 ) -> BoostedTrees | None:
     """Gradient-boosted trees for the classes of the train fold; None with fewer than two."""
     rows, classes = _training_set(examples, features)

@@ -70,7 +70,9 @@ def project(grids: TensorRows, components: DataFrame) -> DataFrame:
     Without components there are no rows.
     """
     means, vectors = np.zeros((2, *GRID_SHAPE))
-    first = components.where(F.col("component") == 1).take(len(SENSORS) * N_SCALES)
+    first = components.where(F.col("component") == 1).take(len(SENSORS) * N_SCALES + 1)
+    if len(first) not in (0, len(SENSORS) * N_SCALES):
+        raise ValueError("There must be one first component for every sensor and scale")
     for row in first:
         place = SENSORS.index(row.sensor), row.scale - 1
         means[place], vectors[place] = row.mean, row.vector

@@ -14,6 +14,7 @@ from sensorlens.operators.examples import TRAIN, valid_labels
 from sensorlens.operators.series import daily_readings
 from sensorlens.operators.skew import join_lookup
 from sensorlens.schemas import DEVICE_DAY, NO_FAULT, SAMPLE_SECONDS
+from sensorlens.workspace import materialize
 
 # The irradiance that counts as daylight, in W/m², and the width of a band: at most 39 bands.
 DAYLIGHT = (50, 2000)
@@ -140,8 +141,8 @@ def compare_curves(readings: DataFrame) -> DataFrame:
         lower_edge = (F.floor(_double(name) / width) * width).cast("int")
         rows = rows.where(_within(name, low, high)).withColumn(f"{name}_from", lower_edge)
     cell = [f"{name}_from" for name in CURVE_AXES]
-    curves = rows.groupBy("device_id", *cell).agg(
-        F.count("*").alias("n_readings"), F.avg("amperage").alias("mean_amperage")
+    curves = materialize(
+        rows.groupBy("device_id", *cell).agg(F.count("*").alias("n_readings"), F.avg("amperage").alias("mean_amperage"))
     )
     fleet = curves.groupBy(*cell).agg(F.count("*").alias("n_devices"), F.avg("mean_amperage").alias("fleet_amperage"))
     gap = F.col("mean_amperage") - F.col("fleet_amperage")

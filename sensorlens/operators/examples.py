@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from sensorlens.operators.scaling import CELL_COLUMNS, cell_coordinates
 from sensorlens.operators.scalograms import scalogram_grids
 from sensorlens.operators.series import daily_readings
-from sensorlens.operators.skew import join_lookup
+from sensorlens.operators.skew import BROADCAST_BYTES, measure_bytes
 from sensorlens.operators.tensors import TensorRows, add
 from sensorlens.schemas import DEVICE_DAY, N_CLASSES
+from sensorlens.workspace import materialize
 
 TRAIN, TEST = "train", "test"
 EXAMPLE_KEYS = (*DEVICE_DAY, "fold", "label_class")
@@ -27,10 +28,15 @@ def valid_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def labelled_grids(readings: DataFrame, labels: DataFrame) -> TensorRows:
-    """The unscaled grid of every labelled device and day. Other readings are dropped before the transform."""
-    labelled = join_lookup(daily_readings(readings), valid_labels(labels), DEVICE_DAY)
-    return scalogram_grids(labelled, EXAMPLE_KEYS)
+def labelled_grids(readings: DataFrame, labels: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> TensorRows:
+    """The unscaled grid of every labelled device and day. No other series is transformed.
+
+    Labels that are small enough to broadcast even keep the other readings out of the shuffle.
+    """
+    judged = materialize(valid_labels(labels))
+    if measure_bytes(judged) > broadcast_bytes:
+        return scalogram_grids(daily_readings(readings), DEVICE_DAY, wanted=judged)
+    return scalogram_grids(daily_readings(readings).join(F.broadcast(judged), list(DEVICE_DAY)), EXAMPLE_KEYS)
 
 
 def in_fold(examples: TensorRows, fold: str) -> TensorRows:

@@ -2,7 +2,7 @@
 
 All functions take usable readings and the ``keys`` that identify a series. Samples count as evenly spaced and
 as zero outside the series. Coefficients are 64 times as many as the samples, so they are reduced in the task
-that computes them and never shuffled.
+that computes them and never shuffled. ``max_samples`` and ``wanted`` are those of ``segment_series``.
 """
 
 from __future__ import annotations
@@ -111,6 +111,7 @@ def scalogram_grids(
     wavelet: Wavelet = MORLET,
     nearest: bool = False,
     max_samples: int = MAX_SEGMENT_SAMPLES,
+    wanted: DataFrame | None = None,
 ) -> TensorRows:
     """Each series' scalograms resized to a fixed (sensor, scale, bin) grid, with the keys and ``n_samples``.
 
@@ -123,7 +124,7 @@ def scalogram_grids(
         values = _transform(bank, segment).reshape(len(SENSORS) * N_SCALES, -1)
         return resize(values, segment.start, segment.n_samples, N_BINS, nearest).reshape(GRID_SHAPE)
 
-    return segment_series(readings, keys, bank.reach, max_samples).sum(grid, GRID_SHAPE)
+    return segment_series(readings, keys, bank.reach, max_samples, wanted).sum(grid, GRID_SHAPE)
 
 
 def sensor_vectors(grids: TensorRows, names: Sequence[str] = GRID_COLUMNS) -> DataFrame:

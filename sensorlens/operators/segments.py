@@ -138,10 +138,17 @@ class Segments:
 
 
 def segment_series(
-    readings: DataFrame, keys: Sequence[str], overlap: int = 0, max_samples: int = MAX_SEGMENT_SAMPLES
+    readings: DataFrame,
+    keys: Sequence[str],
+    overlap: int = 0,
+    max_samples: int = MAX_SEGMENT_SAMPLES,
+    wanted: DataFrame | None = None,
 ) -> Segments:
     """Group usable readings into ordered series of at most ``max_samples`` own samples per row.
 
+    ``wanted``, a table of any size with one row per key, selects the series and adds its columns to their keys.
+    It is joined where the series already are, so the readings are not shuffled again.
+
     The number of tasks is set here from a count of the rows, because the work that follows is heavy on the
     processor and adaptive execution would merge partitions by their small size in bytes.
     """
@@ -149,15 +156,18 @@ def segment_series(
     readings = readings.select(*keys, *SAMPLE_ORDER)
     census = take_census(readings, keys, max_samples)
     tasks = max(task_count(spark, census.small_rows), task_count(spark, census.small_groups, SERIES_PER_TASK))
+    all_keys = tuple(keys if wanted is None else wanted.columns)
+
+    whole = _whole(readings if census.is_large is None else readings.where(~census.is_large), keys, tasks)
+    if wanted is not None:
+        whole = whole.join(wanted.hint("merge"), list(keys)).select(*all_keys, "n_samples", *_SEGMENT_COLUMNS)
     if census.is_large is None:
-        return Segments(tuple(keys), _whole(readings, keys, tasks), None, tasks)
-    cut_tasks = task_count(spark, census.large_rows)
-    return Segments(
-        tuple(keys),
-        _whole(readings.where(~census.is_large), keys, tasks),
-        _cut(readings.where(census.is_large), keys, overlap, max_samples, cut_tasks),
-        tasks + cut_tasks,
-    )
+        return Segments(all_keys, whole, None, tasks)
+
+    large, cut_tasks = readings.where(census.is_large), task_count(spark, census.large_rows)
+    if wanted is not None:
+        large = join_lookup(large, wanted.where(census.is_large), keys)
+    return Segments(all_keys, whole, _cut(large, all_keys, overlap, max_samples, cut_tasks), tasks + cut_tasks)
 
 
 def _gather(readings: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:

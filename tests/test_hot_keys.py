@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorlens.kernels.wavelets import GAUSSIAN_DERIVATIVE
 from sensorlens.operators import scalograms, series
+from sensorlens.operators.examples import labelled_grids, valid_labels
 from sensorlens.operators.ranks import exact_percentiles
 from sensorlens.operators.scaling import mean_cell, scale_within
 from sensorlens.operators.segments import SAMPLE_ORDER, segment_series
 from sensorlens.operators.skew import cut_into_parts, join_lookup, number_rows, take_census
 from sensorlens.operators.tensors import FAN_IN, TensorRows, add
-from sensorlens.schemas import DEVICE_DAY, GRID_SHAPE, READINGS
+from sensorlens.schemas import DEVICE_DAY, GRID_SHAPE, LABELS, READINGS
 from sensorlens.workspace import materialize
 from tests.support import plain
 from tests.support.awkward import NAN, panel_day
@@ -116,6 +117,16 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_full(spark, how, max_rows)
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_too_many_to_broadcast_are_joined_to_the_series(spark, readings):
+    rows = [(device_id, START.date(), 2, "train", None) for device_id in ("shared", "small", "absent")]
+    labels = frame(spark, rows, LABELS)
+    expected = rows_of(mean_cell(labelled_grids(readings, labels), "mean"))
+    assert len(expected) == 2
+    assert_same_rows(mean_cell(labelled_grids(readings, labels, broadcast_bytes=0), "mean"), expected)
+    cut = scalograms.scalogram_grids(readings, DEVICE_DAY, max_samples=200, wanted=valid_labels(labels))
+    assert_same_rows(mean_cell(cut, "mean"), expected)
+
+
 def test_too_many_scaling_groups_are_joined_instead_of_broadcast(readings):
     grids = scalograms.scalogram_grids(readings, DEVICE_DAY).stored(GRID_SHAPE)
     joined = scale_within(grids, ["reading_day"], max_groups=2)
