@@ -170,26 +170,31 @@ def segment_series(
     return Segments(all_keys, whole, _cut(large, all_keys, overlap, max_samples, cut_tasks), tasks + cut_tasks)
 
 
-def _gather(readings: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    samples = F.sort_array(F.collect_list(F.struct(*SAMPLE_ORDER)))
-    return readings.repartition(tasks, *keys).groupBy(*keys).agg(samples.alias("samples"))
+def _gather(partitioned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return partitioned.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*SAMPLE_ORDER))).alias("samples"))
 
 
 def _whole(readings: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     length, zero = F.size("samples").cast("long"), F.lit(0).cast("long")
-    return _gather(readings, keys, tasks).withColumns(
+    return _gather(readings.repartition(tasks, *keys), keys).withColumns(
         {"n_samples": length, "start": zero, "stop": length, "lead": zero}
     )
 
 
 def _cut(readings: DataFrame, keys: Sequence[str], overlap: int, length: int, tasks: int) -> DataFrame:
-    numbered = number_rows(readings, keys, SAMPLE_ORDER, tasks).withColumnRenamed("group_size", "n_samples")
+    """Copy each sample to every segment that it can affect, and deal the segments out to the tasks in turn."""
     first = floor_div(F.greatest(F.col("position") - overlap, F.lit(0)), length)
     last = floor_div(F.least(F.col("position") + overlap, F.col("n_samples") - 1), length)
-    copies = numbered.withColumn("start", F.explode(F.sequence(first * length, last * length, F.lit(length))))
-    return _gather(copies, [*keys, "n_samples", "start"], tasks).withColumns(
-        {"stop": F.least(F.col("start") + length, F.col("n_samples")), "lead": F.least("start", F.lit(overlap))}
+    task = F.pmod(F.hash(*keys) + F.col("segment"), F.lit(tasks)).cast("int")
+    copies = (
+        number_rows(readings, keys, SAMPLE_ORDER, tasks)
+        .withColumnRenamed("group_size", "n_samples")
+        .withColumn("segment", F.explode(F.sequence(first, last)))
+        .select(*readings.columns, "n_samples", (F.col("segment") * length).alias("start"), task.alias("task"))
+        .repartitionById(tasks, "task")
     )
+    bounds = {"stop": F.least(F.col("start") + length, F.col("n_samples")), "lead": F.least("start", F.lit(overlap))}
+    return _gather(copies, [*keys, "n_samples", "start", "task"]).drop("task").withColumns(bounds)
 
 
 def _optional_arrays(batch: pa.RecordBatch, name: str) -> list[np.ndarray | None]:

@@ -72,11 +72,12 @@ def running_history(
     rows = with_reading_day(readings.where(is_identified())).select(*DEVICE_DAY, "ts", F.col(sensor).alias("value"))
     census = take_census(rows, DEVICE_DAY, max_rows)
     small = rows if census.is_large is None else rows.where(~census.is_large)
-    history = _recent_values(_count_values(small, DEVICE_DAY), DEVICE_DAY, length)
+    by_day = small.repartition(task_count(rows.sparkSession, census.small_rows), *DEVICE_DAY)
+    history = _recent_values(_count_values(by_day, DEVICE_DAY), DEVICE_DAY, length)
     if census.is_large is not None:
         tasks = task_count(rows.sparkSession, census.large_rows)
-        parts = cut_into_parts(rows.where(census.is_large), DEVICE_DAY, ("ts", "value"), tasks)
-        history = history.unionByName(_recent_values(_link_parts(parts, length), [*DEVICE_DAY, "part"], length))
+        linked = _count_in_parts(rows.where(census.is_large), length, tasks)
+        history = history.unionByName(_recent_values(linked, [*DEVICE_DAY, "part"], length))
     return history.withColumnRenamed("recent", f"recent_{sensor}")
 
 
@@ -85,8 +86,9 @@ def _count_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("n_history", F.count("value").over(so_far))
 
 
-def _link_parts(parts: DataFrame, length: int) -> DataFrame:
-    """Continue the count across the parts of a day, and give each part the values just before it."""
+def _count_in_parts(rows: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Cut long days into a part per task, count on across the parts, and give each the values just before it."""
+    parts = cut_into_parts(rows, DEVICE_DAY, ("ts", "value"), tasks)
     part = [*DEVICE_DAY, "part"]
     before, through, n_history = F.col("before"), F.col("through"), F.col("n_history")
     spans = (
@@ -95,11 +97,12 @@ def _link_parts(parts: DataFrame, length: int) -> DataFrame:
         .withColumn("through", F.sum("n_values").over(Window.partitionBy(*DEVICE_DAY).orderBy("part")))
         .withColumn("before", through - F.col("n_values"))
     )
-    counted = join_lookup(_count_values(parts, part), spans, part).withColumn("n_history", n_history + before)
+    within = _count_values(parts.repartitionById(tasks, "part"), part)
+    counted = join_lookup(within, spans, part).withColumn("n_history", n_history + before)
     tails = counted.where(F.isnotnull("value") & (n_history > through - length))
     wanted = spans.select(*part, F.explode(F.sequence(before - length + 1, before)).alias("n_history"))
     borrowed = wanted.join(tails.select(*DEVICE_DAY, "n_history", "value"), [*DEVICE_DAY, "n_history"])
-    return counted.unionByName(borrowed, allowMissingColumns=True)
+    return counted.unionByName(borrowed, allowMissingColumns=True).repartitionById(tasks, "part")
 
 
 def _recent_values(counted: DataFrame, keys: Sequence[str], length: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The plans for very large groups, forced on small data by low limits, must give the ordinary results."""
 
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import partial
@@ -83,6 +84,12 @@ def test_no_segment_exceeds_its_bound(readings):
     assert rows_of(segments.selectExpr("max(size(samples))", "sum(stop - start)")) == [(134, len(ROWS))]
 
 
+def test_the_segments_of_one_series_are_dealt_evenly(spark, readings):
+    cut = segment_series(readings.where("device_id = 'copies'"), DEVICE_DAY, max_samples=10).cut
+    shares = [share for _, share in rows_of(cut.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert max(shares) == math.ceil(80 / spark.sparkContext.defaultParallelism)
+
+
 def test_census_marks_the_large_groups(readings):
     census = take_census(readings, DEVICE_DAY, 400)
     assert (census.small_groups, census.small_rows, census.large_rows, census.largest) == (4, 550, 2900, 1500)
