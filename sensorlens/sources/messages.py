@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.columns import any_of
+from sensorlens.functions.time import utc_day
 from sensorlens.schemas import MESSAGES
 from sensorlens.sources.batches import Batch, topic_key
 from sensorlens.sources.tables import stream_table
@@ -28,9 +28,16 @@ LOG_APPEND_TIME = 1
 
 
 def in_batches(batches: Collection[Batch]) -> Column:
-    """A filter on topic and broker time, in a form that Parquet can use to skip row groups."""
+    """A filter on topic and broker day. The bounds on each are there for Parquet, which skips row groups by them."""
+    if not batches:
+        return F.lit(False)
     topic, arrival = F.col("topic"), F.col("broker_ts")
-    return any_of((topic == batch.topic) & (arrival >= batch.start) & (arrival < batch.end) for batch in batches)
+    return (
+        topic.isin(sorted({batch.topic for batch in batches}))
+        & (arrival >= min(batch.start for batch in batches))
+        & (arrival < max(batch.end for batch in batches))
+        & F.concat(utc_day(arrival).cast("string"), topic).isin([f"{batch.day}{batch.topic}" for batch in batches])
+    )
 
 
 @dataclass(frozen=True)
