@@ -21,11 +21,13 @@ from sensorlens.plans.publish import publish_records
 from sensorlens.plans.training import read_examples, train_network, write_examples
 from sensorlens.plans.validation import validate_readings
 from sensorlens.plans.workflow import backfill, handle_triggers
+from sensorlens.queries.catalog import all_queries
 from sensorlens.schemas import LABELS, READINGS, TRIGGERS
 from sensorlens.session import build_session
 from sensorlens.sources.batches import BatchExistsError, gold_table
 from sensorlens.sources.folders import exists
 from sensorlens.sources.messages import KafkaLog, MessageLog, ParquetLog
+from sensorlens.sources.models import load_model
 from sensorlens.sources.tables import read_checked
 from sensorlens.streaming.deadlines import ClosedWindowStream, SilenceStream
 from sensorlens.streaming.readings import DecodeStream, DistinctReadingsStream
@@ -50,7 +52,8 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn a topic's messages of the day before the run date into a silver batch."""
-    print(json.dumps(ingest_day(spark, open_log(args), args.topic, args.run_date, args.silver)))
+    model = load_model(spark, args.ranges_from) if args.ranges_from else None
+    print(json.dumps(ingest_day(spark, open_log(args), args.topic, args.run_date, args.silver, model)))
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -73,7 +76,7 @@ def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Print one device's results."""
     if not exists(spark, args.gold):
         raise FileNotFoundError(f"There is no gold table at {args.gold}")
-    print(look_up_device(gold_table(spark, args.gold).read(), args.device_id).first().body)
+    print(look_up_device(gold_table(spark, args.gold).read(), args.device_id, args.also).first().body)
 
 
 def _examples(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +101,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(open_log(args).stream(spark), args.interval).awaitTermination()
 
 
+def _list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(json.dumps({"name": name, "purpose": query.__doc__.splitlines()[0]}))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables and write its result as Parquet."""
+    all_queries()[args.name](spark, args.tables).write.parquet(args.output)
+
+
 def open_log(args: Namespace) -> MessageLog:
     if args.log:
         return ParquetLog(args.log)
@@ -140,11 +154,14 @@ def build_parser() -> ArgumentParser:
     tables = ("model", "silver", "gold")
     command("publish", _publish, ("records", "rejected"), log)
     command("validate", _validate, ("readings", "output"))
-    command("ingest", _ingest, ("silver",), log, day)
+    ingest = command("ingest", _ingest, ("silver",), log, day)
+    ingest.add_argument("--ranges-from", metavar="MODEL", help="scale with this model's ranges, not the batch's own")
     command("predict", _predict, tables, day).add_argument("--overwrite", action="store_true")
     command("workflow", _workflow, ("triggers", *tables), log)
     command("backfill", _backfill, tables, log)
-    command("lookup", _lookup, ("gold",)).add_argument("device_id")
+    lookup = command("lookup", _lookup, ("gold",))
+    lookup.add_argument("device_id")
+    lookup.add_argument("--also", action="append", default=[], metavar="COLUMN", help="a further gold column")
     command("examples", _examples, ("readings", "labels", "output"))
     train = command("train", _train, ("examples", "output"))
     train.add_argument("--epochs", type=int, default=EPOCHS)
@@ -154,6 +171,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--model", help=f"needed by {', '.join(_MODEL_STREAMS)}")
     stream.add_argument("--window-seconds", type=int, default=HOUR)
     stream.add_argument("--interval", help='such as "1 minute"; without it the job catches up and stops')
+    command("queries", _list_queries, ())
+    command("query", _query, ("tables", "output")).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,16 +26,18 @@ STATUS_OK = 200
 PUBLICATION_DELAY = DAY + 13 * HOUR
 
 
-def _answer() -> list[Column]:
+def _answer(extra_columns: Sequence[str] = ()) -> list[Column]:
     """A device's ``n_rows`` and column-oriented JSON ``body``. It has at most one gold row per batch."""
-    rows = F.sort_array(F.collect_list(F.struct("batch_date", "topic", "device_id", "n_samples", "fault_class")))
-    members = [rows[column].alias(member) for member, column in BODY_MEMBERS.items()]
+    row = F.struct("batch_date", "topic", "device_id", "n_samples", "fault_class", *extra_columns)
+    rows = F.sort_array(F.collect_list(row))
+    columns = {**BODY_MEMBERS, **{name: name for name in extra_columns}}
+    members = [rows[column].alias(member) for member, column in columns.items()]
     return [F.count("*").alias("n_rows"), F.to_json(F.struct(*members)).alias("body")]
 
 
-def look_up_device(gold: DataFrame, device_id: str) -> DataFrame:
-    """One row that answers a lookup. An unknown device gets empty lists."""
-    answer = gold.where(F.col("device_id") == device_id).agg(*_answer())
+def look_up_device(gold: DataFrame, device_id: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """One row that answers a lookup, with further gold columns if wanted. An unknown device gets empty lists."""
+    answer = gold.where(F.col("device_id") == device_id).agg(*_answer(extra_columns))
     return answer.select(F.lit(device_id).alias("device_id"), F.lit(STATUS_OK).alias("status_code"), "*")
 
 

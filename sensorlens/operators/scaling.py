@@ -111,10 +111,20 @@ def scale_within(grids: TensorRows, keys: Sequence[str], max_groups: int = MAX_B
     return grouped.then(scale, "group")
 
 
-def feature_vectors(readings: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
-    """Each device's four normalised scalogram vectors, scaled over the devices that share its ``batch_keys``."""
-    grids = scalogram_grids(readings, ["device_id", *batch_keys]).stored(GRID_SHAPE)
-    return sensor_vectors(scale_within(grids, batch_keys), VECTOR_COLUMNS)
+def scale_like_model(grids: TensorRows, model: Weights) -> TensorRows:
+    """As many scales as a model was trained on, scaled with the ranges stored with it."""
+    low, high = _grid_ranges(model)
+    return grids.then(lambda tensors: rescale(tensors[:, :, : low.shape[1]], low, high))
+
+
+def feature_vectors(readings: DataFrame, batch_keys: Sequence[str], model: Weights | None = None) -> DataFrame:
+    """Each device's four normalised scalogram vectors.
+
+    They are scaled with the ranges of ``model`` or, without one, over the devices that share ``batch_keys``.
+    """
+    grids = scalogram_grids(readings, ["device_id", *batch_keys])
+    scaled = scale_like_model(grids, model) if model else scale_within(grids.stored(GRID_SHAPE), batch_keys)
+    return sensor_vectors(scaled, VECTOR_COLUMNS)
 
 
 def stack_channels(grids: TensorRows) -> TensorRows:
@@ -123,9 +133,8 @@ def stack_channels(grids: TensorRows) -> TensorRows:
 
 
 def images_for_model(grids: TensorRows, model: Weights) -> TensorRows:
-    """The images that a model expects: as many scales as it was trained on, scaled with its stored ranges."""
-    low, high = _grid_ranges(model)
-    return stack_channels(grids.then(lambda tensors: rescale(tensors[:, :, : low.shape[1]], low, high)))
+    """The images that a model expects for unscaled grids."""
+    return stack_channels(scale_like_model(grids, model))
 
 
 def describe_vectors(vectors: TensorRows, weights: np.ndarray, prefix: str, data_type: str) -> DataFrame:

@@ -48,7 +48,7 @@ def device_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_series_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lists in rows of bounded length, for series that no single row could hold."""
+    """Each panel's daily sensor lists in rows of bounded length, for series that no single row could hold."""
     return series.series_in_segments(usable_by_day(spark, data_dir), DEVICE_DAY)
 
 

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,13 +13,15 @@ from sensorlens import cli
 from sensorlens.plans.ingest import ingest_day
 from sensorlens.plans.predict import Locations, predict_day
 from sensorlens.plans.workflow import backfill, handle_triggers
+from sensorlens.queries.messages_sql import RUN_BATCH_PLAN
 from sensorlens.schemas import SILVER, TRIGGERS
 from sensorlens.sources import batches
 from sensorlens.sources.batches import Batch, BatchExistsError, batches_in, gold_table, rejected_table, silver_table
 from sensorlens.sources.messages import ParquetLog
 from tests.support import wire
 from tests.support.awkward import panel_day
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.plain import PlainResults, grid
 from tests.support.tables import frame, write_table
 
 DAYS = [Batch("plant", date(2024, 2, day)) for day in (27, 28, 29)]
@@ -146,3 +149,23 @@ def test_the_commands_run_the_daily_path(spark, log, locations, tmp_path, capsys
 def test_a_lookup_in_a_mistyped_location_is_not_an_unknown_device(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cli.main(["lookup", "--gold", str(tmp_path / "nowhere"), "a"])
+
+
+def test_with_the_models_ranges_a_class_depends_on_its_device_alone(spark, log, locations, capsys):
+    day = ["--topic", "plant", "--run-date", "2024-03-01"]
+    cli.main(["ingest", "--log", log.path, "--silver", locations.silver, "--ranges-from", locations.model, *day])
+    predict_day(spark, "plant", RUN_DATE, locations)
+    cli.main(["lookup", "--gold", locations.gold, "--also", "normalized_voltage_cwt_vector", "a"])
+    body = json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    alone = PlainResults(str(Path(locations.model).parent))
+    image = alone.image(grid(np.array([row[2:] for row in panel_day("a", datetime(2024, 2, 29), 20, ord("a"))]).T))
+    assert body["fault_class"] == [alone.classify(image)]
+    np.testing.assert_allclose(body["normalized_voltage_cwt_vector"], [image[..., 0].ravel()], atol=1e-9)
+
+
+def test_a_ready_made_query_runs_by_name(spark, awkward_dir, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "run_batch_plan" in [json.loads(line)["name"] for line in capsys.readouterr().out.splitlines()]
+    cli.main(["query", "run_batch_plan", "--tables", awkward_dir, "--output", str(tmp_path / "plan")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "plan")), RUN_BATCH_PLAN, awkward_dir)

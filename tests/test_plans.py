@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from sensorlens.queries import daily, diagnostics, fleet, inputs, messages, metrics, models, readings, signals
+from sensorlens.queries.catalog import queries_in
 from sensorlens.sources.batches import Batch
-from tests.support.discovery import queries_in
 
 
 @pytest.fixture
