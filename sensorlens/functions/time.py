@@ -54,5 +54,5 @@ def previous_day(ts: Column | str) -> Column:
 
 def batch_name(topic: Column | str, day: Column | str) -> Column:
     """The name of a topic's daily batch: the topic followed by the day's first and last second."""
-    text = F.date_format(day, "yyyy-MM-dd")
+    text = F.call_function("string", day)
     return F.format_string("%s_%sT00-00-00_to_%sT23-59-59.parquet", topic, text, text)

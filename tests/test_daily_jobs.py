@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from sensorlens import cli
+from sensorlens.plans import workflow
 from sensorlens.plans.ingest import ingest_day
 from sensorlens.plans.predict import Locations, predict_day
 from sensorlens.plans.workflow import backfill, handle_triggers
@@ -120,6 +121,14 @@ def test_a_stopped_backfill_hides_unfinished_gold_and_resumes(spark, log, locati
     assert backfill(spark, log, locations) == []
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(39, [1, 1, 1]), (80, [2, 1]), (120, [3])])
+def test_only_small_batches_share_a_pass(spark, log, locations, monkeypatch, limit, expected):
+    sizes = []
+    monkeypatch.setattr(workflow, "ingest_messages", lambda messages, path, group: sizes.append(len(group)))
+    backfill(spark, log, locations, messages_per_pass=limit)
+    assert sizes == expected
+
+
 def test_a_trigger_fails_on_gold_from_an_earlier_run(spark, log, locations):
     triggers = frame(spark, [(1, "plant", datetime(2024, 3, 1, 13))], TRIGGERS)
     for outcome in ("written", "failed"):
