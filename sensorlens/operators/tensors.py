@@ -23,6 +23,7 @@ ROWS_PER_CALL = 48
 FAN_IN = 16
 _OPEN_GROUPS = 128
 
+FETCH_BYTES = 80 * 2**20
 _STRETCH_VALUES = 2**16
 
 Combine = Callable[[Any, Any], Any]
@@ -187,11 +188,11 @@ class TensorRows:
         partials = self._partials(StructType.fromDDL("summary binary"), summaries, combine).toArrow()
         return dict(_fold(_unpickled(partials.to_batches(), ()), combine)).get(())
 
-    def sum_arrays(self) -> dict[str, np.ndarray]:
-        """Add up the last step's named arrays, which may have millions of values, and return them flattened.
+    def sum_arrays(self, n_bytes: int) -> dict[str, np.ndarray]:
+        """Add up the last step's named arrays of about ``n_bytes`` in all, and return them flattened.
 
-        Each stretch of an array is summed by a task of its own, so only one copy of the result is fetched.
-        These sums are in double precision, so that single-precision results do not depend on their order.
+        Unless the tasks' sums are small enough to fetch, each stretch of an array is first summed by a task of
+        its own. Sums across tasks are in double precision, so single-precision results ignore their order.
         """
         compute, keys = self.compute, ("name", "start")
         schema = StructType.fromDDL("name string, start long, summary binary")
@@ -204,10 +205,12 @@ class TensorRows:
 
         combine = partial(np.add, dtype=np.float64)
         partials = self._partials(schema, stretches, combine)
-        summed = _merge(partials.repartition(min(self.tasks, FAN_IN), *keys), schema, combine).toArrow()
+        if min(self.tasks, FAN_IN) * n_bytes > FETCH_BYTES:
+            partials = _merge(partials.repartition(min(self.tasks, FAN_IN), *keys), schema, combine)
         pieces = {}
-        for (name, start), stretch in _unpickled(summed.to_batches(), keys):
-            pieces.setdefault(name.as_py(), {})[start.as_py()] = stretch
+        for (name, start), stretch in _unpickled(partials.toArrow().to_batches(), keys):
+            parts = pieces.setdefault(name.as_py(), {})
+            parts[start.as_py()] = combine(parts.get(start.as_py(), 0), stretch)
         return {name: np.concatenate([parts[start] for start in sorted(parts)]) for name, parts in pieces.items()}
 
     def _partials(self, schema: StructType, summaries: Callable[[Batches], Summaries], combine: Combine) -> DataFrame:

@@ -21,10 +21,12 @@ class ModelError(ValueError):
     """A model is too large, or does not fit its architecture."""
 
 
-def check_model_size(*models: Weights) -> None:
+def check_model_size(*models: Weights) -> int:
+    """The models' size in bytes, if it is within the limit."""
     size = sum(tensor.nbytes for model in models for tensor in model.values())
     if size > MAX_MODEL_BYTES:
         raise ModelError(f"Weights of {size} bytes exceed the limit of {MAX_MODEL_BYTES}")
+    return size
 
 
 def load_backbone(spark: SparkSession, path: str) -> bytes:

@@ -16,7 +16,7 @@ from sensorlens.operators.ranks import exact_percentiles
 from sensorlens.operators.scaling import mean_cell, scale_within
 from sensorlens.operators.segments import SAMPLE_ORDER, segment_series
 from sensorlens.operators.skew import cut_into_parts, join_lookup, number_rows, take_census
-from sensorlens.operators.tensors import FAN_IN, TensorRows, add
+from sensorlens.operators.tensors import FAN_IN, FETCH_BYTES, TensorRows, add
 from sensorlens.schemas import DEVICE_DAY, GRID_SHAPE, LABELS, READINGS
 from sensorlens.workspace import materialize
 from tests.support import plain
@@ -79,6 +79,16 @@ def test_every_coefficient_of_a_cut_series_is_addressable(readings):
     assert_same_rows(found.selectExpr("scale", "first_sample + pos", "col"), expected)
 
 
+def test_a_cut_series_comes_out_the_same_after_its_executor_is_lost(spark, readings):
+    energies = scalograms.burst_energy(readings, DEVICE_DAY, max_samples=200)
+    before = rows_of(energies)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_same_rows(energies, before)
+
+
 def test_no_segment_exceeds_its_bound(readings):
     segments = segment_series(readings, DEVICE_DAY, overlap=17, max_samples=100).rows
     assert rows_of(segments.selectExpr("max(size(samples))", "sum(stop - start)")) == [(134, len(ROWS))]
@@ -150,6 +160,15 @@ def test_summaries_of_many_tasks_and_groups_merge_in_a_tree(spark):
     assert tensors.then(lambda x: x.sum(axis=0)).total().tolist() == [9000 * 8999 / 2, 9000]
 
 
+@pytest.mark.parametrize("n_bytes", [0, FETCH_BYTES])
+def test_long_arrays_are_summed_in_stretches(spark, n_bytes):
+    rows = spark.range(100, numPartitions=FAN_IN + 1).selectExpr("array(double(id)) AS value")
+    ramp = np.arange(150_000.0)
+    arrays = TensorRows.from_columns(rows, ["value"], [1]).then(lambda x: {"long": x.sum() * ramp, "short": x.sum(0)})
+    sums = arrays.sum_arrays(n_bytes)
+    assert np.array_equal(sums["long"], 4950 * ramp) and sums["short"].tolist() == [4950]
+
+
 def test_exact_percentiles_over_the_whole_range_of_values(spark):
     random = np.random.default_rng(5)
     groups = defaultdict(list, one=[-7], equal=[2**20] * 50)
