@@ -67,8 +67,8 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Build silver and gold for every topic and day that has no gold yet."""
-    for batch in backfill(spark, open_log(args), _locations(args)):
+    """Build silver and gold for every topic and past day that has no gold yet."""
+    for batch in backfill(spark, open_log(args), _locations(args), args.before):
         print(json.dumps({"topic": batch.topic, "batch_date": batch.day.isoformat()}))
 
 
@@ -158,7 +158,8 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--ranges-from", metavar="MODEL", help="scale with this model's ranges, not the batch's own")
     command("predict", _predict, tables, day).add_argument("--overwrite", action="store_true")
     command("workflow", _workflow, ("triggers", *tables), log)
-    command("backfill", _backfill, tables, log)
+    catch_up = command("backfill", _backfill, tables, log)
+    catch_up.add_argument("--before", type=date.fromisoformat, default=today, help="default: today in UTC")
     lookup = command("lookup", _lookup, ("gold",))
     lookup.add_argument("device_id")
     lookup.add_argument("--also", action="append", default=[], metavar="COLUMN", help="a further gold column")

@@ -41,7 +41,7 @@ def parse_iso_time(text: Column) -> Column:
     local = F.substring(text, 1, F.length(text) - F.when(is_utc, 1).otherwise(6))
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(is_utc, 0).when(F.substring(text, -6, 1) == "-", -minutes).otherwise(minutes)
-    micros = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp")) - offset * MINUTE * MICROS
+    micros = F.try_subtract(F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp")), offset * MINUTE * MICROS)
     return F.when(text.rlike(_ISO_TIME) & micros.between(FIRST_MICROS, LAST_MICROS), F.timestamp_micros(micros))
 
 

@@ -60,6 +60,11 @@ def batches_in(rows: DataFrame) -> list[Batch]:
     return [Batch(topic, day) for day, topic in sorted(found)]
 
 
+def is_among(topic: Column, day: Column, batches: Collection[Batch]) -> Column:
+    """Whether a topic and day name one of ``batches``."""
+    return F.concat(day.cast("string"), topic).isin([f"{batch.day}{batch.topic}" for batch in batches])
+
+
 class BatchExistsError(RuntimeError):
     """A finished batch was about to be overwritten."""
 

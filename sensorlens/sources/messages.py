@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.time import utc_day
 from sensorlens.schemas import MESSAGES
-from sensorlens.sources.batches import Batch, topic_key
+from sensorlens.sources.batches import Batch, is_among, topic_key
 from sensorlens.sources.tables import stream_table
 
 # The connector's name for each column of a message.
@@ -36,7 +36,7 @@ def in_batches(batches: Collection[Batch]) -> Column:
         topic.isin(sorted({batch.topic for batch in batches}))
         & (arrival >= min(batch.start for batch in batches))
         & (arrival < max(batch.end for batch in batches))
-        & F.concat(utc_day(arrival).cast("string"), topic).isin([f"{batch.day}{batch.topic}" for batch in batches])
+        & is_among(topic, utc_day(arrival), batches)
     )
 
 

@@ -35,6 +35,7 @@ TIMES = [
     "0001-01-01T00:00:00+01:00",
     "9999-12-31T23:59:59-01:00",
     "0000-12-31T23:59:59-01:00",
+    "294247-01-10T04:00:00-23:59",
     "2023-02-29T10:00:00Z",
     "2024-13-02T10:00:00Z",
     "2024-03-02T24:00:00Z",

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sensorlens import cli
 from sensorlens.plans import workflow
@@ -18,7 +19,7 @@ from sensorlens.queries.messages_sql import RUN_BATCH_PLAN
 from sensorlens.schemas import SILVER, TRIGGERS
 from sensorlens.sources import batches
 from sensorlens.sources.batches import Batch, BatchExistsError, batches_in, gold_table, rejected_table, silver_table
-from sensorlens.sources.messages import ParquetLog
+from sensorlens.sources.messages import ParquetLog, in_batches
 from tests.support import wire
 from tests.support.awkward import panel_day
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -135,6 +136,20 @@ def test_a_trigger_fails_on_gold_from_an_earlier_run(spark, log, locations):
         assert rows_of(handle_triggers(triggers, log, locations).select("outcome", "n_devices")) == [(outcome, 2)]
 
 
+def test_a_broken_batch_fails_its_own_trigger_only(spark, log, locations):
+    class DamagedLog:
+        def read(self, session, wanted):
+            return log.read(session, wanted).where(F.assert_true(~in_batches([DAYS[1]])).isNull())
+
+    triggers = frame(spark, [(number, "plant", batch.end) for number, batch in enumerate(DAYS)], TRIGGERS)
+    report = handle_triggers(triggers, DamagedLog(), locations).select("run_id", "outcome", "n_devices")
+    assert_same_rows(report, [(0, "written", 2), (1, "failed", 0), (2, "written", 2)])
+
+
+def test_a_backfill_can_leave_out_the_unfinished_day(spark, log, locations):
+    assert backfill(spark, log, locations, before=DAYS[1].day) == DAYS[:1]
+
+
 def test_the_commands_run_the_daily_path(spark, log, locations, tmp_path, capsys):
     day = ["--topic", "plant", "--run-date", "2024-03-01"]
     tables = ["--model", locations.model, "--silver", locations.silver, "--gold", locations.gold]
