@@ -51,10 +51,9 @@ def fit_softmax_layer(
     return kernel, bias
 
 
-def apply_softmax_layer(examples: DataFrame, features: str, kernel: np.ndarray, bias: np.ndarray) -> DataFrame:
-    """Replace the features with the layer's ``probabilities`` and prediction."""
-    inputs = TensorRows.from_columns(examples, [features], [len(kernel)])
-    scored = inputs.then(lambda values: np.exp(log_softmax(values @ kernel + bias)))
+def apply_softmax_layer(features: TensorRows, kernel: np.ndarray, bias: np.ndarray) -> DataFrame:
+    """The rows with the layer's ``probabilities`` and prediction."""
+    scored = features.then(lambda values: np.exp(log_softmax(values @ kernel + bias)))
     return with_prediction(scored.to_frame("probabilities array<double>"))
 
 

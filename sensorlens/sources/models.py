@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.kernels.network import Architecture, Weights
-from sensorlens.schemas import WEIGHTS
+from sensorlens.schemas import N_CLASSES, WEIGHTS
 from sensorlens.sources.tables import wide_writer
 
 # Models are sent to every executor, so their size is limited.
@@ -39,8 +39,21 @@ def load_backbone(spark: SparkSession, path: str) -> bytes:
 
 
 def load_model(spark: SparkSession, path: str, architecture: Architecture = Architecture()) -> Weights:
-    """Read a model and check every tensor. Nothing larger than the architecture allows is ever fetched."""
-    shapes = {**architecture.shapes, "input_min": architecture.image_shape, "input_max": architecture.image_shape}
+    """A network with its scaling ranges."""
+    ranges = dict.fromkeys(("input_min", "input_max"), architecture.image_shape)
+    return _load_tensors(spark, path, {**architecture.shapes, **ranges})
+
+
+def load_single_layer(spark: SparkSession, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kernel and bias of a model that is one softmax layer, with any number of inputs."""
+    size = spark.read.schema(WEIGHTS).parquet(path).agg(F.max(F.array_size("weights"))).first()[0] or 0
+    n_inputs = min(size, MAX_MODEL_BYTES // 4) // N_CLASSES
+    layer = _load_tensors(spark, path, {"dense1_kernel": (n_inputs, N_CLASSES), "dense1_bias": (N_CLASSES,)})
+    return layer["dense1_kernel"], layer["dense1_bias"]
+
+
+def _load_tensors(spark: SparkSession, path: str, shapes: dict[str, tuple[int, ...]]) -> Weights:
+    """Read exactly these tensors and check each. Nothing larger than the shapes allow is ever fetched."""
     fits = F.array_size("weights") <= max(map(math.prod, shapes.values()))
     table = (
         spark.read.schema(WEIGHTS)

@@ -66,12 +66,14 @@ def wide_writer(frame: DataFrame) -> DataFrameWriter:
     """A Parquet writer for rows that hold thousands of numbers.
 
     Spark reads up to 4,096 rows of a row group at once, so small row groups are what bounds a reader's
-    memory. Dictionaries, statistics and compression gain nothing on noisy floats and are turned off.
+    memory. The writer checks their size often, because a short series may be followed by very long ones.
+    Dictionaries, statistics and compression gain nothing on noisy floats and are turned off.
     """
     options = {
         "compression": "none",
         "parquet.block.size": WIDE_ROW_GROUP_BYTES,
         "parquet.page.size.row.check.min": 4,
+        "parquet.page.size.row.check.max": 256,
         "parquet.size.statistics.enabled": False,
     }
     for field in frame.schema:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
 
 import duckdb
 import numpy as np
@@ -61,8 +60,3 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, rows_of(expected))
-
-
-def at(text: str) -> datetime:
-    """A UTC time as ``rows_of`` gives it."""
-    return datetime.fromisoformat(text)
