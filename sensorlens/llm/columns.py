@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def shelve(frame: DataFrame, *working: Column | str, without: str | None = None) -> DataFrame:
-    """Select ``working`` columns, and carry the input's own along under names that cannot clash with them."""
-    return frame.select(*(_exactly(name).alias(_SHELF + name) for name in frame.columns if name != without), *working)
+    """Select ``working`` columns, and carry the input's own along under plain names that cannot clash with them."""
+    own = {name: F.col("`" + name.replace("`", "``") + "`") for name in frame.columns if name != without}
+    return frame.select(*(own[name].alias(_SHELF + quote(name).replace(".", "%2E")) for name in own), *working)
 
 
 def unshelve(frame: DataFrame, *results: str) -> DataFrame:
     """The shelved columns under their own names, followed by the ``results`` that replace or join them."""
-    names = [name.removeprefix(_SHELF) for name in frame.columns if name.startswith(_SHELF)]
-    carried = [_exactly(_SHELF + name).alias(name) for name in names if name.lower() not in results]
+    names = {label: unquote(label.removeprefix(_SHELF)) for label in frame.columns if label.startswith(_SHELF)}
+    carried = [F.col(label).alias(name) for label, name in names.items() if name.lower() not in results]
     return frame.select(*carried, *results)
-
-
-def _exactly(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -5,7 +5,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, vec_id, embedding::DOUBLE[] AS vector FROM embeddings
 ), usable AS MATERIALIZED (
     SELECT * FROM numbered
-    WHERE len(list_filter(vector, x -> isfinite(x))) = len(vector) AND len(list_filter(vector, x -> x <> 0)) > 0
+    WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector)
+      AND len(list_filter(vector, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.row_id, b.row_id AS other FROM usable a JOIN usable b ON len(a.vector) = len(b.vector)
     WHERE a.row_id <> b.row_id AND list_cosine_similarity(a.vector, b.vector) >= 0.95
@@ -25,12 +26,12 @@ BASE_QUALITY_COUNTS = r"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), repeated AS (
     SELECT row_id, start
     FROM (SELECT row_id, unnest(range(1, len(words) - 6)) AS start,
-                 unnest(list_transform(range(1, len(words) - 6), i -> words[i:i + 7])) AS eight FROM texts)
+                 unnest(list_transform(range(1, len(words) - 6), lambda i: words[i:i + 7])) AS eight FROM texts)
     QUALIFY count(*) OVER (PARTITION BY row_id, eight) > 1
 ), covered AS (
     SELECT row_id, count(DISTINCT place) AS n_covered
