@@ -16,6 +16,9 @@ from typing import IO
 import numpy as np
 from numpy.typing import DTypeLike
 
+# What Python needs for an array besides its content. It outweighs the content where bands get few rows at a time.
+_ARRAY_BYTES = 160
+
 
 @dataclass(frozen=True)
 class MemoryBudget:
@@ -97,12 +100,13 @@ class SpillingQueue:
         bands = np.flatnonzero(bounds[1:] > bounds[:-1])
         for band, start, stop in zip(bands.tolist(), bounds[bands].tolist(), bounds[bands + 1].tolist()):
             self._in_memory[band].append(rows[start:stop].copy())
-        self._buffered_bytes += rows.nbytes
+        self._buffered_bytes += rows.nbytes + _ARRAY_BYTES * len(bands)
         if self._buffered_bytes > self._budget.queue_bytes:
             self._spill(rows[0])
 
     def _spill(self, row: np.ndarray) -> None:
-        free = _mapped_array((self._buffered_bytes // row.nbytes, len(row)), row.dtype)
+        n_rows = sum(len(block) for blocks in self._in_memory for block in blocks)
+        free = _mapped_array((n_rows, len(row)), row.dtype)
         for blocks, stored in zip(self._in_memory, self._on_disk):
             if blocks:
                 written, free = np.split(free, [sum(map(len, blocks))])
@@ -126,7 +130,7 @@ class SpillingQueue:
         while buffered and room > 0:
             blocks.append(buffered.popleft())
             room -= len(blocks[-1])
-            self._buffered_bytes -= blocks[-1].nbytes
+            self._buffered_bytes -= blocks[-1].nbytes + _ARRAY_BYTES
         self._front = np.concatenate(blocks) if single_key else _merge(blocks)
         self._front_limit = low if single_key else high
 
