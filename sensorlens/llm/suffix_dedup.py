@@ -5,8 +5,9 @@ smallest hash among its short substrings, which depends on nothing but the windo
 mostly share their anchor and travel together, as one *piece* of text, to the anchor's shard. A piece whose anchor
 occurs nowhere else cannot hold a repeat and stays behind.
 
-In a shard's suffix array, equal windows are a run of suffixes with a common prefix of ``min_length``. The
-earliest of each run is an original. Every other window that was sent is a repeat.
+A shard first merges identical pieces into the earliest, and then sorts the suffixes of all pieces that still share
+an anchor. There, equal windows are a run of suffixes with a common prefix of ``min_length``, and the earliest of
+each run is an original. Every other window that was sent is a repeat.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.llm.arrays import BYTE_CODES, bounded_batches, changes, flat_bytes, rolling_hashes, spread, subdivide
@@ -30,6 +32,7 @@ from sensorlens.workspace import scratch_folder
 
 # ``start`` and ``end`` bound the first bytes of a run of windows.
 _WINDOWS = "doc_order long, text_hash long, start int, end int"
+_PIECES = f"{_WINDOWS}, anchor long, occurrences int"
 _PLACE = (*DOCUMENT_KEY, "start", "end")
 
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -64,10 +67,10 @@ def remove_repeats(
         n_pieces = candidates.agg(F.sum(F.size("pieces"))).first()[0] or 0
         shards = task_count(spark, n_pieces * min_length * 4 // 3, shard_bytes)
         originals = (
-            _distinct_pieces(texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY)), min_length)
-            .repartition(shards, "anchor")
+            _earliest_copies(_routed_pieces(texts, candidates, min_length).repartition(shards, "anchor"))
+            .withColumn("contested", F.sum("occurrences").over(Window.partitionBy("anchor")) > 1)
             .sortWithinPartitions(*_PLACE)
-            .select(*_PLACE, "data")
+            .select(*_PLACE, "contested", "data")
             .mapInArrow(partial(_original_windows, length=min_length, budget=MemoryBudget(memory_bytes)), _WINDOWS)
         )
         sent = F.transform("pieces", lambda piece: span(piece["start"], piece["end"]))
@@ -84,7 +87,7 @@ def remove_repeats(
 
 def _candidates(texts: DataFrame, length: int, max_anchor_pieces: int) -> DataFrame:
     """Per document, the pieces whose anchor occurs more than once in the corpus."""
-    pieces = texts.mapInArrow(partial(_anchor_pieces, length=length), f"{_WINDOWS}, anchor long, occurrences int")
+    pieces = texts.mapInArrow(partial(_anchor_pieces, length=length), _PIECES)
     shared = (
         pieces.groupBy("anchor")
         .agg(F.sum("occurrences").alias("occurrences"))
@@ -94,28 +97,31 @@ def _candidates(texts: DataFrame, length: int, max_anchor_pieces: int) -> DataFr
     return (
         pieces.join(shared.hint("merge"), "anchor")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("pieces"))
+        .agg(F.collect_set(F.struct("start", "end", "anchor", "occurrences", "crowded")).alias("pieces"))
     )
 
 
-def _distinct_pieces(candidates: DataFrame, length: int) -> DataFrame:
-    """The bytes of the pieces. Of equal pieces only the earliest can hold an original, so only it is shuffled."""
-    place = F.struct(*_PLACE)
-    pieces = (
-        candidates.mapInArrow(partial(_cut_pieces, length=length), f"{_WINDOWS}, anchor long, crowded boolean, data binary")
-        .groupBy("anchor", "data")
-        .agg(F.min(place).alias("place"), F.max("crowded").alias("crowded"))
-        .select("anchor", "data", "crowded", "place.*")
-    )
+def _routed_pieces(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """The pieces with their bytes. Those of crowded anchors are merged first, and each window is its own anchor."""
+
+    def cut(crowded: bool) -> DataFrame:
+        chosen = candidates.withColumn("pieces", F.filter("pieces", lambda piece: piece["crowded"] == crowded))
+        with_texts = texts.join(chosen.where(F.size("pieces") > 0).hint("shuffle_hash"), list(DOCUMENT_KEY))
+        return with_texts.mapInArrow(partial(_cut_pieces, length=length), f"{_PIECES}, data binary")
+
     single_windows = (
-        pieces.where("crowded")
+        _earliest_copies(cut(crowded=True))
         .select(*DOCUMENT_KEY, "data", F.posexplode(F.sequence("start", F.col("end") - 1)).alias("skip", "start"))
         .withColumns({"end": F.col("start") + 1, "data": F.substring("data", F.col("skip") + 1, length)})
-        .groupBy("data")
-        .agg(F.min(place).alias("place"))
-        .select(F.xxhash64("data").alias("anchor"), "data", "place.*")
+        .withColumns({"anchor": F.xxhash64("data"), "occurrences": F.lit(1)})
     )
-    return pieces.where(~F.col("crowded")).drop("crowded").unionByName(single_windows)
+    return cut(crowded=False).unionByName(_earliest_copies(single_windows))
+
+
+def _earliest_copies(pieces: DataFrame) -> DataFrame:
+    """Of identical pieces, only the earliest can hold an original."""
+    earliest = F.min(F.struct(*_PLACE, "occurrences")).alias("earliest")
+    return pieces.groupBy("anchor", "data").agg(earliest).select("anchor", "data", "earliest.*")
 
 
 def _anchor_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -167,7 +173,7 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
     for batch in bounded_batches(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["data"])
         rows, _ = spread(batch["pieces"].value_lengths().to_numpy())
-        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
+        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten()).drop_columns("crowded")
         starts = offsets[rows] + pieces["start"].to_numpy()
         ends = offsets[rows] + pieces["end"].to_numpy() + length - 1
         text = data.tobytes()
@@ -184,8 +190,10 @@ def _original_windows(batches: Iterable[pa.RecordBatch], length: int, budget: Me
     """The runs of windows that occur nowhere earlier in a shard. Its pieces arrive in the order of the corpus."""
     with spill_file() as text_file, spill_file() as place_file:
         for batch in batches:
-            text_file.write(flat_bytes(batch["data"])[0])
-            place_file.write(np.column_stack([batch[name].to_numpy() for name in _PLACE]).tobytes())
+            yield batch.select(_PLACE).filter(pc.invert(batch["contested"]))
+            contested = batch.filter(batch["contested"])
+            text_file.write(flat_bytes(contested["data"])[0])
+            place_file.write(np.column_stack([contested[name].to_numpy() for name in _PLACE]).tobytes())
         if not text_file.tell():
             return
         text_file.write(bytes(length))
