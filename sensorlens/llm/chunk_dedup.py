@@ -81,8 +81,8 @@ def _chunk(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa
         starts, ends = subdivide(cuts[:-1], cuts[1:], chunking.max_bytes)
         rows = offsets.searchsorted(starts, "right") - 1
         text = data.tobytes()
-        digests = b"".join(xxhash.xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        chunks = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, chunks)), "<i8").reshape(-1, 2).T
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in DOCUMENT_KEY},

@@ -32,8 +32,8 @@ def plan_mix(documents: DataFrame, weights: Weights, total_share: float = 1.5, m
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, total_share, max_rate) < 0:
         raise ValueError("Need at least one weight, and no negative weight, share or rate")
-    sizes = stage(documents.select(*_source_key(), _size()).groupBy(*_SOURCE_KEY).agg(F.sum("size").alias("source_size")))
-    sources = stage(_weigh(sizes, weights))
+    sizes = documents.select(*_source_key(), _size()).groupBy(*_SOURCE_KEY).agg(F.sum("size").alias("source_size"))
+    sources = stage(_weigh(stage(sizes), weights))
     size, weight = F.col("source_size"), F.col("weight")
     target = F.least(size * float(max_rate), weight * _water_level(sources, total_share, max_rate))
     rate = F.when(size > 0, target / size).otherwise(0.0)

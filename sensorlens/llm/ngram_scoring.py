@@ -145,7 +145,7 @@ def _explode(batches: Iterable[pa.RecordBatch], order: int, n_partitions: int, w
     width = 2**63 // n_partitions + 1
     low, high = (np.uint64(min(2 * width * bound - end, 2**64 - 1)) for bound, end in ((wave.start, 0), (wave.stop, 1)))
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        wanted = [grams.compress(complete & (grams >= low) & (grams <= high)) for complete, grams in _ngrams(block, order)]
+        wanted = [grams.compress(valid & (low <= grams) & (grams <= high)) for valid, grams in _ngrams(block, order)]
         grams, counts = np.unique(np.concatenate(wanted), return_counts=True)
         partitions = ((grams >> 1) // np.uint64(width)).view(np.int64)
         offsets = np.append(np.flatnonzero(changes(partitions)), len(grams))
@@ -180,7 +180,9 @@ def _join(exploded: pa.Table, counts: pa.Table) -> pa.Table:
     return exploded.drop_columns("grams").append_column("counts", pa.ListArray.from_arrays(grams.offsets, found))
 
 
-def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
+def _score_block(
+    block: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool
+) -> pa.Table:
     lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
     documents, places = spread(lengths)
     counts = _counts_by_word(block, joined, order, documents if leave_out else None)

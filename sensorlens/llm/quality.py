@@ -129,8 +129,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+        steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     placed = F.transform(windows, lambda window, index: F.struct(window.alias("hash"), index.alias("start")))
     all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)

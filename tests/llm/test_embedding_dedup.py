@@ -20,11 +20,12 @@ def links_by_brute_force(rows):
         for index, (_, vector) in enumerate(rows)
         if vector and all(value is not None and math.isfinite(value) for value in vector) and any(vector)
     }
-    links = [(a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95]
+    pairs = [(a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b])]
+    links = [(a, b) for a, b in pairs if units[a] @ units[b] >= 0.95]
     degrees = np.bincount(np.ravel(links), minlength=len(rows)).tolist()
     ids = [vec_id for vec_id, _ in rows]
     groups = component_minima(ids, links)
-    return [(vec_id, n, group, vec_id is not None and vec_id == group) for vec_id, n, group in zip(ids, degrees, groups)]
+    return [(own, n, group, own is not None and own == group) for own, n, group in zip(ids, degrees, groups)]
 
 
 def test_the_query_matches_sql_with_near_copies_added(spark, corpus_dir, tmp_path):
@@ -48,7 +49,8 @@ def test_chains_copies_and_unusable_vectors(spark, grid):
     other_lengths = [[1.0], [2.0], [1.0, 0.0], [1.0, -0.0], vectors[1] + [0.0], vectors[1] + [0.1]]
     rows = list(enumerate(vectors + scaled + unusable * 2 + other_lengths + [vectors[2]] * 200))
     rows += [rows[5], (None, vectors[6]), (None, None)]
-    result = near_duplicate_vectors(frame(spark, rows, "vec_id long, embedding array<double>").repartition(3), grid=grid)
+    embeddings = frame(spark, rows, "vec_id long, embedding array<double>").repartition(3)
+    result = near_duplicate_vectors(embeddings, grid=grid)
     assert_same_rows(result.drop("embedding"), links_by_brute_force(rows))
 
 

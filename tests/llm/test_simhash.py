@@ -47,9 +47,9 @@ def test_chains_of_near_copies_and_odd_rows(spark, max_bucket):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c"), (2, "A  b\nc"), (2, "A  b\nc"), (None, "a b c"), (None, "x"), (None, "y"), (2, "z"), (9, None)]
+    rows = [(3, "a b c"), (2, "A  b\nc"), (2, "A  b\nc"), (None, "a b c"), (None, "x"), (None, "y"), (2, "z")]
     expected = [(2, "A  b\nc"), (None, "x"), (None, "y"), (2, "z"), (9, None)]
-    assert_same_rows(drop_near_duplicates(documents(spark, [*rows, (10, "")])), expected)
+    assert_same_rows(drop_near_duplicates(documents(spark, [*rows, (9, None), (10, "")])), expected)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])

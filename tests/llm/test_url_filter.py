@@ -34,14 +34,15 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("example.com/de/", "", "", None, None),
         (None, "", "", None, None),
     ]
-    assert_same_rows(apply_rules(frame(spark, [row[:1] for row in expected], "url string"), queries.URL_RULES), expected)
+    urls = frame(spark, [row[:1] for row in expected], "url string")
+    assert_same_rows(apply_rules(urls, queries.URL_RULES), expected)
 
 
 def test_links_are_anchors_to_other_hosts(spark):
     html = """<A class=x HREF='HTTPS://B.test/1'> <a href="//b.test?2"> <a\nhref=http://c.test> <a href="/local">
         <a href="http://a.test/self"> <img src="http://d.test/"> <a data-href="http://e.test/">""" + "<a " * 50_000
-    pages = frame(spark, [("http://a.test/", html), page("a.test", "b.test"), (None, html), ("http://f.test", None)], PAGES)
-    assert_same_rows(host_links(pages), [("a.test", "b.test", 2), ("a.test", "c.test", 1)])
+    rows = [("http://a.test/", html), page("a.test", "b.test"), (None, html), ("http://f.test", None)]
+    assert_same_rows(host_links(frame(spark, rows, PAGES)), [("a.test", "b.test", 2), ("a.test", "c.test", 1)])
 
 
 def test_scores_solve_the_pagerank_equations(spark):
