@@ -13,8 +13,9 @@ _TILE = 4600
 _CHUNK = 256
 _FFT_VALUES = 2**16
 
-# A stretch is quiet if this many samples in a row stay below this share of their channel's peak.
-_QUIET_SAMPLES = 7
+# A place is quiet if a sample this near is below this share of its channel's peak. One loud neighbour proves
+# nothing, since a filter may have a zero tap just there.
+_QUIET_DISTANCE = 3
 _QUIET_SHARE = 1e-5
 
 
@@ -80,8 +81,8 @@ class FilterBank:
         magnitudes = np.abs(samples)
         is_faint = magnitudes < _QUIET_SHARE * magnitudes.max(axis=1, keepdims=True)
         own = slice(lead, lead + tile.shape[2])
-        for channel in np.flatnonzero(is_faint.sum(axis=1) > _QUIET_SAMPLES // 2):
-            is_quiet = ~_any_within(~is_faint[channel], _QUIET_SAMPLES // 2)[own]
+        for channel in np.flatnonzero(is_faint.any(axis=1)):
+            is_quiet = _any_within(is_faint[channel], _QUIET_DISTANCE)[own]
             np.copyto(tile[channel], 0, where=is_quiet)
             heard = np.flatnonzero(is_quiet & _any_within(samples[channel] != 0, self.reach)[own])
             windows = sliding_window_view(np.pad(samples[channel], self.reach), 2 * self.reach + 1)

@@ -63,6 +63,14 @@ def test_a_huge_spike_does_not_drown_the_rest_of_the_series():
     np.testing.assert_allclose(cwt(samples)[:, 514:], plain.transform([samples])[0, :, 514:], atol=1e-11)
 
 
+@pytest.mark.parametrize(("spike", "length"), [(1e30, 100), (1e15, 100), (1e30, 3)])
+def test_a_spike_under_a_zero_tap_leaves_its_neighbours_exact(spike, length):
+    samples, scales = np.full(length, 30.0), (1, 64, 128)
+    samples[2] = spike
+    expected = plain.transform([samples], "gaussian", scales)[0]
+    np.testing.assert_allclose(cwt(samples, FilterBank(GAUSSIAN_DERIVATIVE, scales)), expected, rtol=1e-9, atol=1e-9)
+
+
 def test_the_faint_tails_after_sunset_keep_their_relative_precision():
     samples = np.append(np.random.default_rng(0).uniform(100, 900, 300), np.zeros(700))
     np.testing.assert_allclose(cwt(samples), plain.transform([samples])[0], rtol=1e-6, atol=0)
