@@ -107,8 +107,12 @@ def fit_baseline(readings: DataFrame, labels: DataFrame) -> DataFrame:
 def score_deviation(readings: DataFrame, baseline: DataFrame) -> DataFrame:
     """The readings that have a baseline, with both z-scores, the larger magnitude ``abs_z`` and ``flagged``.
 
-    ``baseline`` comes from ``fit_baseline`` and so has at most one row per band.
+    ``baseline`` must have at most one row per band, as from ``fit_baseline``. That is checked, since it is broadcast.
     """
+    baseline = materialize(baseline)
+    band = F.when(F.col("band").between(DAYLIGHT[0] // BAND_WIDTH, DAYLIGHT[1] // BAND_WIDTH - 1), F.floor("band"))
+    if baseline.agg(F.count("*") > F.size(F.collect_set(band))).first()[0]:
+        raise ValueError("A baseline must have at most one row for each band of daylight, and no others")
     scores = {
         f"{name}_z": (_double(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation") for name in _ELECTRICAL
     }

@@ -111,6 +111,14 @@ def utilization(samples: DataFrame) -> DataFrame:
     return _by_minute(samples, _is_running("preinit") | _is_idle(), columns)
 
 
+def merge_utilization(partial_sums: DataFrame) -> DataFrame:
+    """The ``utilization`` of all samples, from that of any parts of them."""
+    running, idle = F.sum("running_workers"), F.sum("idle_workers")
+    return partial_sums.groupBy("application_id", "minute_start").agg(
+        running.alias("running_workers"), idle.alias("idle_workers"), _percent_in_use(running, idle)
+    )
+
+
 def count_jobs(samples: DataFrame) -> DataFrame:
     """The jobs in each of the eight states."""
     return _by_minute(samples, _of_application(*JOB_STATES.values()), _sums(JOB_STATES))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.operators.fleet import as_status, latest_status
-from sensorlens.sources.incremental import UpsertTable, by_device
+from sensorlens.sources.incremental import MergeTable
+from sensorlens.sources.tables import by_device
 
 _COLUMNS = (
     "device_id string, reading_day date, n_samples long, fault_class long, fault_label string, last_fault_day date"
 )
 
 
-def status_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, _COLUMNS, ["device_id"], by_device())
+def status_table(spark: SparkSession, path: str) -> MergeTable:
+    return MergeTable(spark, path, _COLUMNS, by_device(), latest_status)
 
 
 def merge_predictions(predictions: DataFrame, path: str) -> None:
     """Merge daily results into the status table. Loads may come in any order and any number of times."""
-    status_table(predictions.sparkSession, path).merge(as_status(predictions), latest_status)
+    table = status_table(predictions.sparkSession, path)
+    table.append(latest_status(as_status(predictions)), table.next_load())

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from sensorlens import schemas
 from sensorlens.sources.folders import SUCCESS_MARKER, exists, find, touch
-from sensorlens.sources.tables import read_partitions, replace_partitions, replace_with_nothing, wide_writer
+from sensorlens.sources.tables import by_device, read_partitions, replace_partitions, replace_with_nothing, wide_writer
 
 PARTITION_COLUMNS = ("topic_key", "batch_date")
 
@@ -74,26 +74,31 @@ class BatchTable:
     """A Parquet table partitioned by topic and day.
 
     A batch counts only once its folder has a success marker, which is set after the write has committed.
-    Whatever a stopped run leaves behind is invisible, and the next run replaces it.
+    Whatever a stopped run leaves behind is invisible, and the next run replaces it. A ``bucketed`` table divides
+    each batch further by a hash of the device.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     sort_by: str
+    bucketed: bool = False
 
     def has(self, batch: Batch) -> bool:
         return exists(self.spark, f"{self.path}/{batch.folder}/{SUCCESS_MARKER}")
 
     def read(self, batches: Collection[Batch] | None = None) -> DataFrame:
         """All complete batches, or those among ``batches``."""
-        if batches is None:
-            markers = find(self.spark, self.path, f"topic_key=*/batch_date=*/{SUCCESS_MARKER}")
-            folders = [marker.rpartition("/")[0] for marker in markers]
-        else:
-            folders = [batch.folder for batch in batches if self.has(batch)]
+        folders = self._complete() if batches is None else [batch.folder for batch in batches if self.has(batch)]
         return read_partitions(self.spark, self.path, folders, self.schema)
 
+    def read_device(self, device_id: str, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """One device's rows of a bucketed table. Only its bucket's files of those days are opened."""
+        folders = [folder for folder in self._complete() if first_day <= date.fromisoformat(folder[-10:]) <= last_day]
+        rows = read_partitions(self.spark, self.path, folders, StructType([*self.schema]).add("device_bucket", "long"))
+        is_wanted = (F.col("device_bucket") == by_device(F.lit(device_id))) & (F.col("device_id") == device_id)
+        return rows.where(is_wanted).drop("device_bucket")
+
     def replace(self, rows: DataFrame, batches: Collection[Batch]) -> None:
         """Replace ``batches``, which must be exactly those that ``rows`` fall into.
 
@@ -102,8 +107,10 @@ class BatchTable:
         if not batches:
             return
         keyed = rows.select(*self.schema.names, topic_key(F.col("topic")).alias("topic_key"))
-        ordered = keyed.sortWithinPartitions(*PARTITION_COLUMNS, self.sort_by)
-        replace_partitions(wide_writer(ordered), self.path, PARTITION_COLUMNS)
+        layout = PARTITION_COLUMNS
+        if self.bucketed:
+            keyed, layout = keyed.withColumn("device_bucket", by_device()), (*layout, "device_bucket")
+        replace_partitions(wide_writer(keyed.sortWithinPartitions(*layout, self.sort_by)), self.path, layout)
         for batch in batches:
             touch(self.spark, f"{self.path}/{batch.folder}/{SUCCESS_MARKER}")
 
@@ -112,6 +119,10 @@ class BatchTable:
         for batch in filter(self.has, batches):
             replace_with_nothing(self.read([]).drop(*PARTITION_COLUMNS), f"{self.path}/{batch.folder}")
 
+    def _complete(self) -> list[str]:
+        markers = find(self.spark, self.path, f"topic_key=*/batch_date=*/{SUCCESS_MARKER}")
+        return [marker.rpartition("/")[0] for marker in markers]
+
 
 def silver_table(spark: SparkSession, path: str) -> BatchTable:
     """One row per device and batch, with its four normalised scalogram vectors."""
@@ -125,4 +136,4 @@ def rejected_table(spark: SparkSession, silver_path: str) -> BatchTable:
 
 def gold_table(spark: SparkSession, path: str) -> BatchTable:
     """Silver with each row's fault class and label."""
-    return BatchTable(spark, path, schemas.GOLD, "device_id")
+    return BatchTable(spark, path, schemas.GOLD, "device_id", bucketed=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,18 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    system, path = file_system(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = file_system(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under ``root`` that match a glob, relative to ``root``."""
     system, path = file_system(spark, f"{root}/{pattern}")

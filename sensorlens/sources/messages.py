@@ -8,11 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensorlens.functions.time import utc_day
+from sensorlens.functions.time import MICROS, MINUTE, bucket_start, utc_day
 from sensorlens.schemas import MESSAGES
-from sensorlens.sources.batches import Batch, is_among, topic_key
-from sensorlens.sources.tables import stream_table
+from sensorlens.sources.batches import PARTITION_COLUMNS, Batch, batches_in, is_among, topic_key
+from sensorlens.sources.folders import find
+from sensorlens.sources.tables import read_partitions, stream_table
 
 # The connector's name for each column of a message.
 KAFKA_COLUMNS = {
@@ -26,6 +28,12 @@ KAFKA_COLUMNS = {
 }
 LOG_APPEND_TIME = 1
 
+FILES_PER_BATCH = 1_000
+MESSAGES_PER_BATCH = 100_000_000
+
+ARRIVAL_COLUMNS = "topic string, msg_partition int, minute timestamp, n_messages long, last_ts timestamp"
+_PARTITION = ("topic", "msg_partition")
+
 
 def in_batches(batches: Collection[Batch]) -> Column:
     """A filter on topic and broker day. The bounds on each are there for Parquet, which skips row groups by them."""
@@ -40,24 +48,58 @@ def in_batches(batches: Collection[Batch]) -> Column:
     )
 
 
+def count_arrivals(messages: DataFrame) -> DataFrame:
+    """How many messages each partition got in each minute of broker time, as ``ARRIVAL_COLUMNS``."""
+    return messages.groupBy(*_PARTITION, bucket_start("broker_ts", MINUTE).alias("minute")).agg(
+        F.count("*").alias("n_messages"), F.max("broker_ts").alias("last_ts")
+    )
+
+
 @dataclass(frozen=True)
 class ParquetLog:
-    """Messages kept in a Parquet file or folder. ``partitions`` is the number that publishing gives a topic."""
+    """Messages kept in a Parquet file or folder. ``partitions`` is the number that publishing gives a topic.
+
+    Publishing makes a folder for each topic and day, and a read of some batches opens only theirs.
+    """
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
     partitions: int = 3
 
     def read(self, spark: SparkSession, batches: Collection[Batch] | None = None) -> DataFrame:
         """The whole log, or the messages of ``batches``."""
-        messages = spark.read.schema(MESSAGES).parquet(self.path).select(*MESSAGES.names)
-        return messages if batches is None else messages.where(in_batches(batches))
+        if batches is not None and (folders := self._batch_folders(spark)):
+            wanted = sorted(folders.intersection(batch.folder for batch in batches))
+            messages = read_partitions(spark, self.path, wanted, StructType([*MESSAGES]).add("batch_date", "date"))
+            messages = messages.where(F.col("batch_date").isin(sorted({batch.day for batch in batches})))
+        else:
+            messages = spark.read.schema(MESSAGES).parquet(self.path)
+        return (messages if batches is None else messages.where(in_batches(batches))).select(*MESSAGES.names)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_table(spark, self.path, MESSAGES, self.files_per_batch).select(*MESSAGES.names)
 
+    def backlog_start(self, newest: DataFrame, delivered: DataFrame, since: int) -> int | None:
+        """A broker time up to which a stream has had every message, or None if it has had all.
+
+        ``newest`` are the arrivals of its last micro-batch and ``delivered`` all from the time ``since`` on, in
+        epoch microseconds. Files come in any order, so the answer is the first minute that a partition is short of.
+        """
+        if not self.files_per_batch:
+            return None
+        from_minute = F.timestamp_micros(F.lit(since - since % (MINUTE * MICROS)))
+        logged = count_arrivals(self.read(newest.sparkSession).where(F.col("broker_ts") >= from_minute))
+        return (
+            logged.unionByName(delivered.withColumn("n_messages", -F.col("n_messages")))
+            .groupBy(*_PARTITION, "minute")
+            .agg(F.sum("n_messages").alias("n_unread"))
+            .where(F.col("n_unread") > 0)
+            .agg(F.min(F.unix_micros("minute")))
+            .first()[0]
+        )
+
     def publish(self, records: DataFrame) -> None:
-        """Append encoded plant records.
+        """Append the encoded plant records that the log does not have yet, so that a rerun repeats no offset.
 
         Equal keys share a partition and records without a key are spread out. The poller's ``record_id``
         serves as the offset: it is unique and in order, and needs no sort of a partition in one task.
@@ -69,9 +111,18 @@ class ParquetLog:
                 "msg_offset": F.col("record_id"),
                 "broker_ts": F.col("polled_ts"),
                 "ts_type": F.lit(LOG_APPEND_TIME),
+                "topic_key": topic_key(F.col("topic")),
+                "batch_date": utc_day("polled_ts"),
             }
-        ).select(*MESSAGES.names, topic_key(F.col("topic")).alias("topic_key"))
-        messages.write.mode("append").partitionBy("topic_key", "msg_partition").parquet(self.path)
+        ).select(*MESSAGES.names, *PARTITION_COLUMNS)
+        if self._batch_folders(records.sparkSession):
+            logged = self.read(records.sparkSession, batches_in(messages))
+            messages = messages.join(logged, ["topic", "msg_offset"], "anti")
+        layout = (*PARTITION_COLUMNS, "msg_partition")
+        messages.hint("rebalance", *layout).write.mode("append").partitionBy(*layout).parquet(self.path)
+
+    def _batch_folders(self, spark: SparkSession) -> set[str]:
+        return set(find(spark, self.path, "topic_key=*/batch_date=*"))
 
 
 @dataclass(frozen=True)
@@ -86,7 +137,7 @@ class KafkaLog:
     bootstrap_servers: str
     topics: tuple[str, ...] = ()
     security: Mapping[str, str] = field(default_factory=dict, repr=False)
-    messages_per_batch: int = 100_000_000
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def client_options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.bootstrap_servers, **self.security}
@@ -114,6 +165,17 @@ class KafkaLog:
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.messages_per_batch)
         return from_kafka_columns(reader.options(**self.read_options()).load())
 
+    def backlog_start(self, newest: DataFrame, delivered: DataFrame, since: int) -> int | None:
+        """As for ``ParquetLog``, but without reading ahead.
+
+        The connector shares the limit among all partitions that have a backlog. So a micro-batch that may have
+        been cut holds some of each of them, and everything up to the slowest one's time has been delivered.
+        """
+        partitions = newest.groupBy(*_PARTITION).agg(F.sum("n_messages").alias("size"), F.max("last_ts").alias("ts"))
+        size, slowest = partitions.agg(F.sum("size"), F.min(F.unix_micros("ts"))).first()
+        # The limit counts offsets, of which transaction markers can take half.
+        return slowest if size and 2 * size >= self.messages_per_batch else None
+
     def publish(self, records: DataFrame) -> None:
         """Send encoded plant records. The producer partitions them by key."""
         messages = records.select("topic", "msg_key", "msg_value").withColumnsRenamed(KAFKA_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
@@ -23,12 +23,18 @@ TABLE_SCHEMAS = {
 }
 
 WIDE_ROW_GROUP_BYTES = 16 * 2**20
+DEVICE_BUCKETS = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def by_device(device_id: Column | str = "device_id") -> Column:
+    """The partition of a device, in tables that are looked up by device."""
+    return F.pmod(F.xxhash64(device_id), F.lit(DEVICE_BUCKETS))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, read with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -1,8 +1,7 @@
-"""Streaming aggregates whose state is a few numbers per group, upserted into a table whenever they change.
+"""Streaming aggregates whose groups are a few mergeable numbers.
 
-By default no late row is dropped, so every group stays in the state store; with RocksDB, which
-``build_session`` selects, old groups rest on disk. A ``max_lateness`` such as "7 days" sets a watermark that
-bounds the state instead. It trusts the senders' clocks: one that is far ahead makes all other rows late.
+Each micro-batch appends the partial sums of its own rows to a table, where they are added up on reading. A late row
+therefore counts however late it is, and nothing is kept in the state store.
 """
 
 from __future__ import annotations
@@ -10,37 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.time import MINUTE
+from sensorlens.functions.time import DAY, HOUR, MINUTE, bucket_start
 from sensorlens.operators.diagnostics import score_deviation
 from sensorlens.operators.messages import decode
-from sensorlens.operators.metrics import utilization
-from sensorlens.sources.incremental import UpsertTable, by_day
+from sensorlens.operators.metrics import merge_utilization, utilization
+from sensorlens.sources.incremental import MergeTable, by_time
 from sensorlens.streaming.base import MicroBatchJob
 from sensorlens.streaming.windows import WINDOW_KEYS
-from sensorlens.workspace import materialize
 
 
-class AggregateStream(MicroBatchJob):
-    """Writes the groups that each micro-batch changed to ``table``."""
-
-    output_mode = "update"
-    table: UpsertTable
-
-    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None):
-        super().__init__(spark, location)
-        self.max_lateness = max_lateness
-
-    def _watermarked(self, rows: DataFrame) -> DataFrame:
-        return rows.withWatermark("ts", self.max_lateness) if self.max_lateness else rows
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class DeviationAlertStream(AggregateStream):
+class DeviationAlertStream(MicroBatchJob):
     """Raise an alert when ``min_flagged`` of a device's readings in a window stray from a fixed baseline."""
 
     def __init__(
@@ -50,45 +28,60 @@ class DeviationAlertStream(AggregateStream):
         baseline: DataFrame,
         window_seconds: int = 10 * MINUTE,
         min_flagged: int = 3,
-        max_lateness: str | None = None,
     ):
-        super().__init__(spark, location, max_lateness)
-        self.baseline = materialize(baseline)
+        super().__init__(spark, location)
+        self.baseline = baseline
         self.window_seconds = window_seconds
         self.min_flagged = min_flagged
         columns = (
             "device_id string, window_start timestamp, n_scored long, n_flagged long, "
             "first_flagged_ts timestamp, max_abs_z double"
         )
-        self.table = UpsertTable(spark, f"{location}/alerts", columns, WINDOW_KEYS, by_day("window_start"))
+        self.table = MergeTable(spark, f"{location}/alerts", columns, by_time("window_start", HOUR), _add_deviations)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # The count only grows, so an alert once raised is never withdrawn.
-        return (
-            self._watermarked(score_deviation(decode(stream), self.baseline))
-            .groupBy("device_id", F.window("ts", f"{self.window_seconds} seconds"))
-            .agg(
-                F.count("*").alias("n_scored"),
-                F.count_if("flagged").alias("n_flagged"),
-                F.min(F.when(F.col("flagged"), F.col("ts"))).alias("first_flagged_ts"),
-                F.max("abs_z").alias("max_abs_z"),
-            )
-            .where(F.col("n_flagged") >= self.min_flagged)
-            .withColumn("window_start", F.col("window.start"))
+        return score_deviation(decode(stream), self.baseline).select(
+            "device_id",
+            bucket_start("ts", self.window_seconds).alias("window_start"),
+            F.lit(1).alias("n_scored"),
+            F.col("flagged").cast("int").alias("n_flagged"),
+            F.when(F.col("flagged"), F.col("ts")).alias("first_flagged_ts"),
+            F.col("abs_z").alias("max_abs_z"),
         )
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(_add_deviations(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.col("n_flagged") >= self.min_flagged)
+
+
+def _add_deviations(partial_sums: DataFrame) -> DataFrame:
+    return partial_sums.groupBy(*WINDOW_KEYS).agg(
+        F.sum("n_scored").alias("n_scored"),
+        F.sum("n_flagged").alias("n_flagged"),
+        F.min("first_flagged_ts").alias("first_flagged_ts"),
+        F.max("max_abs_z").alias("max_abs_z"),
+    )
+
 
-class UtilizationStream(AggregateStream):
+class UtilizationStream(MicroBatchJob):
     """Keep each application's per-minute worker utilisation current, from a stream of monitoring samples."""
 
-    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None = None):
-        super().__init__(spark, location, max_lateness)
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
         columns = (
             "application_id string, minute_start timestamp, running_workers double, idle_workers double, "
             "utilization_pct double"
         )
-        keys = ["application_id", "minute_start"]
-        self.table = UpsertTable(spark, f"{location}/utilization", columns, keys, by_day("minute_start"))
+        by_day = by_time("minute_start", DAY)
+        self.table = MergeTable(spark, f"{location}/utilization", columns, by_day, merge_utilization)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return utilization(self._watermarked(stream))
+        return stream
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(utilization(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -1,35 +1,29 @@
-"""Streams that act when time has passed: windows that close and devices that fall silent.
-
-Their clock is the greatest broker time seen so far. The panels' own clocks are too unreliable for that: one
-that runs an hour fast would drag an event-time watermark past everybody else's readings.
-"""
+"""Streams that act when broker time has passed: windows that close and devices that fall silent."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.readings import is_usable
-from sensorlens.functions.time import FIRST_MICROS, HOUR, MICROS, MINUTE, bucket_number, bucket_start
+from sensorlens.functions.time import DAY, HOUR, MICROS, MINUTE, bucket_number, bucket_start
 from sensorlens.operators.messages import decode
 from sensorlens.operators.scalograms import burst_energy
 from sensorlens.schemas import READING_COLUMNS, READINGS
-from sensorlens.sources.folders import find, touch
-from sensorlens.sources.incremental import AppendTable, UpsertTable, by_day, by_device
-from sensorlens.streaming.base import MicroBatchJob
+from sensorlens.sources.folders import file_system
+from sensorlens.sources.incremental import AppendTable, MergeTable, by_time, latest_by
+from sensorlens.sources.tables import by_device
+from sensorlens.streaming.clock import ClockedJob, Tick, parts_between
 from sensorlens.streaming.windows import WINDOW_KEYS
 from sensorlens.workspace import materialize
 
-
-def _latest(rows: DataFrame, ts: str) -> int:
-    """The greatest time in epoch microseconds, or the beginning of time without rows."""
-    return rows.agg(F.coalesce(F.max(F.unix_micros(ts)), F.lit(FIRST_MICROS))).first()[0]
+_PLACE = ("topic", "msg_partition", "broker_ts")
 
 
-class ClosedWindowStream(MicroBatchJob):
+class ClosedWindowStream(ClockedJob):
     """Emit each window's fine-scale voltage energy once, ``grace_seconds`` after the window's end.
 
-    A reading that reaches the broker after that, or is delivered after its window was emitted, goes to the
+    A reading that reaches the broker after that, or enters the log after its window was emitted, goes to the
     ``late`` table instead.
     """
 
@@ -42,81 +36,94 @@ class ClosedWindowStream(MicroBatchJob):
         reading = READINGS.toDDL()
         energy = "device_id string, window_start timestamp, n_samples long, burst_energy double"
         self.waiting = AppendTable(spark, f"{location}/waiting", reading, bucket_number("ts", window_seconds))
-        self.late = AppendTable(spark, f"{location}/late", f"{reading}, broker_ts timestamp", by_day("broker_ts"))
-        self.energies = AppendTable(spark, f"{location}/energies", energy, by_day("window_start"))
+        self.late = AppendTable(spark, f"{location}/late", f"{reading}, broker_ts timestamp", by_time("broker_ts", DAY))
+        self.energies = AppendTable(spark, f"{location}/energies", energy, by_time("window_start", DAY))
+        self._inherited: set[int] | None = None
+        self._emitted: dict[int, list[int]] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(stream).select(*READING_COLUMNS, "broker_ts")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        before = self._clock_after(batch_id - 1)
-        now = max(before, _latest(arrived, "broker_ts"))
-        closes = self._closing(bucket_number("ts", self.window_seconds))
-        is_late = F.greatest(F.unix_micros("broker_ts"), F.lit(before)) >= closes
+        return decode(stream).select(*READING_COLUMNS, *_PLACE)
+
+    def advance(self, arrived: DataFrame, tick: Tick) -> None:
+        self._retire(self._emitted.pop(tick.batch_id - 1, []))
+        closes = ((bucket_number("ts", self.window_seconds) + 1) * self.window_seconds + self.grace_seconds) * MICROS
+        is_late = F.greatest(F.unix_micros("broker_ts"), F.lit(tick.before)) >= closes
         timely = arrived.where(is_usable() & ~is_late).select(*READING_COLUMNS)
-        self.late.append(arrived.where(is_usable() & is_late), batch_id)
-        self.waiting.append(timely.where(closes > now), batch_id)
+        self.late.append(arrived.where(is_usable() & is_late), tick.batch_id)
+        self.waiting.append(timely.where(closes > tick.now), tick.batch_id)
 
-        closing = [window for window in self.waiting.parts() if before < self._closing(window) <= now]
-        readings = timely.where(closes <= now).unionByName(self.waiting.read(closing))
-        windows = readings.withColumn("window_start", bucket_start("ts", self.window_seconds))
-        self.energies.append(burst_energy(windows, WINDOW_KEYS), batch_id)
-        touch(self.spark, f"{self.location}/clock/{batch_id}/{now}")
+        closing = parts_between(self.waiting, self._first_open(tick.before), self._first_open(tick.now) - 1)
+        if self._first_open(tick.before) < self._first_open(tick.now):
+            readings = timely.where(closes <= tick.now).unionByName(self.waiting.read(closing))
+            windows = readings.withColumn("window_start", bucket_start("ts", self.window_seconds))
+            self.energies.append(burst_energy(windows, WINDOW_KEYS), tick.batch_id)
+        self._emitted[tick.batch_id] = closing
 
     def result(self) -> DataFrame:
         return self.energies.read()
 
-    def _closing(self, window: Column | int) -> Column | int:
-        """When the window with this number closes, in epoch microseconds."""
-        return ((window + 1) * self.window_seconds + self.grace_seconds) * MICROS
+    def _first_open(self, micros: int) -> int:
+        return (micros // MICROS - self.grace_seconds) // self.window_seconds
 
-    def _clock_after(self, batch_id: int) -> int:
-        """Each micro-batch leaves its time as the name of a marker, so a replay finds the clock as it was."""
-        return max(map(int, find(self.spark, f"{self.location}/clock/{batch_id}", "*")), default=FIRST_MICROS)
+    def _retire(self, windows: list[int]) -> None:
+        """Remove the readings of windows whose micro-batch is committed, if this run made their folders."""
+        if self._inherited is None:
+            self._inherited = set(self.waiting.parts())
+        for window in set(windows) - self._inherited:
+            system, made_here = file_system(self.spark, f"{self.waiting.path}/part={window}")
+            system.delete(made_here, True)
 
 
-class SilenceStream(MicroBatchJob):
+class SilenceStream(ClockedJob):
     """Record each silence of more than ``patience_seconds`` while it lasts, and complete it when it ends.
 
-    The state is one time per device. Messages are first reduced to the first and last of each stretch that is
-    too short to hide a silence, so a busy ID weighs no more than any other.
+    The state is one time per device, and the signs of life that are ahead of the clock. Messages are first reduced
+    to the first and last of each stretch that is too short to hide a silence, so a busy ID weighs no more than any
+    other.
     """
 
     def __init__(self, spark: SparkSession, location: str, patience_seconds: int = 15 * MINUTE):
         super().__init__(spark, location)
         self.patience_seconds = patience_seconds
-        seen = "device_id string, last_seen_ts timestamp"
-        self.last_seen = UpsertTable(spark, f"{location}/last_seen", seen, ["device_id"], by_device())
-        self.silences = UpsertTable(
+        sign, seen = "device_id string, broker_ts timestamp", "device_id string, last_seen_ts timestamp"
+        self.waiting = AppendTable(spark, f"{location}/waiting", sign, bucket_number("broker_ts", HOUR))
+        last_sign = latest_by(["device_id"], "last_seen_ts")
+        self.last_seen = MergeTable(spark, f"{location}/last_seen", seen, by_device(), last_sign)
+        self.silences = MergeTable(
             spark,
             f"{location}/silences",
-            f"{seen}, resumed_ts timestamp",
-            ["device_id", "last_seen_ts"],
-            by_day("last_seen_ts"),
+            f"{seen}, resumed_ts timestamp, withdrawn boolean",
+            by_time("last_seen_ts", DAY),
+            latest_by(["device_id", "last_seen_ts"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(stream).select("device_id", "broker_ts")
+        return decode(stream).select("device_id", *_PLACE)
+
+    def advance(self, arrived: DataFrame, tick: Tick) -> None:
+        batch_id, before, now, _ = tick
+        ends = F.explode(F.array("first_seen_ts", "last_seen_ts")).alias("broker_ts")
+        signs = materialize(self._stretches(arrived.where(F.isnotnull("device_id"))).select("device_id", ends))
+        micros = F.unix_micros("broker_ts")
+        hours = parts_between(self.waiting, before // (HOUR * MICROS), now // (HOUR * MICROS))
+        due = signs.unionByName(self.waiting.read(hours, batch_id).where(micros > before)).where(micros <= now)
+        stretches = materialize(self._stretches(due))
+        if now < tick.latest:
+            self.waiting.append(signs.where(micros > now), batch_id)
+
+        timeline = self.last_seen.read(before=batch_id).unionByName(stretches, allowMissingColumns=True)
+        self.silences.append(self._changes(timeline, before, now), batch_id)
+        self.last_seen.append(stretches.groupBy("device_id").agg(F.max("last_seen_ts").alias("last_seen_ts")), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.silences.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Messages without a device stay in, because they too move the clock.
-        stretches = materialize(
-            batch.groupBy("device_id", bucket_number("broker_ts", self.patience_seconds).alias("stretch"))
+    def _stretches(self, signs: DataFrame) -> DataFrame:
+        return (
+            signs.groupBy("device_id", bucket_number("broker_ts", self.patience_seconds).alias("stretch"))
             .agg(F.min("broker_ts").alias("first_seen_ts"), F.max("broker_ts").alias("last_seen_ts"))
             .drop("stretch")
         )
-        self.last_seen.recover()
-        known = self.last_seen.read()
-        before = _latest(known, "last_seen_ts")
-        now = max(before, _latest(stretches, "last_seen_ts"))
-        self.silences.upsert(self._changes(known.unionByName(stretches, allowMissingColumns=True), before, now))
-        self.last_seen.merge(
-            stretches, lambda rows: rows.groupBy("device_id").agg(F.max("last_seen_ts").alias("last_seen_ts"))
-        )
-
-    def result(self) -> DataFrame:
-        return self.silences.read()
 
     def _changes(self, timeline: DataFrame, before: int, now: int) -> DataFrame:
         """The silences that begin or end as the clock moves on, and those that a delayed message disproves."""
@@ -126,8 +133,7 @@ class SilenceStream(MicroBatchJob):
         was_silent = is_known & (deadline < before)
         is_silent = deadline < F.coalesce(F.unix_micros("resumed_ts"), F.lit(now))
         return (
-            timeline.where(F.isnotnull("device_id"))
-            .withColumn("known_ts", F.max(F.when(is_known, last_seen)).over(device))
+            timeline.withColumn("known_ts", F.max(F.when(is_known, last_seen)).over(device))
             .where(is_known | F.isnull("known_ts") | (last_seen > F.col("known_ts")))
             .withColumn("resumed_ts", F.lead("first_seen_ts").over(device.orderBy(last_seen)))
             .where(F.when(was_silent, F.isnotnull("resumed_ts")).otherwise(is_silent))

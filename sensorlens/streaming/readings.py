@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlens.functions.time import HOUR, bucket_number
+from sensorlens.functions.time import HOUR
 from sensorlens.operators.messages import decode, usable_readings
 from sensorlens.schemas import READING_COLUMNS, READINGS
 from sensorlens.sources.batches import PARTITION_COLUMNS, topic_key
-from sensorlens.sources.incremental import AppendTable
+from sensorlens.sources.incremental import AppendTable, by_time
 from sensorlens.streaming.base import MicroBatchJob, StreamingJob
 from sensorlens.workspace import materialize
 
@@ -62,7 +62,7 @@ class DistinctReadingsStream(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.readings = AppendTable(spark, f"{location}/readings", READINGS.toDDL(), bucket_number("ts", HOUR))
+        self.readings = AppendTable(spark, f"{location}/readings", READINGS.toDDL(), by_time("ts", HOUR))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_readings(stream).select(*READING_COLUMNS)

@@ -14,8 +14,8 @@ from sensorlens.plans.validation import validate_readings
 from sensorlens.schemas import MESSAGES, READING_COLUMNS
 from sensorlens.sources import incremental
 from sensorlens.sources.batches import Batch, topic_key
-from sensorlens.sources.incremental import AppendTable, UpsertTable
-from sensorlens.sources.messages import KafkaLog, from_kafka_columns
+from sensorlens.sources.incremental import AppendTable, MergeTable, latest_by
+from sensorlens.sources.messages import ARRIVAL_COLUMNS, KafkaLog, from_kafka_columns
 from sensorlens.sources.models import ModelError, load_model, save_model
 from sensorlens.sources.tables import table_path
 from tests.support import awkward
@@ -110,37 +110,53 @@ def test_the_connectors_columns_become_the_message_schema(spark):
     assert (messages.schema, rows_of(messages)) == (MESSAGES, [row])
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path / "table"), "key long, value string", ["key"], F.col("key") % 3)
+def test_kafka_holds_the_clock_at_its_slowest_partition_while_batches_are_full(spark):
+    times = [datetime(1970, 1, 1, 0, minute) for minute in range(10)]
+    rows = [("t", partition, times[minute], 40, times[minute]) for partition, minute in ((0, 1), (0, 2), (1, 9))]
+    arrivals = frame(spark, rows, ARRIVAL_COLUMNS)
+    assert KafkaLog("", messages_per_batch=120).backlog_start(arrivals, arrivals, 0) == 120_000_000
+    assert KafkaLog("", messages_per_batch=1000).backlog_start(arrivals, arrivals, 0) is None
 
 
-def load(table, *rows):
-    table.upsert(frame(table.spark, rows, "key long, value string").withColumn("withdrawn", F.isnull("value")))
+def merge_table(spark, folder, combine=latest_by(["key"])):
+    return MergeTable(spark, str(folder), "key long, value long", F.col("key") % 3, combine)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table):
-    load(table, (0, "a"), (1, "b"), (2, "c"), (4, "d"))
-    untouched = set(Path(table.path, "part=0").iterdir())
-    load(table, (1, "B"), (2, None), (7, "e"), (10, None))
-    assert_same_rows(table.read(), [(0, "a"), (1, "B"), (4, "d"), (7, "e")])
-    assert set(Path(table.path, "part=0").iterdir()) == untouched
-    assert not list(Path(table.path).glob("_load-*"))
+def load(table, number, *rows):
+    table.append(frame(table.spark, rows, "key long, value long"), number)
 
 
-def test_an_upsert_that_lost_a_partition_is_finished_by_the_next(table, monkeypatch):
-    load(table, (1, "a"), (4, "b"))
+def test_a_load_only_adds_files_and_the_latest_row_of_a_key_counts(spark, tmp_path):
+    table = merge_table(spark, tmp_path)
+    load(table, table.next_load(), (0, 1), (1, 2), (2, 3), (4, 4))
+    earlier = set(tmp_path.glob("*/*/*.parquet"))
+    load(table, table.next_load(), (1, 20), (2, None), (7, 5))
+    assert_same_rows(table.read(), [(0, 1), (1, 20), (2, None), (4, 4), (7, 5)])
+    assert_same_rows(table.read([1], before=1), [(1, 2), (4, 4)])
+    assert earlier < set(tmp_path.glob("*/*/*.parquet"))
 
-    def lose_the_partition(*_):
-        incremental.replace_with_nothing(table.read([]), f"{table.path}/part=1")
+
+def test_snapshots_neither_lose_nor_repeat_rows_when_loads_are_stopped_and_replayed(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "replace_partitions", lose_the_partition)
-        load(table, (1, "A"))
-    load(table, (4, "B"))
-    load(table, (2, "c"))
-    assert_same_rows(table.read(), [(1, "A"), (2, "c"), (4, "B")])
+    monkeypatch.setattr(incremental, "MAX_LOADS_PER_PARTITION", 3)
+    load(merge_table(spark, tmp_path, add_up), 0, (1, 1), (4, 100))
+    table = merge_table(spark, tmp_path, add_up)
+    for number in range(1, 8):
+        if number == 3:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(incremental, "touch", stop)
+                load(table, number, (1, 1))
+            assert_same_rows(table.read(), [(1, 3), (4, 100)])
+            load(table, number, (1, 1))
+        load(table, number, (1, 1))
+        assert_same_rows(table.read(), [(1, number + 1), (4, 100)])
+    # Another writer's load stays, as do the last two snapshots and the loads after them.
+    assert sorted(int(folder.name[5:]) for folder in tmp_path.glob("part=1/load=*")) == [0, 9, 10, 12, 13, 14]
 
 
 def test_a_replayed_append_replaces_itself(spark, tmp_path):
