@@ -30,7 +30,8 @@ _PLAIN_STRING, _PLAIN_NUMBER = r'"([^"\\\x00-\x1f]*+)"', r"(-?(?:0|[1-9]\d*+)(?:
 _USUAL_JSON = r"\A\{%s\}\z" % ",".join(
     f'"{member}":{_PLAIN_NUMBER if name in SENSORS else _PLAIN_STRING}' for name, member in JSON_MEMBERS.items()
 )
-_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_JSON_NUMBER = r"(?<![\d\\])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+_JSON_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"|({_JSON_NUMBER})'
 _CHECK_MEMBER = "hash of the line"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -80,14 +81,15 @@ def split_json(text: Column) -> Column:
     """A line's six members, for ``json_fields``; null unless the line is one standard JSON object.
 
     Strings are rewritten to ``:text`` and numbers to ``digits:``, so that each still shows its type and a number
-    keeps all its digits. Nearly all lines have the usual layout, which one pattern reads without a JSON parser.
+    keeps all its digits, however many. Nearly all lines have the usual layout, which one pattern reads without a
+    JSON parser. As the JSON standard allows, that parser limits nesting: a line of 1,000 levels is rejected.
     """
     usual = F.nullif(F.regexp_replace(text, _USUAL_JSON, ":$1\n:$2\n$3:\n$4:\n$5:\n$6:"), text)
     names = [f":{member}" for member in JSON_MEMBERS.values()]
     marked = F.regexp_replace(text, _JSON_STRING_OR_NUMBER, '"$2:$1"')
     parsed = F.from_json(marked, f"array<struct<{', '.join(f'`{name}` string' for name in names)}>>")
     members = F.flatten(F.transform(parsed, lambda line: F.array(*(line[name] for name in names))))
-    return F.coalesce(F.split(usual, "\n"), F.when(_is_one_json_object(text), members))
+    return F.coalesce(F.split(usual, "\n"), F.when(_is_one_json_object(marked), members))
 
 
 def json_fields(pieces: Column) -> dict[str, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +17,29 @@ FORMATS = {"json": (split_json, json_fields), "csv": (split_csv, csv_fields)}
 
 def parse_format(records: DataFrame, record_format: str) -> DataFrame:
     """The records of one format with a ``status`` and the six reading columns, all null when malformed."""
-    split, fields = FORMATS[record_format]
-    own = records.columns
-    lines = records.where(F.col("record_format") == record_format)
-    pieces = lines.select(*own, evaluate_once(pieces=split(F.col("record_text"))))
-    texts = pieces.select(*own, evaluate_once(**fields(F.col("pieces")))).withColumnRenamed("ts", "ts_text")
+    return parse_records(records.where(F.col("record_format") == record_format), [record_format])
+
+
+def parse_records(records: DataFrame, formats: Collection[str] = tuple(FORMATS)) -> DataFrame:
+    """Every record parsed by its format, in one pass. ``status`` is ok, malformed or unknown_format."""
+    own, record_format = records.columns, F.col("record_format")
+    splits, readers = [], []
+    for name in formats:
+        split, fields = FORMATS[name]
+        members = [field.alias(member) for member, field in fields(F.col("pieces")).items()]
+        splits.append(F.when(record_format == name, split(F.col("record_text"))))
+        readers.append(F.when(record_format == name, F.struct(*members)))
+    pieces = records.select(*own, evaluate_once(pieces=F.coalesce(*splits)))
+    texts = pieces.select(*own, F.inline(F.array(F.coalesce(*readers)))).withColumnRenamed("ts", "ts_text")
     typed = texts.select("*", evaluate_once(ts=parse_iso_time(F.col("ts_text"))))
     is_ok = (
         F.col("well_formed")
         & (F.isnull("ts_text") | F.isnotnull("ts"))
         & all_of(F.isnull(sensor) | is_finite(sensor) for sensor in SENSORS)
     )
+    status = F.when(is_ok, "ok").when(record_format.isin(*formats), "malformed").otherwise("unknown_format")
     return typed.select(
         *own,
-        F.when(is_ok, "ok").otherwise("malformed").alias("status"),
+        status.alias("status"),
         *(F.when(is_ok, F.col(name)).alias(name) for name in READING_COLUMNS),
     )
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Every record parsed by its format. ``status`` is ok, malformed or unknown_format."""
-    is_unknown = F.isnull("record_format") | ~F.col("record_format").isin(*FORMATS)
-    parsed = records.where(is_unknown).withColumn("status", F.lit("unknown_format"))
-    for record_format in FORMATS:
-        parsed = parsed.unionByName(parse_format(records, record_format), allowMissingColumns=True)
-    return parsed

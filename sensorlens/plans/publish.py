@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from sensorlens.operators.messages import encode
 from sensorlens.operators.plant import parse_records
 from sensorlens.schemas import PLANT_RECORDS
+from sensorlens.sources.folders import exists
 from sensorlens.sources.messages import MessageLog
 from sensorlens.sources.tables import read_checked
 from sensorlens.workspace import materialize
 
 
 def publish_records(spark: SparkSession, records_path: str, log: MessageLog, rejected_path: str) -> None:
-    """Send every line that parses to its topic, and append the others to ``rejected_path`` with their status."""
+    """Send every line that parses to its topic, and append the others to ``rejected_path`` with their status.
+
+    A rerun adds nothing to the rejected lines or to a Parquet log. Kafka gets the messages again.
+    """
     is_ok = F.col("status") == "ok"
     parsed = parse_records(read_checked(spark, records_path, PLANT_RECORDS))
     parsed = materialize(parsed.withColumn("record_text", F.when(~is_ok, F.col("record_text"))))
-    parsed.where(~is_ok).select(*PLANT_RECORDS.names, "status").write.mode("append").parquet(rejected_path)
+    rejected = parsed.where(~is_ok).select(*PLANT_RECORDS.names, "status")
+    if exists(spark, rejected_path):
+        same_lines = F.col("record_id").between(*rejected.agg(F.min("record_id"), F.max("record_id")).first())
+        earlier = spark.read.schema("record_id long").parquet(rejected_path).where(same_lines)
+        rejected = rejected.join(earlier, "record_id", "anti")
+    rejected.write.mode("append").parquet(rejected_path)
     log.publish(encode(parsed.where(is_ok)))

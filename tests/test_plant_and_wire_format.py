@@ -15,7 +15,8 @@ from sensorlens.sources.messages import ParquetLog
 from sensorlens.sources.tables import table_path
 from tests.support import awkward, wire
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame, read_rows
+from tests.support.costs import file_rows
+from tests.support.tables import frame, read_rows, write_table
 
 NOON = datetime(2024, 3, 2, 12)
 KNOWN_READING = ("PV00000001", datetime(2024, 1, 1, 0, 0, 20), 30.5, 8.25, None, 1000.0)
@@ -102,3 +103,30 @@ def test_published_log_keeps_keys_together_and_rejects_keep_their_text(spark, aw
     assert all(row[:-1] == records.pop(row[0]) for row in rejected)
     decoded = decode(log.read(spark)).select("msg_offset", *READING_COLUMNS)
     assert_same_rows(decoded, [(number, *wire.parse_line(*row[3:])) for number, row in records.items()], 0)
+
+
+def test_numbers_of_any_length_and_deep_nesting_are_read(spark):
+    digits = "1" * 1500
+    lines = {
+        f'{{"note":{digits},"voltage":2}}': ("ok", 2.0),
+        f'{{"voltage": 0.{digits}}}': ("ok", float(np.float32(1 / 9))),
+        f'{{"voltage":{digits}}}': ("malformed", None),
+        f'{{"note":0{digits}}}': ("malformed", None),
+        f"{{{digits}:2}}": ("malformed", None),
+        '{"note":"\\1}': ("malformed", None),
+        f'{{"note":{"[" * 990}{"]" * 990},"voltage":3}}': ("ok", 3.0),
+    }
+    records = frame(spark, [(0, "t", NOON, "json", text) for text in lines], PLANT_RECORDS)
+    parsed = parse_format(records, "json").select("record_text", "status", "voltage")
+    assert_same_rows(parsed, [(text, *result) for text, result in lines.items()], 0)
+
+
+def test_publishing_reads_its_lines_once_and_a_rerun_adds_only_new_ones(spark, awkward_dir, tmp_path):
+    records = read_rows(awkward_dir, "plant_records")
+    log, rejected = ParquetLog(str(tmp_path / "log")), str(tmp_path / "rejected")
+    for polled in (records[::2], records, records):
+        with file_rows(spark) as rows:
+            publish_records(spark, write_table(tmp_path, "plant_records", polled), log, rejected)
+        assert rows["record_text"] == len(polled)
+        accounted = log.read(spark).select("msg_offset").union(spark.read.parquet(rejected).select("record_id"))
+        assert_same_rows(accounted, [row[:1] for row in polled])
