@@ -8,38 +8,52 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.time import HOUR
+from sensorlens.operators.diagnostics import fit_baseline
 from sensorlens.operators.lookups import look_up_device
 from sensorlens.operators.training import BATCH_SIZE, EPOCHS
-from sensorlens.plans.ingest import ingest_day
+from sensorlens.plans.ingest import ingest_day, ingest_interval
+from sensorlens.plans.lookup import classified_readings
 from sensorlens.plans.predict import FAILED, Locations, predict_day
 from sensorlens.plans.publish import publish_records
 from sensorlens.plans.training import read_examples, train_network, write_examples
 from sensorlens.plans.validation import validate_readings
 from sensorlens.plans.workflow import backfill, handle_triggers
 from sensorlens.queries.catalog import all_queries
-from sensorlens.schemas import LABELS, READINGS, TRIGGERS
+from sensorlens.schemas import LABELS, METRICS, READINGS, TRIGGERS
 from sensorlens.session import build_session
-from sensorlens.sources.batches import BatchExistsError, gold_table
+from sensorlens.sources.batches import Batch, BatchExistsError, gold_table
 from sensorlens.sources.folders import exists
-from sensorlens.sources.messages import KafkaLog, MessageLog, ParquetLog
+from sensorlens.sources.messages import FILES_PER_BATCH, MESSAGES_PER_BATCH, KafkaLog, MessageLog, ParquetLog
 from sensorlens.sources.models import load_model
-from sensorlens.sources.tables import read_checked
+from sensorlens.sources.tables import read_checked, stream_table
+from sensorlens.streaming.aggregates import DeviationAlertStream, UtilizationStream
 from sensorlens.streaming.deadlines import ClosedWindowStream, SilenceStream
 from sensorlens.streaming.readings import DecodeStream, DistinctReadingsStream
-from sensorlens.streaming.windows import ClassifyStream, DeviceStatusStream, FaultChangeStream, SeriesStream
+from sensorlens.streaming.windows import (
+    ClassifyStream,
+    DeviceStatusStream,
+    FaultChangeStream,
+    SegmentStream,
+    SeriesStream,
+    look_up_status,
+)
 
 DEFAULT_TOPIC = "solar.segment.01"
 
 _PLAIN_STREAMS = {"decode": DecodeStream, "distinct": DistinctReadingsStream, "silences": SilenceStream}
-_WINDOW_STREAMS = {"series": SeriesStream, "closed-windows": ClosedWindowStream}
+_WINDOW_STREAMS = {"series": SeriesStream, "segments": SegmentStream, "closed-windows": ClosedWindowStream}
 _MODEL_STREAMS = {"classify": ClassifyStream, "status": DeviceStatusStream, "changes": FaultChangeStream}
 
 
+class WorkflowError(RuntimeError):
+    """Some triggers could not be handled."""
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish polled plant lines to the message log."""
     publish_records(spark, args.records, open_log(args), args.rejected)
@@ -53,17 +67,25 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn a topic's messages of the day before the run date into a silver batch."""
     model = load_model(spark, args.ranges_from) if args.ranges_from else None
-    print(json.dumps(ingest_day(spark, open_log(args), args.topic, args.run_date, args.silver, model)))
+    log, run_date = open_log(args), _run_date(args)
+    if args.between:
+        counts = ingest_interval(spark, log, Batch.for_run(args.topic, run_date), *args.between, args.silver, model)
+    else:
+        counts = ingest_day(spark, log, args.topic, run_date, args.silver, model, args.zone)
+    print(json.dumps(counts))
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Classify that silver batch into gold."""
-    print(json.dumps({"outcome": predict_day(spark, args.topic, args.run_date, _locations(args), args.overwrite)}))
+    print(json.dumps({"outcome": predict_day(spark, args.topic, _run_date(args), _locations(args), args.overwrite)}))
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Ingest and classify for every row of a table of triggers."""
-    _print_rows(handle_triggers(read_checked(spark, args.triggers, TRIGGERS), open_log(args), _locations(args)))
+    report = handle_triggers(read_checked(spark, args.triggers, TRIGGERS), open_log(args), _locations(args))
+    _print_rows(report)
+    if broken := report.select("error").dropna().first():
+        raise WorkflowError(broken.error)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -74,9 +96,21 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Print one device's results."""
-    if not exists(spark, args.gold):
-        raise FileNotFoundError(f"There is no gold table at {args.gold}")
-    print(look_up_device(gold_table(spark, args.gold).read(), args.device_id, args.also).first().body)
+    rows = gold_table(spark, _existing(spark, args.gold)).read_device(args.device_id, args.first_day, args.last_day)
+    print(look_up_device(rows, args.device_id, args.also).first().body)
+
+
+def _readings(spark: SparkSession, args: Namespace) -> None:
+    """Print one device's readings, each with the class of its batch."""
+    gold = gold_table(spark, _existing(spark, args.gold))
+    readings = classified_readings(open_log(args), gold, args.device_id, args.first_day, args.last_day)
+    _print_rows(readings.orderBy("ts"))
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Print the current state of devices from the table of the status stream."""
+    requests = spark.range(1).select(F.explode(F.lit(args.device_ids)).alias("device_id"))
+    _print_rows(look_up_status(_existing(spark, args.stream), requests))
 
 
 def _examples(spark: SparkSession, args: Namespace) -> None:
@@ -92,13 +126,26 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs over the message log."""
+    window = {"window_seconds": args.window_seconds} if args.window_seconds else {}
     if args.job in _MODEL_STREAMS:
-        job = _MODEL_STREAMS[args.job](spark, args.output, args.model, args.window_seconds)
+        job = _MODEL_STREAMS[args.job](spark, args.output, args.model, **window)
     elif args.job in _WINDOW_STREAMS:
-        job = _WINDOW_STREAMS[args.job](spark, args.output, args.window_seconds)
+        job = _WINDOW_STREAMS[args.job](spark, args.output, **window)
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
-    job.start(open_log(args).stream(spark), args.interval).awaitTermination()
+    job.start(open_log(args), args.interval).awaitTermination()
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Stream alerts for live readings that stray from the healthy days of an archive."""
+    baseline = fit_baseline(read_checked(spark, args.readings, READINGS), read_checked(spark, args.labels, LABELS))
+    DeviationAlertStream(spark, args.output, baseline).start(open_log(args), args.interval).awaitTermination()
+
+
+def _utilization(spark: SparkSession, args: Namespace) -> None:
+    """Stream per-minute worker utilisation from a folder of monitoring samples."""
+    samples = stream_table(spark, args.metrics, METRICS, FILES_PER_BATCH)
+    UtilizationStream(spark, args.output).start(samples, args.interval).awaitTermination()
 
 
 def _list_queries(spark: SparkSession, args: Namespace) -> None:
@@ -114,9 +161,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def open_log(args: Namespace) -> MessageLog:
     if args.log:
-        return ParquetLog(args.log)
+        return ParquetLog(args.log, args.files_per_batch)
     security = json.loads(args.kafka_settings.read_text()) if args.kafka_settings else {}
-    return KafkaLog(args.bootstrap_servers, tuple(args.subscribe), security)
+    return KafkaLog(args.bootstrap_servers, tuple(args.subscribe), security, args.messages_per_batch)
+
+
+def _run_date(args: Namespace) -> date:
+    return args.run_date or datetime.now(args.zone).date()
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
+    return path
 
 
 def _locations(args: Namespace) -> Locations:
@@ -135,11 +192,21 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--bootstrap-servers", metavar="HOST:PORT", help="Kafka brokers")
     log.add_argument("--kafka-settings", type=Path, metavar="FILE", help="JSON object of client security settings")
     log.add_argument("--subscribe", nargs="+", default=[DEFAULT_TOPIC], help="Kafka topics to backfill or stream")
+    log.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="of a stream over a Parquet log")
+    log.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, help="of a stream over Kafka")
 
     day = ArgumentParser(add_help=False)
     day.add_argument("--topic", default=DEFAULT_TOPIC)
-    today = datetime.now(timezone.utc).date()
-    day.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
+    day.add_argument("--run-date", type=date.fromisoformat, help="default: today in the zone")
+    day.add_argument("--zone", type=ZoneInfo, default=timezone.utc, help="the plant's time zone; default: UTC")
+
+    device = ArgumentParser(add_help=False)
+    device.add_argument("device_id")
+    device.add_argument("--first-day", type=date.fromisoformat, default=date.min)
+    device.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+
+    pace = ArgumentParser(add_help=False)
+    pace.add_argument("--interval", help='such as "1 minute"; without it the job catches up and stops')
 
     parser = ArgumentParser(prog="sensorlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -156,22 +223,32 @@ def build_parser() -> ArgumentParser:
     command("validate", _validate, ("readings", "output"))
     ingest = command("ingest", _ingest, ("silver",), log, day)
     ingest.add_argument("--ranges-from", metavar="MODEL", help="scale with this model's ranges, not the batch's own")
+    ingest.add_argument(
+        "--between",
+        nargs=2,
+        type=datetime.fromisoformat,
+        metavar=("START", "END"),
+        help="read this interval of broker time, with zone offsets, as the day's batch",
+    )
     command("predict", _predict, tables, day).add_argument("--overwrite", action="store_true")
     command("workflow", _workflow, ("triggers", *tables), log)
     catch_up = command("backfill", _backfill, tables, log)
+    today = datetime.now(timezone.utc).date()
     catch_up.add_argument("--before", type=date.fromisoformat, default=today, help="default: today in UTC")
-    lookup = command("lookup", _lookup, ("gold",))
-    lookup.add_argument("device_id")
+    lookup = command("lookup", _lookup, ("gold",), device)
     lookup.add_argument("--also", action="append", default=[], metavar="COLUMN", help="a further gold column")
+    command("readings", _readings, ("gold",), log, device)
+    command("status", _status, ("stream",)).add_argument("device_ids", nargs="+")
     command("examples", _examples, ("readings", "labels", "output"))
     train = command("train", _train, ("examples", "output"))
     train.add_argument("--epochs", type=int, default=EPOCHS)
     train.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    stream = command("stream", _stream, ("output",), log)
+    stream = command("stream", _stream, ("output",), log, pace)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_WINDOW_STREAMS, *_MODEL_STREAMS])
     stream.add_argument("--model", help=f"needed by {', '.join(_MODEL_STREAMS)}")
-    stream.add_argument("--window-seconds", type=int, default=HOUR)
-    stream.add_argument("--interval", help='such as "1 minute"; without it the job catches up and stops')
+    stream.add_argument("--window-seconds", type=int, help="default: one hour")
+    command("alerts", _alerts, ("readings", "labels", "output"), log, pace)
+    command("utilization", _utilization, ("metrics", "output"), pace)
     command("queries", _list_queries, ())
     command("query", _query, ("tables", "output")).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser
@@ -187,7 +264,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("sensorlens").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except BatchExistsError as error:
+    except (BatchExistsError, WorkflowError) as error:
         print(json.dumps({"outcome": FAILED, "reason": str(error)}))
         return 1
     return 0

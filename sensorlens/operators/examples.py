@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.operators.scaling import CELL_COLUMNS, cell_coordinates
 from sensorlens.operators.scalograms import scalogram_grids
-from sensorlens.operators.series import daily_readings
+from sensorlens.operators.series import identified_readings
 from sensorlens.operators.skew import BROADCAST_BYTES, measure_bytes
 from sensorlens.operators.tensors import TensorRows, add
 from sensorlens.schemas import DEVICE_DAY, N_CLASSES
@@ -35,8 +35,8 @@ def labelled_grids(readings: DataFrame, labels: DataFrame, broadcast_bytes: int
     """
     judged = materialize(valid_labels(labels))
     if measure_bytes(judged) > broadcast_bytes:
-        return scalogram_grids(daily_readings(readings), DEVICE_DAY, wanted=judged)
-    return scalogram_grids(daily_readings(readings).join(F.broadcast(judged), list(DEVICE_DAY)), EXAMPLE_KEYS)
+        return scalogram_grids(identified_readings(readings), DEVICE_DAY, wanted=judged)
+    return scalogram_grids(identified_readings(readings).join(F.broadcast(judged), list(DEVICE_DAY)), EXAMPLE_KEYS)
 
 
 def in_fold(examples: TensorRows, fold: str) -> TensorRows:

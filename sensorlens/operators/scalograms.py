@@ -1,6 +1,6 @@
 """Wavelet transforms of every series, and what is derived from them.
 
-All functions take usable readings and the ``keys`` that identify a series. Samples count as evenly spaced and
+All functions take readings and the ``keys`` that identify a series. Samples count as evenly spaced and
 as zero outside the series. Coefficients are 64 times as many as the samples, so they are reduced in the task
 that computes them and never shuffled. ``max_samples`` and ``wanted`` are those of ``segment_series``.
 """

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.readings import has_finite_sensors
 from sensorlens.functions.time import floor_div
 from sensorlens.operators.skew import ROWS_PER_TASK, join_lookup, number_rows, take_census, task_count
 from sensorlens.operators.tensors import Batches, TensorRows, add, extend_schema, to_arrow
@@ -144,7 +145,10 @@ def segment_series(
     max_samples: int = MAX_SEGMENT_SAMPLES,
     wanted: DataFrame | None = None,
 ) -> Segments:
-    """Group usable readings into ordered series of at most ``max_samples`` own samples per row.
+    """Group readings into ordered series of at most ``max_samples`` own samples per row.
+
+    Readings without four finite values are left out. That is done after counting them, so that the count reads only
+    the keys. The values are then read once, or twice if some series are long: those are stored before their sort.
 
     ``wanted``, a table of any size with one row per key, selects the series and adds its columns to their keys.
     It is joined where the series already are, so the readings are not shuffled again.
@@ -155,6 +159,7 @@ def segment_series(
     spark = readings.sparkSession
     readings = readings.select(*keys, *SAMPLE_ORDER)
     census = take_census(readings, keys, max_samples)
+    readings = readings.where(has_finite_sensors())
     tasks = max(task_count(spark, census.small_rows), task_count(spark, census.small_groups, SERIES_PER_TASK))
     all_keys = tuple(keys if wanted is None else wanted.columns)
 
@@ -167,7 +172,8 @@ def segment_series(
     large, cut_tasks = readings.where(census.is_large), task_count(spark, census.large_rows)
     if wanted is not None:
         large = join_lookup(large, wanted.where(census.is_large), keys)
-    return Segments(all_keys, whole, _cut(large, all_keys, overlap, max_samples, cut_tasks), tasks + cut_tasks)
+    cut = _cut(materialize(large), all_keys, overlap, max_samples, cut_tasks)
+    return Segments(all_keys, whole, cut, tasks + cut_tasks)
 
 
 def _gather(partitioned: DataFrame, keys: Sequence[str]) -> DataFrame:

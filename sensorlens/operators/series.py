@@ -12,12 +12,18 @@ from sensorlens.functions.time import MINUTE, bucket_number, bucket_start, utc_d
 from sensorlens.operators.segments import MAX_SEGMENT_SAMPLES, segment_series
 from sensorlens.operators.skew import HOT_GROUP_ROWS, cut_into_parts, join_lookup, take_census, task_count
 from sensorlens.schemas import DEVICE_DAY, SAMPLE_SECONDS, SENSORS
+from sensorlens.workspace import materialize
 
 
 def with_reading_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_day", utc_day("ts"))
 
 
+def identified_readings(readings: DataFrame) -> DataFrame:
+    """The readings that belong to a device and UTC day. Operators on series skip the unusable ones themselves."""
+    return with_reading_day(readings.where(is_identified()))
+
+
 def daily_readings(readings: DataFrame) -> DataFrame:
     """The usable readings, each with the UTC day whose series it belongs to."""
     return with_reading_day(readings.where(is_usable()))
@@ -69,14 +75,14 @@ def running_history(
 
     Readings at the same time all count, in order of value. Nulls are skipped; NaN and infinities are not.
     """
-    rows = with_reading_day(readings.where(is_identified())).select(*DEVICE_DAY, "ts", F.col(sensor).alias("value"))
+    rows = identified_readings(readings).select(*DEVICE_DAY, "ts", F.col(sensor).alias("value"))
     census = take_census(rows, DEVICE_DAY, max_rows)
     small = rows if census.is_large is None else rows.where(~census.is_large)
     by_day = small.repartition(task_count(rows.sparkSession, census.small_rows), *DEVICE_DAY)
     history = _recent_values(_count_values(by_day, DEVICE_DAY), DEVICE_DAY, length)
     if census.is_large is not None:
         tasks = task_count(rows.sparkSession, census.large_rows)
-        linked = _count_in_parts(rows.where(census.is_large), length, tasks)
+        linked = _count_in_parts(materialize(rows.where(census.is_large)), length, tasks)
         history = history.unionByName(_recent_values(linked, [*DEVICE_DAY, "part"], length))
     return history.withColumnRenamed("recent", f"recent_{sensor}")
 

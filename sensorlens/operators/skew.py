@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from sensorlens.functions.columns import any_of
 from sensorlens.workspace import materialize
 
 ROWS_PER_TASK = 2_000_000
@@ -23,6 +24,7 @@ BROADCAST_BYTES = 32 * 2**20
 
 # Groups are told apart by a hash with this many values, which bounds what a census brings back.
 _SLOTS = 2**16
+_MAX_PUSHED_KEYS = 32
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Census:
     """The sizes of a table's groups.
 
     ``is_large`` holds for all rows of every large group, and for the few small groups that share a hash slot
-    with one. It is None when no group is large.
+    with one. It is None when no group is large. For a few large groups it also bounds their first key, so that a
+    Parquet scan can skip the row groups and pages of other keys.
     """
 
     is_large: Column | None
@@ -42,18 +45,27 @@ class Census:
 
 def take_census(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Census:
     """Find the groups with more than ``max_rows`` rows, in one pre-aggregated pass."""
-    fingerprint = F.xxhash64(*keys)
+    fingerprint, first_key = F.xxhash64(*keys), F.col(keys[0])
     slots = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.groupBy(fingerprint.alias("fingerprint"), first_key.alias("key"))
         .agg(F.count("*").alias("size"))
         .groupBy(F.when(F.col("size") > max_rows, F.pmod("fingerprint", F.lit(_SLOTS))).alias("slot"))
-        .agg(F.count("*").alias("groups"), F.sum("size").alias("rows"), F.max("size").alias("largest"))
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum("size").alias("rows"),
+            F.max("size").alias("largest"),
+            F.struct(F.min("key"), F.max("key")).alias("bounds"),
+        )
         .collect()
     )
     small = [slot for slot in slots if slot.slot is None]
     large = [slot for slot in slots if slot.slot is not None]
+    is_large = F.pmod(fingerprint, F.lit(_SLOTS)).isin([slot.slot for slot in large])
+    key_ranges = {tuple(slot.bounds) for slot in large}
+    if len(key_ranges) <= _MAX_PUSHED_KEYS and all(isinstance(low, str) for low, _ in key_ranges):
+        is_large &= first_key.isNull() | any_of(first_key.between(*bounds) for bounds in sorted(key_ranges))
     return Census(
-        is_large=F.pmod(fingerprint, F.lit(_SLOTS)).isin([slot.slot for slot in large]) if large else None,
+        is_large=is_large if large else None,
         small_groups=sum(slot.groups for slot in small),
         small_rows=sum(slot.rows for slot in small),
         large_rows=sum(slot.rows for slot in large),

@@ -8,12 +8,12 @@ from sensorlens.kernels.network import Weights
 from sensorlens.operators.examples import labelled_grids
 from sensorlens.operators.scalograms import scalogram_grids
 from sensorlens.operators.scoring import classify_grids
-from sensorlens.operators.series import daily_readings
+from sensorlens.operators.series import identified_readings
 from sensorlens.operators.tensors import TensorRows
 from sensorlens.plans.predict import Locations
 from sensorlens.plans.workflow import backfill
 from sensorlens.schemas import DEVICE_DAY
-from sensorlens.sources.batches import gold_table
+from sensorlens.sources.batches import BatchTable, gold_table
 from sensorlens.sources.messages import ParquetLog
 from sensorlens.sources.models import load_model
 from sensorlens.sources.tables import read_table, table_path
@@ -40,12 +40,12 @@ def stored_model(spark: SparkSession, data_dir: str) -> Weights:
     return load_model(spark, model_path(data_dir))
 
 
-def usable_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_readings(readings(spark, data_dir))
+def readings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identified_readings(readings(spark, data_dir))
 
 
 def daily_grids(spark: SparkSession, data_dir: str) -> TensorRows:
-    return scalogram_grids(usable_by_day(spark, data_dir), DEVICE_DAY)
+    return scalogram_grids(readings_by_day(spark, data_dir), DEVICE_DAY)
 
 
 def examples(spark: SparkSession, data_dir: str) -> TensorRows:
@@ -62,8 +62,8 @@ def new_locations(spark: SparkSession, data_dir: str) -> Locations:
     return Locations(model_path(data_dir), new_folder(spark, "silver"), new_folder(spark, "gold"))
 
 
-def backfilled_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold for the whole message log, as read back."""
+def backfilled_gold(spark: SparkSession, data_dir: str) -> BatchTable:
+    """A new gold table for the whole message log."""
     locations = new_locations(spark, data_dir)
     backfill(spark, message_log(data_dir), locations)
-    return gold_table(spark, locations.gold).read()
+    return gold_table(spark, locations.gold)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.operators import quality, series
 from sensorlens.plans.validation import validate_readings
-from sensorlens.queries.inputs import readings, usable_by_day
+from sensorlens.queries.inputs import readings, readings_by_day
 from sensorlens.schemas import DEVICE_DAY
 from sensorlens.sources.tables import table_path
 from sensorlens.workspace import new_folder
@@ -44,12 +44,12 @@ def overactive_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel's day as four aligned lists in time order."""
-    return series.assemble_series(usable_by_day(spark, data_dir), DEVICE_DAY)
+    return series.assemble_series(readings_by_day(spark, data_dir), DEVICE_DAY)
 
 
 def device_series_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel's daily sensor lists in rows of bounded length, for series that no single row could hold."""
-    return series.series_in_segments(usable_by_day(spark, data_dir), DEVICE_DAY)
+    return series.series_in_segments(readings_by_day(spark, data_dir), DEVICE_DAY)
 
 
 def running_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reruns, missing input and stops in the middle of the daily jobs."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -146,6 +146,45 @@ def test_a_broken_batch_fails_its_own_trigger_only(spark, log, locations):
     assert_same_rows(report, [(0, "written", 2), (1, "failed", 0), (2, "written", 2)])
 
 
+def test_the_workflow_command_fails_on_an_error_but_not_on_gold_that_is_there(spark, log, locations, tmp_path, capsys):
+    triggers = write_table(tmp_path, "run_triggers", [(number, "plant", DAYS[2].end) for number in (1, 2)])
+    command = ["workflow", "--triggers", triggers, "--log", log.path, "--silver", locations.silver]
+    assert cli.main([*command, "--gold", locations.gold, "--model", str(tmp_path / "mistyped")]) == 1
+    assert "mistyped" in json.loads(capsys.readouterr().out.splitlines()[-1])["reason"]
+    assert cli.main([*command, "--gold", locations.gold, "--model", locations.model]) == 0
+    assert {json.loads(line)["outcome"] for line in capsys.readouterr().out.splitlines()} == {"written", "failed"}
+
+
+@pytest.mark.parametrize(
+    ("options", "n_hours"),
+    [
+        (["--zone", "America/New_York"], 23),
+        (["--between", "2024-03-09T23:00+00:00", "2024-03-10T04:00+01:00"], 4),
+    ],
+    ids=["the day on which clocks go forward", "an interval"],
+)
+def test_a_batch_can_be_a_local_day_or_any_interval(spark, tmp_path, locations, capsys, options, n_hours):
+    hours = [datetime(2024, 3, 9) + timedelta(hours=hour) for hour in range(72)]
+    log = write_log(tmp_path / "hourly", "", [(b"a", wire.encode(("a", ts, 1.0, 1.0, 1.0, 1.0)), ts) for ts in hours])
+    day = ["--topic", "plant", "--run-date", "2024-03-11"]
+    cli.main(["ingest", "--log", log.path, "--silver", locations.silver, *day, *options])
+    silver = silver_table(spark, locations.silver).read()
+    assert rows_of(silver.select("batch_date", "n_samples")) == [(date(2024, 3, 10), n_hours)]
+
+
+def test_the_live_commands_write_and_read_their_tables(spark, log, locations, awkward_dir, tmp_path, capsys):
+    cli.main(["stream", "status", "--log", log.path, "--model", locations.model, "--output", str(tmp_path / "live")])
+    cli.main(["status", "--stream", str(tmp_path / "live"), "a", "unknown"])
+    answers = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {answer["device_id"]: answer.get("n_samples") for answer in answers} == {"a": 20, "unknown": None}
+
+    tables = {"readings": "panel_readings", "labels": "fault_labels", "log": "topic_messages"}
+    inputs = [f"--{option}={awkward_dir}/{name}.parquet" for option, name in tables.items()]
+    cli.main(["alerts", *inputs, "--output", str(tmp_path / "a")])
+    cli.main(["utilization", f"--metrics={awkward_dir}/cluster_metrics.parquet", "--output", str(tmp_path / "u")])
+    assert all(spark.read.parquet(str(tmp_path / table)).count() for table in ("a/alerts", "u/utilization"))
+
+
 def test_a_backfill_can_leave_out_the_unfinished_day(spark, log, locations):
     assert backfill(spark, log, locations, before=DAYS[1].day) == DAYS[:1]
 
@@ -166,6 +205,11 @@ def test_the_commands_run_the_daily_path(spark, log, locations, tmp_path, capsys
     assert [batch["batch_date"] for batch in built] == ["2024-02-27", "2024-02-28"]
     _, [body] = run("lookup", "--gold", locations.gold, "a")
     assert (body["deviceID"], body["n_samples"]) == (["a"] * 3, [20] * 3)
+    dates = ["--first-day", "2024-02-28", "--last-day", "2024-02-28"]
+    assert run("lookup", "--gold", locations.gold, *dates, "a")[1][0]["batch_date"] == ["2024-02-28"]
+    _, readings = run("readings", "--gold", locations.gold, "--log", log.path, *dates, "a")
+    assert [row["batch_date"] for row in readings] == ["2024-02-28"] * 20
+    assert {row["fault_class"] for row in readings} == {body["fault_class"][1]}
     assert run("stream", "distinct", "--log", log.path, "--output", str(tmp_path / "stream")) == (0, [])
     assert spark.read.parquet(str(tmp_path / "stream" / "readings")).count() == 120
 

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 
 from sensorlens.queries import daily
 from tests.support.compare import assert_same_rows
-from tests.support.plain import LABELS
+from tests.support.plain import LABELS, as_image
 
 BATCH = ("solar.segment.01", date(2024, 2, 29))
 BATCH_NAME = "solar.segment.01_2024-02-29T00-00-00_to_2024-02-29T23-59-59.parquet"
@@ -73,6 +73,26 @@ def test_gold_by_reading(spark, data_dir, plain):
     assert_same_rows(daily.gold_readings(spark, data_dir), expected)
 
 
+def test_one_devices_readings_with_their_classes(spark, data_dir, plain):
+    expected = []
+    for topic, arrival, reading in plain.delivered:
+        if reading[0] == "PV00000001" and arrival.date() >= BATCH[1]:
+            _, number = plain.gold[topic, arrival.date(), reading[0]]
+            expected.append((topic, arrival.date(), *reading, number, LABELS[number]))
+    assert expected
+    assert_same_rows(daily.device_readings_lookup(spark, data_dir, first_day=BATCH[1]), expected)
+
+
+def test_a_local_day_is_cut_at_the_plants_midnight(spark, data_dir, plain):
+    local = [(topic, arrival + timedelta(hours=10), reading) for topic, arrival, reading in plain.delivered]
+    expected = [
+        (key[2], length, plain.classify(as_image(cells)))
+        for key, (length, cells) in plain.ingest(local).items()
+        if key[:2] == BATCH
+    ]
+    assert_same_rows(daily.predict_local_day_job(spark, data_dir).drop("batch_name", "fault_label"), expected)
+
+
 def test_rerun_replaces_one_batch(spark, data_dir, plain):
     seen = [row for row in plain.delivered if row[1].hour < 12 or (row[0], row[1].date()) == BATCH]
     expected = [(*key, length, cells.mean()) for key, (length, cells) in plain.ingest(seen).items()]

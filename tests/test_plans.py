@@ -1,12 +1,19 @@
 """Properties of the physical plans that decide whether a job scales."""
 
-from datetime import date
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from sensorlens.operators.series import running_history
+from sensorlens.plans.publish import publish_records
 from sensorlens.queries import daily, diagnostics, fleet, inputs, messages, metrics, models, readings, signals
 from sensorlens.queries.catalog import queries_in
 from sensorlens.sources.batches import Batch
+from sensorlens.sources.messages import ParquetLog
+from tests.support.awkward import panel_day
+from tests.support.costs import file_rows
+from tests.support.tables import write_table
 
 
 @pytest.fixture
@@ -51,6 +58,31 @@ def test_a_days_bounds_reach_the_scan(plan_of):
 def test_a_lookup_is_pushed_down_and_reads_no_vectors(plan_of):
     plan = plan_of(daily.device_lookup_job, "formatted")
     assert "EqualTo(device_id,PV00000001)" in plan and "cwt_vector" not in plan
+    assert re.search(r"PartitionFilters: .*device_bucket#\w+ = \d", plan)
+
+
+def test_a_day_of_a_published_log_opens_only_its_own_folder(spark, plan_of, tmp_path):
+    noon = datetime(2024, 2, 28, 12)
+    lines = [(number, "ab"[number % 2], noon + timedelta(days=number % 3), "json", "{}") for number in range(12)]
+    log, batch = ParquetLog(str(tmp_path / "log")), Batch("a", date(2024, 2, 29))
+    publish_records(spark, write_table(tmp_path, "plant_records", lines), log, str(tmp_path / "rejected"))
+    day = log.read(spark, [batch])
+    assert re.search(r"PartitionFilters: .*batch_date#\w+ = 2024-02-29", plan_of(lambda *_: day, "formatted"))
+    assert all(batch.folder in file for file in day.inputFiles())
+    assert sorted(row.msg_offset for row in day.collect()) == [4, 10]
+    assert log.read(spark, [Batch("c", batch.day)]).isEmpty()
+
+
+def test_with_a_very_long_series_the_values_are_read_twice_and_its_id_is_pushed_down(spark, tmp_path):
+    start = datetime(2024, 2, 23)
+    long, short = panel_day("shared", start, 33_000, 0, step=1), panel_day("single", start, 100, 1)
+    for name, rows in (("long", long), ("short", short)):
+        (folder := tmp_path / "panel_readings.parquet" / f"file={name}").mkdir(parents=True)
+        write_table(folder, "panel_readings", rows)
+    for query in (signals.abrupt_changes, lambda *where: running_history(inputs.readings(*where), max_rows=32_768)):
+        with file_rows(spark) as rows:
+            query(spark, str(tmp_path)).collect()
+        assert rows["voltage"] == 2 * len(long) + len(short)
 
 
 def test_counting_devices_reads_no_payload(plan_of):
