@@ -65,12 +65,15 @@ def fit_ranges(grids: TensorRows, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def scale_with(grids: TensorRows, ranges: DataFrame) -> TensorRows:
-    """Scale every grid with ranges that ``fit_ranges`` gave for a single group."""
-    channel = F.array_position(F.lit(list(SENSORS)), F.col("sensor")) - 1
-    cells = ranges.select(channel, F.col("scale") - 1, "time_bin", "min_value", "max_value")
-    *place, least, greatest = (column.to_numpy() for column in cells.limit(math.prod(GRID_SHAPE)).toArrow().columns)
-    low, high = np.zeros((2, *GRID_SHAPE))
-    low[tuple(place)], high[tuple(place)] = least, greatest
+    """Scale every grid with ranges that ``fit_ranges`` gave for a single group: exactly one row per cell."""
+    channel = F.array_position(F.lit(list(SENSORS)), F.col("sensor"))
+    n_cells = math.prod(GRID_SHAPE)
+    # One row too many is fetched, to tell a table that is too long from a whole one.
+    cells = ranges.orderBy(channel, "scale", "time_bin").limit(n_cells + 1).toArrow()
+    places = (cells[name].to_numpy() for name in ("sensor", "scale", "time_bin"))
+    if not all(map(np.array_equal, places, cell_coordinates())):
+        raise ValueError(f"Ranges must have exactly one row for each of the {n_cells} cells of a grid")
+    low, high = (cells[name].to_numpy().reshape(GRID_SHAPE) for name in ("min_value", "max_value"))
     return grids.then(lambda tensors: rescale(tensors, low, high))
 
 
