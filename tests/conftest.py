@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied():
     """The folder of the supplied tables of a given size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return lambda name: os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
