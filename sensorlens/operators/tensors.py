@@ -7,12 +7,14 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlens.workspace import materialize
@@ -23,7 +25,7 @@ ROWS_PER_CALL = 48
 FAN_IN = 16
 _OPEN_GROUPS = 128
 
-FETCH_BYTES = 80 * 2**20
+FETCH_BYTES = 4 * 2**20
 _STRETCH_VALUES = 2**16
 
 Combine = Callable[[Any, Any], Any]
@@ -191,26 +193,30 @@ class TensorRows:
     def sum_arrays(self, n_bytes: int) -> dict[str, np.ndarray]:
         """Add up the last step's named arrays of about ``n_bytes`` in all, and return them flattened.
 
-        Unless the tasks' sums are small enough to fetch, each stretch of an array is first summed by a task of
-        its own. Sums across tasks are in double precision, so single-precision results ignore their order.
+        Unless the tasks' sums are tiny, they are added up on the executors, a stretch at a time and in a tree, so
+        that only one total is fetched. Those sums are in double precision, so single-precision results ignore their
+        order. Training runs this once per step. It is an RDD job, which spares each step a query plan and several
+        copies of the arrays.
         """
-        compute, keys = self.compute, ("name", "start")
-        schema = StructType.fromDDL("name string, start long, summary binary")
+        compute, schema = self.compute, to_arrow_schema(self.rows.schema)
 
-        def stretches(batches: Batches) -> Summaries:
-            for _, arrays in _fold((((), compute(batch)) for batch in _slices(batches)), add):
+        def stretches(task: int, rows: Iterable[Row]) -> Summaries:
+            records = (row.asDict() for row in rows)
+            chunks = iter(lambda: list(islice(records, ROWS_PER_CALL)), [])
+            for _, arrays in _fold((((), compute(pa.RecordBatch.from_pylist(chunk, schema))) for chunk in chunks), add):
                 for name, array in arrays.items():
                     for start in range(0, array.size, _STRETCH_VALUES):
-                        yield (pa.scalar(name), pa.scalar(start)), array.ravel()[start : start + _STRETCH_VALUES]
+                        yield (task, name, start, array.dtype.char), array.ravel()[start : start + _STRETCH_VALUES]
 
         combine = partial(np.add, dtype=np.float64)
-        partials = self._partials(schema, stretches, combine)
-        if min(self.tasks, FAN_IN) * n_bytes > FETCH_BYTES:
-            partials = _merge(partials.repartition(min(self.tasks, FAN_IN), *keys), schema, combine)
+        sums, width = self.rows.rdd.mapPartitionsWithIndex(stretches), self.tasks
+        while width > FAN_IN or (width > 1 and width * n_bytes > FETCH_BYTES):
+            sums, width = sums.map(_to_parent_branch).reduceByKey(combine, width), math.ceil(width / FAN_IN)
         pieces = {}
-        for (name, start), stretch in _unpickled(partials.toArrow().to_batches(), keys):
-            parts = pieces.setdefault(name.as_py(), {})
-            parts[start.as_py()] = combine(parts.get(start.as_py(), 0), stretch)
+        for (_, name, start, _), stretch in sums.map(_in_original_precision).collect():
+            parts = pieces.setdefault(name, {})
+            parts[start] = combine(parts[start], stretch) if start in parts else stretch
+        sums.cleanShuffleDependencies()
         return {name: np.concatenate([parts[start] for start in sorted(parts)]) for name, parts in pieces.items()}
 
     def _partials(self, schema: StructType, summaries: Callable[[Batches], Summaries], combine: Combine) -> DataFrame:
@@ -226,6 +232,16 @@ class TensorRows:
         return partials
 
 
+def _to_parent_branch(entry: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+    (branch, *place), stretch = entry
+    return (branch // FAN_IN, *place), stretch
+
+
+def _in_original_precision(entry: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+    key, stretch = entry
+    return key, stretch.astype(key[-1], copy=False)
+
+
 def _merge(partials: DataFrame, schema: StructType, combine: Combine) -> DataFrame:
     """One summary per key and partition."""
     keys = schema.names[:-1]
