@@ -18,20 +18,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.columns import evaluate_once
 from sensorlens.llm.arrays import bounded_batches, offsets_of
-from sensorlens.llm.columns import bind, shelve, text_bytes, unshelve
+from sensorlens.llm.columns import bind, shelve, unshelve, whole_text
 from sensorlens.llm.staging import stage
+from sensorlens.llm.word_splitting import split_words
 from sensorlens.operators.skew import task_count
 
-# The usual division of a text into words for byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DICTIONARY_BYTES = 32 * 2**20
 
 _RANKS_PER_BUCKET = 4
@@ -42,23 +39,22 @@ _SEGMENTS = "array<struct<ids: array<int>, rare_word: binary>>"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's bytes with its rank, which is also its ID, and the pattern that divides texts into words.
+    """Each token's bytes with its rank, which is also its ID.
 
     As in any trained vocabulary, all single bytes are tokens, and a token ranks after those it is merged from.
     """
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def from_rank_file(cls, path: str) -> Vocabulary:
         """Read lines of a token in base 64, a space and its rank."""
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
     @property
     def size(self) -> int:
@@ -95,7 +91,8 @@ class Vocabulary:
             after = F.when(lowest.isNull(), pieces).otherwise(bind(roles, merged))
             return F.struct(after.alias("pieces"), lowest.isNull().alias("done"))
 
-        pair_ranks = F.transform(pieces, lambda piece, at: self._rank(F.concat(piece, F.get(pieces, at + 1))))
+        pairs = F.transform(pieces, lambda piece, at: F.concat(piece, F.get(pieces, at + 1)))
+        pair_ranks = F.transform(pairs, lambda pair: self._rank(pair))
         return bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), lambda lowest: step(ranks, lowest)))
 
     def _rank(self, piece: Column) -> Column:
@@ -118,27 +115,29 @@ def concatenate_pieces(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     """``pieces[id]`` for each ID, end to end, in linear time. An ID without a piece is an error."""
     encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined. Casts between them and binary keep the bytes, valid UTF-8 or not.
-    table = _literal(encoded, "array<binary>")
+    table = _literal(encoded, "array<binary>").cast("array<string>")
     unknown = F.raise_error("A token ID is not in the vocabulary")
-    parts = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    parts = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
+    return F.when(ids.isNotNull(), F.concat_ws("", parts).cast("binary"))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
     """Every row with the token ``ids`` in place of its ``text``. ``Vocabulary.decode`` gives the bytes back.
 
-    Each match of the pattern is encoded by itself, and there are no special tokens. A null or empty text has no
-    IDs. Rows are independent, so repeated ones are encoded alike. ``dictionary_bytes`` bounds the broadcast words,
-    whose IDs take at most four times as much again; it does not change the result.
+    Each match of ``SPLIT_PATTERN`` is encoded by itself, and there are no special tokens. A null or empty text has
+    no IDs, and bytes that are not UTF-8 count as U+FFFD. Rows are independent, so repeated ones are encoded alike.
+    ``dictionary_bytes`` bounds the broadcast words, whose IDs take at most four times as much again; it does not
+    change the result.
     """
     spark = documents.sparkSession
-    words = _frequent_words(documents.select(text_bytes()), vocabulary.pattern, dictionary_bytes)
+    data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
+    words = _frequent_words(documents.select(data), dictionary_bytes)
     encoded = words.withColumn("ids", vocabulary.encode_word(F.col("word")))
     dictionary = spark.sparkContext.broadcast(encoded.toArrow().combine_chunks())
 
-    texts = shelve(documents, text_bytes(), without="text")
+    texts = shelve(documents, data, without="text")
     schema = texts.drop("data").withColumn("segments", F.lit(None).cast(_SEGMENTS)).schema
-    segmented = texts.mapInArrow(partial(_look_up_words, pattern=vocabulary.pattern, dictionary=dictionary), schema)
+    segmented = texts.mapInArrow(partial(_look_up_words, dictionary=dictionary), schema)
 
     def ids_of(segment: Column) -> Column:
         completed = F.concat(segment["ids"], vocabulary.encode_word(segment["rare_word"]))
@@ -152,10 +151,10 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _frequent_words(texts: DataFrame, pattern: str, max_bytes: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     """The repeated words, from the most frequent down to the lowest count whose words all fit in ``max_bytes``."""
     counts = stage(
-        texts.mapInArrow(partial(_count_words, pattern=pattern), "word binary, occurrences long")
+        texts.mapInArrow(_count_words, "word binary, occurrences long")
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("occurrences"))).alias("level"))
         .where(F.col("level") > 0)
@@ -171,27 +170,25 @@ def _frequent_words(texts: DataFrame, pattern: str, max_bytes: int) -> DataFrame
     return words.repartition(task_count(texts.sparkSession, n_words, _FOLDS_PER_TASK))
 
 
-def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find_words = regex.compile(pattern).findall
-    words = (find_words(text.as_py().decode(errors="replace"), concurrent=False) for text in texts)
-    return pa.array(words, pa.list_(pa.string()), size=len(texts)).cast(pa.list_(pa.binary()))
-
-
-def _count_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        yield pa.record_batch(_split(batch["data"], pattern).flatten().value_counts().flatten(), ["word", "occurrences"])
+        words, occurrences = split_words(batch["data"]).flatten().value_counts().flatten()
+        yield pa.record_batch({"word": words.cast(pa.binary()), "occurrences": occurrences})
 
 
-def _look_up_words(batches: Iterable[pa.RecordBatch], pattern: str, dictionary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _look_up_words(batches: Iterable[pa.RecordBatch], dictionary: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each text as segments: the IDs of a run of known words, then the rare word or the end that stops the run."""
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        lists = _split(batch["data"], pattern)
+        lists = split_words(batch["data"]).cast(pa.list_(pa.binary()))
         words, text_ends = lists.flatten(), lists.offsets.to_numpy()[1:]
-        entries = pc.index_in(words, value_set=dictionary.value["word"].cast(pa.binary()))
-        known = dictionary.value["ids"].take(entries).combine_chunks()
+        # Only the entries that the batch needs are hashed, and only its distinct words are looked up.
+        coded = words.dictionary_encode()
+        needed = dictionary.value.filter(pc.is_in(dictionary.value["word"], value_set=coded.dictionary))
+        entries = pc.index_in(coded.dictionary, value_set=needed["word"].combine_chunks())
+        known = needed["ids"].combine_chunks().take(entries).take(coded.indices)
         id_offsets = offsets_of(known.value_lengths().fill_null(0).to_numpy())
 
-        stops = np.concatenate([text_ends, np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))])
+        stops = np.concatenate([text_ends, np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))])
         order = stops.argsort(kind="stable")
         stops, ends_text = stops[order], order < len(text_ends)
         runs = pa.ListArray.from_arrays(id_offsets[np.append(0, stops)], known.flatten())

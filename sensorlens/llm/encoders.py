@@ -16,7 +16,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from sensorlens.llm.byte_bpe import SPLIT_PATTERN
+from sensorlens.llm.word_splitting import SPLIT_PATTERN
 
 # The number of a chunk's tokens, and for each stable boundary its character offset and the tokens before it.
 Encoded = tuple[int, list[tuple[int, int]]]
