@@ -13,21 +13,22 @@ and not the shard.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from sensorlens.llm.arrays import changes
-from sensorlens.llm.spilling import MemoryBudget, SpillingQueue
+from sensorlens.llm.spilling import MemoryBudget, SpillingQueue, stable_order
 
 # Positions of suffixes, and how many bytes each shares with the suffix listed before it.
 Block = tuple[np.ndarray, np.ndarray]
 
 _KEY, _INDUCED_KEY, _POSITION, _PREFIX = range(4)
 _UNKNOWN = -1
+_MIN_BANDS = 32
 
 
 def descending_suffixes(padded: np.ndarray, max_prefix: int, budget: MemoryBudget) -> Iterator[Block]:
@@ -125,7 +126,7 @@ class _Sorter:
         for block in self._blocks(len(valleys)):
             numbers[valleys[block] // 2] = np.arange(block.start, block.stop)
             offsets[block] = level.in_text(valleys[block])
-        spacing = min(4 * math.isqrt(len(valleys)) + 256, self._budget.block)
+        spacing = min(len(valleys) // _MIN_BANDS + 256, self._budget.block)
         alphabet, previous, quantiles = 0, len(valleys) - 1, [np.array([0])]
         for positions, _ in ordered.backwards():
             current = numbers.take(positions // 2)
@@ -163,14 +164,14 @@ class _Sorter:
             queue.push(self._tuples(level, keys_of, keys_of(level.symbols[last]), last, _UNKNOWN))
         for positions, prefixes in seeds:
             tuples = self._tuples(level, keys_of, keys_of(level.symbols.take(positions)) + 1, positions, prefixes)
-            queue.push(tuples if descending or with_prefixes else tuples.take(_order(tuples[:, _KEY]), axis=0))
+            queue.push(tuples if descending or with_prefixes else tuples.take(stable_order(tuples[:, _KEY]), axis=0))
 
         previous = self._size
-        while len(front := queue.front()):
-            # Nothing that these tuples induce can come before any of them, so they are handled together.
-            popped = queue.pop(front[:, _KEY].searchsorted(front[:, _INDUCED_KEY].min(), "right"))
-            sources = np.flatnonzero(popped[:, _INDUCED_KEY] != self._no_key)
-            sources = sources.take(_order(popped[sources, _INDUCED_KEY]))
+        for front, floor in iter(queue.pop, None):
+            popped = self._with_chains(level, keys_of, front, floor)
+            induced_keys = popped[:, _INDUCED_KEY].copy()
+            sources = np.flatnonzero((induced_keys >= floor) & (induced_keys != self._no_key))
+            sources = sources.take(stable_order(induced_keys.take(sources)))
             inducing, prefixes = popped.take(sources, axis=0), _UNKNOWN
             positions = inducing[:, _POSITION] - 1
             if with_prefixes:
@@ -181,6 +182,30 @@ class _Sorter:
             queue.push(self._tuples(level, keys_of, inducing[:, _INDUCED_KEY], positions, prefixes))
             yield popped
 
+    def _with_chains(self, level: _Level, keys_of: Callable, front: np.ndarray, floor: int) -> np.ndarray:
+        """Popped tuples, with all that they induce below the queue's floor merged in at their places.
+
+        Those would be pushed only to be popped again at once, a few at a time. Their order is that of their keys
+        and then of the tuples that induced them, which pointer doubling settles however long the chains are.
+        """
+        generations = [front.compress(front[:, _INDUCED_KEY] < floor, axis=0)]
+        n_roots, first = len(generations[0]), 0
+        if not n_roots:
+            return front
+        sources = [np.arange(n_roots)]
+        while len(continued := np.flatnonzero(generations[-1][:, _INDUCED_KEY] < floor)):
+            sources.append(first + continued)
+            inducing, first = generations[-1].take(continued, axis=0), first + len(generations[-1])
+            keys, positions = inducing[:, _INDUCED_KEY], inducing[:, _POSITION] - 1
+            generations.append(self._tuples(level, keys_of, keys, positions, _UNKNOWN))
+        chained, sources = np.concatenate(generations), np.concatenate(sources)
+        codes = chained[:, _KEY].astype(np.int64) * (n_roots + 1) + np.minimum(np.arange(len(chained)), n_roots)
+        for _ in range((len(generations) - 1).bit_length()):
+            ranks = np.unique_inverse(codes).inverse_indices
+            codes, sources = ranks * len(ranks) + ranks.take(sources), sources.take(sources)
+        merged = np.concatenate([front, chained[n_roots:].take(codes[n_roots:].argsort(), axis=0)])
+        return merged.take(merged[:, _KEY].argsort(kind="stable"), axis=0)
+
     def _tuples(
         self, level: _Level, keys_of: Callable, keys: np.ndarray, positions: np.ndarray, prefixes: np.ndarray | int
     ) -> np.ndarray:
@@ -204,9 +229,8 @@ class _Sorter:
 
     def _induced_prefixes(self, prefixes: np.ndarray, sources: np.ndarray, widths: np.ndarray) -> np.ndarray:
         """Neighbours with one symbol share it, and then the least that the suffixes between their sources share."""
-        following = np.zeros(len(prefixes), self._prefix_type)
-        following[:-1] = prefixes[1:]
-        widths[1:] += np.minimum.reduceat(following, sources)[:-1]
+        later = np.flatnonzero(sources[1:] > sources[:-1]) + 1
+        widths[later] += _range_minima(prefixes.astype(self._prefix_type), sources[later - 1] + 1, sources[later] + 1)
         return np.minimum(widths, self._max_prefix)
 
     def _band_edges(self, quantile_keys: np.ndarray, alphabet: int) -> np.ndarray:
@@ -222,9 +246,15 @@ class _Sorter:
         return (slice(start, min(start + self._budget.block, size)) for start in range(0, size, self._budget.block))
 
 
-def _order(keys: np.ndarray) -> np.ndarray:
-    """A stable sorting order. NumPy has a radix sort for keys of 16 bits."""
-    return (keys.astype(np.uint16) if keys.max(initial=0) < 2**16 else keys).argsort(kind="stable")
+def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least value of each range, from the two ranges of a power of two in length that cover it."""
+    powers = np.frexp(stops - starts)[1] - 1
+    table = np.empty((powers.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
+    for power, (shorter, longer) in enumerate(pairwise(table)):
+        np.minimum(shorter[: -(2**power)], shorter[2**power :], out=longer[: -(2**power)])
+    rows = powers * len(values)
+    return np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << powers)))
 
 
 def _equal_stretches(symbols: np.ndarray, valleys: np.ndarray, numbers: np.ndarray) -> np.ndarray:

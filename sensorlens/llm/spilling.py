@@ -50,10 +50,9 @@ def _mapped_array(shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
 class SpillingQueue:
     """A priority queue of integer rows, smallest first column first, and first in first out among equals.
 
-    No key may be pushed that is below the last one popped. The keys are divided into bands that start at
-    ``edges``; a band is either a single key, with any number of rows, or has few enough rows to be sorted in
-    memory. Only the front of the lowest band is kept in order. The others are lists of blocks, which are written
-    to disk whenever they exceed the budget and read back once, sequentially.
+    The keys are divided into bands that start at ``edges``. A band is either a single key, with any number of
+    rows, or has few enough rows to be sorted in memory when its turn comes. Until then it is a list of blocks,
+    which are written to disk whenever they exceed the budget and read back once, sequentially.
     """
 
     def __init__(self, edges: np.ndarray, budget: MemoryBudget):
@@ -61,41 +60,11 @@ class SpillingQueue:
         self._budget = budget
         self._on_disk = [deque() for _ in edges[1:]]
         self._in_memory = [deque() for _ in edges[1:]]
-        self._inbox: list[np.ndarray] = []
-        self._inbox_rows = 0
         self._buffered_bytes = 0
         self._band = 0
-        self._front = np.empty((0, 1), edges.dtype)
-        self._front_limit = edges[0]
 
     def push(self, rows: np.ndarray) -> None:
-        """Add rows that are sorted by key."""
-        urgent = rows[:, 0].searchsorted(self._front_limit)
-        if urgent:
-            self._front = _merge([self._front, rows[:urgent]])
-        if urgent < len(rows):
-            self._inbox.append(rows[urgent:])
-            self._inbox_rows += len(rows) - urgent
-        if self._inbox_rows > self._budget.block:
-            self._file_inbox()
-
-    def front(self) -> np.ndarray:
-        """Some of the smallest rows in order, or none if the queue is empty."""
-        if not len(self._front):
-            self._file_inbox()
-            self._load_front()
-        return self._front
-
-    def pop(self, count: int) -> np.ndarray:
-        """Take the first ``count`` rows of the front."""
-        rows, self._front = self._front[:count], self._front[count:]
-        return rows
-
-    def _file_inbox(self) -> None:
-        if not self._inbox:
-            return
-        rows = _merge(self._inbox) if len(self._inbox) > 1 else self._inbox[0]
-        self._inbox, self._inbox_rows = [], 0
+        """Add rows that are sorted by key. None may be below the floor that ``pop`` last gave."""
         bounds = rows[:, 0].searchsorted(self._edges)
         bands = np.flatnonzero(bounds[1:] > bounds[:-1])
         for band, start, stop in zip(bands.tolist(), bounds[bands].tolist(), bounds[bands + 1].tolist()):
@@ -104,38 +73,40 @@ class SpillingQueue:
         if self._buffered_bytes > self._budget.queue_bytes:
             self._spill(rows[0])
 
-    def _spill(self, row: np.ndarray) -> None:
-        n_rows = sum(len(block) for blocks in self._in_memory for block in blocks)
-        free = _mapped_array((n_rows, len(row)), row.dtype)
-        for blocks, stored in zip(self._in_memory, self._on_disk):
-            if blocks:
-                written, free = np.split(free, [sum(map(len, blocks))])
-                np.concatenate(blocks, out=written)
-                stored.extend(np.split(written, range(self._budget.block, len(written), self._budget.block)))
-                blocks.clear()
-        self._buffered_bytes = 0
-
-    def _load_front(self) -> None:
+    def pop(self) -> tuple[np.ndarray, int] | None:
+        """Some of the smallest rows in order, and a floor that no remaining key is below. None if there are none."""
         while not (self._on_disk[self._band] or self._in_memory[self._band]):
             if self._band + 1 == len(self._on_disk):
-                return
+                return None
             self._band += 1
         stored, buffered = self._on_disk[self._band], self._in_memory[self._band]
         low, high = self._edges[self._band : self._band + 2]
         single_key = high == low + 1
         blocks, room = [], self._budget.block if single_key else math.inf
         while stored and room > 0:
-            blocks.append(np.array(stored.popleft()))
+            blocks.append(stored.popleft())
             room -= len(blocks[-1])
         while buffered and room > 0:
             blocks.append(buffered.popleft())
             room -= len(blocks[-1])
             self._buffered_bytes -= blocks[-1].nbytes + _ARRAY_BYTES
-        self._front = np.concatenate(blocks) if single_key else _merge(blocks)
-        self._front_limit = low if single_key else high
+        rows = np.concatenate(blocks)
+        return (rows, low) if single_key else (rows.take(stable_order(rows[:, 0]), axis=0), high)
+
+    def _spill(self, row: np.ndarray) -> None:
+        n_rows = sum(len(block) for blocks in self._in_memory for block in blocks)
+        free = _mapped_array((n_rows, len(row)), row.dtype)
+        for blocks, stored in zip(self._in_memory, self._on_disk):
+            if blocks:
+                written, free = np.split(free, [sum(map(len, blocks))])
+                np.concatenate(blocks, out=written)
+                stored.extend(np.split(written, range(self._budget.block, len(written), self._budget.block)))
+                blocks.clear()
+        self._buffered_bytes = 0
 
 
-def _merge(blocks: list[np.ndarray]) -> np.ndarray:
-    """The rows of all blocks by key, keeping the order of equals. Runs that are already sorted cost little."""
-    rows = np.concatenate(blocks)
-    return rows.take(rows[:, 0].argsort(kind="stable"), axis=0)
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A sorting order that keeps equal keys in turn. NumPy has a radix sort for keys that span 16 bits."""
+    if len(keys) and np.ptp(keys) < 2**16:
+        keys = (keys - keys.min()).astype(np.uint16)
+    return keys.argsort(kind="stable")

@@ -64,10 +64,12 @@ def remove_repeats(
     texts = documents.select(*document_key(), text_bytes())
     with scratch_folder(spark, "repeats") as folder:
         candidates = stage_table(_candidates(texts, min_length, max_anchor_pieces), f"{folder}/candidates")
-        n_pieces = candidates.agg(F.sum(F.size("pieces"))).first()[0] or 0
-        shards = task_count(spark, n_pieces * min_length * 4 // 3, shard_bytes)
+        with_texts = texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY))
+        cut = with_texts.mapInArrow(partial(_cut_pieces, length=min_length), f"{_PIECES}, crowded boolean, data binary")
+        pieces = stage_table(cut, f"{folder}/pieces")
+        shards = task_count(spark, pieces.count() * min_length * 4 // 3, shard_bytes)
         originals = (
-            _earliest_copies(_routed_pieces(texts, candidates, min_length).repartition(shards, "anchor"))
+            _earliest_copies(_spread_crowded(pieces, min_length).repartition(shards, "anchor"))
             .withColumn("contested", F.sum("occurrences").over(Window.partitionBy("anchor")) > 1)
             .sortWithinPartitions(*_PLACE)
             .select(*_PLACE, "contested", "data")
@@ -101,21 +103,15 @@ def _candidates(texts: DataFrame, length: int, max_anchor_pieces: int) -> DataFr
     )
 
 
-def _routed_pieces(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-    """The pieces with their bytes. Those of crowded anchors are merged first, and each window is its own anchor."""
-
-    def cut(crowded: bool) -> DataFrame:
-        chosen = candidates.withColumn("pieces", F.filter("pieces", lambda piece: piece["crowded"] == crowded))
-        with_texts = texts.join(chosen.where(F.size("pieces") > 0).hint("shuffle_hash"), list(DOCUMENT_KEY))
-        return with_texts.mapInArrow(partial(_cut_pieces, length=length), f"{_PIECES}, data binary")
-
+def _spread_crowded(pieces: DataFrame, length: int) -> DataFrame:
+    """Merge the pieces of crowded anchors before they are shuffled, and make each of their windows its own anchor."""
     single_windows = (
-        _earliest_copies(cut(crowded=True))
+        _earliest_copies(pieces.where("crowded"))
         .select(*DOCUMENT_KEY, "data", F.posexplode(F.sequence("start", F.col("end") - 1)).alias("skip", "start"))
         .withColumns({"end": F.col("start") + 1, "data": F.substring("data", F.col("skip") + 1, length)})
         .withColumns({"anchor": F.xxhash64("data"), "occurrences": F.lit(1)})
     )
-    return cut(crowded=False).unionByName(_earliest_copies(single_windows))
+    return pieces.where(~F.col("crowded")).drop("crowded").unionByName(_earliest_copies(single_windows))
 
 
 def _earliest_copies(pieces: DataFrame) -> DataFrame:
@@ -173,7 +169,7 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
     for batch in bounded_batches(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["data"])
         rows, _ = spread(batch["pieces"].value_lengths().to_numpy())
-        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten()).drop_columns("crowded")
+        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
         starts = offsets[rows] + pieces["start"].to_numpy()
         ends = offsets[rows] + pieces["end"].to_numpy() + length - 1
         text = data.tobytes()

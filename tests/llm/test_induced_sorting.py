@@ -12,7 +12,8 @@ from tests.llm.support import prose
 
 
 def sorted_by_induction(text, max_prefix, queue_bytes):
-    blocks = descending_suffixes(np.frombuffer(text + bytes(max_prefix), np.uint8), max_prefix, MemoryBudget(queue_bytes))
+    padded = np.frombuffer(text + bytes(max_prefix), np.uint8)
+    blocks = descending_suffixes(padded, max_prefix, MemoryBudget(queue_bytes))
     return [entry for positions, prefixes in blocks for entry in zip(positions.tolist(), prefixes.tolist())]
 
 
@@ -59,12 +60,13 @@ def test_memory_follows_the_budget_and_not_the_text():
 
 def test_the_queue_is_a_stable_heap():
     generator = np.random.default_rng(0)
-    queue, heap, floor = SpillingQueue(np.array([0, 10, 11, 50, 51, 52, 400]), MemoryBudget(300)), [], 0
-    for step in range(300):
-        rows = np.column_stack([np.sort(generator.integers(floor, min(floor + 60, 400), 5)), np.arange(5) + 5 * step])
+    edges = np.unique([*range(0, 2000, 10), *range(1, 2000, 30)])
+    queue, heap, floor = SpillingQueue(edges, MemoryBudget(3000)), [], 0
+    for step in range(100):
+        rows = np.column_stack([np.sort(generator.integers(floor, floor + 60, 80)), np.arange(80) + 80 * step])
         queue.push(rows)
         for row in rows.tolist():
             heapq.heappush(heap, row)
-        for row in queue.pop(min(len(queue.front()), 4)).tolist():
-            assert row == heapq.heappop(heap)
-            floor = row[0]
+        popped, floor = queue.pop()
+        assert popped.tolist() == [heapq.heappop(heap) for _ in popped]
+        assert heap[0][0] >= floor
