@@ -69,7 +69,7 @@ def remove_repeated_chunks(documents: DataFrame, min_run: int = 100, chunking: C
     rows = shelve(documents, *document_key(), text_bytes())
     repeats = subtract(F.array(span(F.lit(0), F.octet_length("data"))), F.col("originals"))
     return cut_out(
-        rows.join(originals.hint("shuffle_hash"), list(DOCUMENT_KEY), "left"),
+        rows.join(originals, list(DOCUMENT_KEY), "left"),
         F.filter(repeats, lambda run: run["end"] - run["start"] >= min_run),
     )
 

@@ -64,7 +64,7 @@ def remove_repeats(
     texts = documents.select(*document_key(), text_bytes())
     with scratch_folder(spark, "repeats") as folder:
         candidates = stage_table(_candidates(texts, min_length, max_anchor_pieces), f"{folder}/candidates")
-        with_texts = texts.join(candidates.hint("shuffle_hash"), list(DOCUMENT_KEY))
+        with_texts = texts.join(candidates, list(DOCUMENT_KEY))
         cut = with_texts.mapInArrow(partial(_cut_pieces, length=min_length), f"{_PIECES}, crowded boolean, data binary")
         pieces = stage_table(cut, f"{folder}/pieces")
         shards = task_count(spark, pieces.count() * min_length * 4 // 3, shard_bytes)
@@ -83,7 +83,7 @@ def remove_repeats(
             .select(*DOCUMENT_KEY, covered.alias("repeats"))
         )
     rows = shelve(documents, *document_key(), text_bytes())
-    matched = rows.join(repeats.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")
+    matched = rows.join(repeats, list(DOCUMENT_KEY), "left")
     return cut_out(matched, F.coalesce("repeats", F.array().cast(SPANS_TYPE)))
 
 
@@ -121,7 +121,7 @@ def _earliest_copies(pieces: DataFrame) -> DataFrame:
 
 
 def _anchor_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Divide each text's windows into pieces. ``occurrences`` is 2 if the anchor may recur inside the piece."""
+    """Divide each text's windows into pieces. ``occurrences`` is 2 if the anchor recurs inside the piece."""
     for batch in bounded_batches(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["data"])
         if len(data) < length:
@@ -132,6 +132,7 @@ def _anchor_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         inside = cuts[:-1] < window_ends[offsets[:-1].searchsorted(cuts[:-1], "right") - 1]
         starts, ends = subdivide(cuts[:-1][inside], cuts[1:][inside], _MAX_PIECE_WINDOWS)
         rows = offsets.searchsorted(starts, "right") - 1
+        recurs[starts] = False
         recurring = np.logical_or.reduceat(recurs, np.column_stack([starts, ends]).ravel())[::2]
         yield pa.record_batch(
             {

@@ -68,3 +68,8 @@ def test_repeated_rows_are_one_document_and_broken_characters_go(spark):
     assert [row.kept_text for row in result[:3]] == [f"{shared}é", f"{shared}é", "<>"]
     assert result[2].kept_bytes == b"<\xa8>"
     assert [row.n_removed for row in result[3:]] == [0, len(other.encode())]
+
+
+def test_a_row_is_not_a_repeat_of_the_twin_beside_it(spark):
+    twins = documents(spark, [(1, "x" * 100)] * 3).coalesce(1)
+    assert_same_rows(remove_repeats(twins).select("n_removed"), [(0,)] * 3)
