@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from sensorlens.functions.columns import any_of
 from sensorlens.workspace import materialize
@@ -114,14 +114,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], task
 
 
 def measure_bytes(frame: DataFrame) -> int:
-    """The size of a table of scalars and numeric arrays, measured by reading it."""
-    size = F.lit(8 * (len(frame.columns) + 1)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")
-    return frame.agg(F.sum(size)).first()[0] or 0
+    """The size of a table of scalars, structs and numeric arrays, measured by reading it."""
+    return frame.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        return slot + slot * F.coalesce(F.array_size(value), F.lit(0))
+    return slot
 
 
 def join_lookup(
