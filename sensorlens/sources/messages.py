@@ -169,7 +169,8 @@ class KafkaLog:
         """As for ``ParquetLog``, but without reading ahead.
 
         The connector shares the limit among all partitions that have a backlog. So a micro-batch that may have
-        been cut holds some of each of them, and everything up to the slowest one's time has been delivered.
+        been cut holds some of each of them, and everything up to the slowest one's time has been delivered. If it
+        was in fact the last, the time after that waits for the next message.
         """
         partitions = newest.groupBy(*_PARTITION).agg(F.sum("n_messages").alias("size"), F.max("last_ts").alias("ts"))
         size, slowest = partitions.agg(F.sum("size"), F.min(F.unix_micros("ts"))).first()

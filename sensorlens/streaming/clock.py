@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlens.functions.time import FIRST_MICROS, HOUR, MICROS, bucket_number
-from sensorlens.sources.folders import exists, read_text, write_text
+from sensorlens.sources.folders import exists, file_system, read_text, write_text
 from sensorlens.sources.incremental import AppendTable
 from sensorlens.sources.messages import ARRIVAL_COLUMNS, MessageLog, count_arrivals
 from sensorlens.streaming.base import MicroBatchJob
@@ -33,10 +33,31 @@ class Tick(NamedTuple):
     latest: int = FIRST_MICROS
 
 
-def parts_between(table: AppendTable, first: int, last: int) -> list[int]:
-    """The partitions in a range. Only a long range, as at the start or after an outage, needs a listing."""
-    wanted = range(first, last + 1)
-    return list(wanted) if len(wanted) <= 24 else [part for part in table.parts() if part in wanted]
+class WaitingTable(AppendTable):
+    """Rows by period of time, which are needed only until the clock has passed their period."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, ts: str, period_seconds: int = HOUR):
+        super().__init__(spark, path, columns, bucket_number(ts, period_seconds))
+        self.period_seconds = period_seconds
+        self._inherited = set(self.parts())
+        self._retired_below: int | None = None
+
+    def period_at(self, micros: int) -> int:
+        return micros // (self.period_seconds * MICROS)
+
+    def read_periods(self, first: int, last: int, before: int | None = None) -> DataFrame:
+        """Only a long range of periods, as at the start or after an outage, needs a listing."""
+        wanted = range(first, last + 1)
+        return self.read(wanted if len(wanted) <= 24 else [part for part in self.parts() if part in wanted], before)
+
+    def retire_below(self, period: int) -> None:
+        """Remove the earlier periods whose folders this run made."""
+        if period != self._retired_below:
+            for part in set(self.parts()) - self._inherited:
+                if part < period:
+                    system, made_here = file_system(self.spark, f"{self.path}/part={part}")
+                    system.delete(made_here, True)
+            self._retired_below = period
 
 
 class ClockedJob(MicroBatchJob):
@@ -50,7 +71,7 @@ class ClockedJob(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._arrivals = AppendTable(spark, f"{location}/arrivals", ARRIVAL_COLUMNS, bucket_number("minute", HOUR))
+        self._arrivals = WaitingTable(spark, f"{location}/arrivals", ARRIVAL_COLUMNS, "minute")
 
     @abstractmethod
     def advance(self, arrived: DataFrame, tick: Tick) -> None:
@@ -72,8 +93,9 @@ class ClockedJob(MicroBatchJob):
         new = materialize(count_arrivals(arrived))
         self._arrivals.append(new, batch_id)
         latest = new.agg(F.greatest(F.max(F.unix_micros("last_ts")), F.lit(latest))).first()[0]
-        hours = parts_between(self._arrivals, before // (HOUR * MICROS), latest // (HOUR * MICROS))
-        backlog = self.log.backlog_start(new, self._arrivals.read(hours), before)
+        first_hour, last_hour = map(self._arrivals.period_at, (before, latest))
+        self._arrivals.retire_below(first_hour)
+        backlog = self.log.backlog_start(new, self._arrivals.read_periods(first_hour, last_hour), before)
         tick = Tick(batch_id, before, latest if backlog is None else max(before, min(backlog, latest)), latest)
         write_text(self.spark, self._slot(batch_id), json.dumps(tick))
         return tick

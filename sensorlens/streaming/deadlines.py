@@ -10,10 +10,9 @@ from sensorlens.functions.time import DAY, HOUR, MICROS, MINUTE, bucket_number,
 from sensorlens.operators.messages import decode
 from sensorlens.operators.scalograms import burst_energy
 from sensorlens.schemas import READING_COLUMNS, READINGS
-from sensorlens.sources.folders import file_system
 from sensorlens.sources.incremental import AppendTable, MergeTable, by_time, latest_by
 from sensorlens.sources.tables import by_device
-from sensorlens.streaming.clock import ClockedJob, Tick, parts_between
+from sensorlens.streaming.clock import ClockedJob, Tick, WaitingTable
 from sensorlens.streaming.windows import WINDOW_KEYS
 from sensorlens.workspace import materialize
 
@@ -35,43 +34,33 @@ class ClosedWindowStream(ClockedJob):
         self.grace_seconds = grace_seconds
         reading = READINGS.toDDL()
         energy = "device_id string, window_start timestamp, n_samples long, burst_energy double"
-        self.waiting = AppendTable(spark, f"{location}/waiting", reading, bucket_number("ts", window_seconds))
+        self.waiting = WaitingTable(spark, f"{location}/waiting", reading, "ts", window_seconds)
         self.late = AppendTable(spark, f"{location}/late", f"{reading}, broker_ts timestamp", by_time("broker_ts", DAY))
         self.energies = AppendTable(spark, f"{location}/energies", energy, by_time("window_start", DAY))
-        self._inherited: set[int] | None = None
-        self._emitted: dict[int, list[int]] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode(stream).select(*READING_COLUMNS, *_PLACE)
 
     def advance(self, arrived: DataFrame, tick: Tick) -> None:
-        self._retire(self._emitted.pop(tick.batch_id - 1, []))
+        first_closing, first_open = self._first_open(tick.before), self._first_open(tick.now)
+        self.waiting.retire_below(first_closing)
         closes = ((bucket_number("ts", self.window_seconds) + 1) * self.window_seconds + self.grace_seconds) * MICROS
         is_late = F.greatest(F.unix_micros("broker_ts"), F.lit(tick.before)) >= closes
         timely = arrived.where(is_usable() & ~is_late).select(*READING_COLUMNS)
         self.late.append(arrived.where(is_usable() & is_late), tick.batch_id)
         self.waiting.append(timely.where(closes > tick.now), tick.batch_id)
 
-        closing = parts_between(self.waiting, self._first_open(tick.before), self._first_open(tick.now) - 1)
-        if self._first_open(tick.before) < self._first_open(tick.now):
-            readings = timely.where(closes <= tick.now).unionByName(self.waiting.read(closing))
+        if first_closing < first_open:
+            waited = self.waiting.read_periods(first_closing, first_open - 1)
+            readings = timely.where(closes <= tick.now).unionByName(waited)
             windows = readings.withColumn("window_start", bucket_start("ts", self.window_seconds))
             self.energies.append(burst_energy(windows, WINDOW_KEYS), tick.batch_id)
-        self._emitted[tick.batch_id] = closing
 
     def result(self) -> DataFrame:
         return self.energies.read()
 
     def _first_open(self, micros: int) -> int:
-        return (micros // MICROS - self.grace_seconds) // self.window_seconds
-
-    def _retire(self, windows: list[int]) -> None:
-        """Remove the readings of windows whose micro-batch is committed, if this run made their folders."""
-        if self._inherited is None:
-            self._inherited = set(self.waiting.parts())
-        for window in set(windows) - self._inherited:
-            system, made_here = file_system(self.spark, f"{self.waiting.path}/part={window}")
-            system.delete(made_here, True)
+        return self.waiting.period_at(micros - self.grace_seconds * MICROS)
 
 
 class SilenceStream(ClockedJob):
@@ -86,7 +75,7 @@ class SilenceStream(ClockedJob):
         super().__init__(spark, location)
         self.patience_seconds = patience_seconds
         sign, seen = "device_id string, broker_ts timestamp", "device_id string, last_seen_ts timestamp"
-        self.waiting = AppendTable(spark, f"{location}/waiting", sign, bucket_number("broker_ts", HOUR))
+        self.waiting = WaitingTable(spark, f"{location}/waiting", sign, "broker_ts")
         last_sign = latest_by(["device_id"], "last_seen_ts")
         self.last_seen = MergeTable(spark, f"{location}/last_seen", seen, by_device(), last_sign)
         self.silences = MergeTable(
@@ -105,9 +94,10 @@ class SilenceStream(ClockedJob):
         ends = F.explode(F.array("first_seen_ts", "last_seen_ts")).alias("broker_ts")
         signs = materialize(self._stretches(arrived.where(F.isnotnull("device_id"))).select("device_id", ends))
         micros = F.unix_micros("broker_ts")
-        hours = parts_between(self.waiting, before // (HOUR * MICROS), now // (HOUR * MICROS))
-        due = signs.unionByName(self.waiting.read(hours, batch_id).where(micros > before)).where(micros <= now)
-        stretches = materialize(self._stretches(due))
+        first_hour, last_hour = map(self.waiting.period_at, (before, now))
+        self.waiting.retire_below(first_hour)
+        waited = self.waiting.read_periods(first_hour, last_hour, batch_id).where(micros > before)
+        stretches = materialize(self._stretches(signs.unionByName(waited).where(micros <= now)))
         if now < tick.latest:
             self.waiting.append(signs.where(micros > now), batch_id)
 
