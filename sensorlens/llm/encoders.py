@@ -1,14 +1,13 @@
 """Public tokenizers behind one interface: count a text's tokens, and tell where a chunk may be spliced.
 
-A boundary is *stable* if no token can reach across it, whatever lies beyond the chunk's ends. Encoders hold only
-their file's content, so that they travel to the tasks, and load it on first use.
+A boundary is *stable* if no token can reach across it, whatever lies beyond the chunk's ends.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +16,7 @@ import tiktoken
 import tokenizers
 
 from sensorlens.llm.word_splitting import SPLIT_PATTERN
+from sensorlens.operators.tensors import per_task
 
 # The number of a chunk's tokens, and for each stable boundary its character offset and the tokens before it.
 Encoded = tuple[int, list[tuple[int, int]]]
@@ -25,19 +25,22 @@ Encoded = tuple[int, list[tuple[int, int]]]
 _UNSAFE_WORDS = 2
 
 
-@dataclass
 class WordEncoder:
     """A file of the ``tokenizers`` library. It encodes word by word, so the starts of its words are stable."""
 
-    definition: str
+    def __init__(self, definition: bytes):
+        settings = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
+        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._tokenizer = per_task(lambda: tokenizers.Tokenizer.from_str(json.dumps(settings)))
+        self._ranked = per_task(lambda: _as_ranks(settings))
 
     def count(self, text: str) -> int:
-        if self._ranked and not any(token in text for token in self._added_tokens):
-            return len(self._ranked.encode_ordinary(text))
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
+        if self._ranked() and not any(token in text for token in self._added_tokens):
+            return len(self._ranked().encode_ordinary(text))
+        return len(self._tokenizer().encode(text, add_special_tokens=False))
 
     def encode_chunk(self, text: str) -> Encoded:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        encoding = self._tokenizer().encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
         margin = max(map(len, self._added_tokens), default=0)
         starts = [
@@ -47,42 +50,14 @@ class WordEncoder:
         ]
         return len(words), starts[_UNSAFE_WORDS:-_UNSAFE_WORDS]
 
-    @cached_property
-    def _settings(self) -> dict:
-        return json.loads(self.definition) | {"truncation": None, "padding": None, "post_processor": None}
-
-    @cached_property
-    def _added_tokens(self) -> list[str]:
-        return [token["content"] for token in self._settings["added_tokens"]]
-
-    @cached_property
-    def _tokenizer(self) -> tokenizers.Tokenizer:
-        return tokenizers.Tokenizer.from_str(json.dumps(self._settings))
-
-    @cached_property
-    def _ranked(self) -> tiktoken.Encoding | None:
-        """A plain byte-level BPE as ranks, which gives the same tokens five times as fast but has no offsets."""
-        model, splitter = self._settings["model"], self._settings["pre_tokenizer"] or {}
-        extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        plain_model = model.get("type") == "BPE" and not any(model.get(option) for option in extras)
-        plain_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not (plain_model and plain_words) or splitter["add_prefix_space"] or self._settings["normalizer"]:
-            return None
-        # Such files write printable bytes as themselves, and the others as the characters from 256 on.
-        alphabet = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        hidden = dict(enumerate((value for value in range(256) if chr(value) not in alphabet), start=256))
-        tokens = [*alphabet, *("".join(merge).replace(" ", "") for merge in model["merges"])]
-        ranks = {token.translate(hidden).encode("latin-1"): rank for rank, token in enumerate(tokens)}
-        if len(ranks) < len(tokens) or not model["vocab"].keys() >= set(alphabet):
-            return None
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-@dataclass
+
 class PieceEncoder:
     """A SentencePiece model. A boundary is stable if no piece has its two characters side by side."""
 
-    model: bytes
+    def __init__(self, model: bytes):
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = map(self._processor.id_to_piece, range(self._processor.get_piece_size()))
+        self._joined_characters = {pair for piece in pieces for pair in pairwise(piece)}
 
     def count(self, text: str) -> int:
         return len(self._processor.encode(text))
@@ -101,23 +76,32 @@ class PieceEncoder:
         ]
         return len(ids), starts[_UNSAFE_WORDS:-_UNSAFE_WORDS]
 
-    @cached_property
-    def _processor(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
-
-    @cached_property
-    def _joined_characters(self) -> set[tuple[str, str]]:
-        pieces = map(self._processor.id_to_piece, range(self._processor.get_piece_size()))
-        return {pair for piece in pieces for pair in pairwise(piece)}
-
 
 Encoder = WordEncoder | PieceEncoder
 
 
-def load_encoder(path: str) -> Encoder:
+def load_encoder(path: str) -> Callable[[], Encoder]:
+    """A getter that carries the file's content to the tasks, and builds the encoder once in each."""
     file = Path(path)
-    if file.suffix == ".json":
-        return WordEncoder(file.read_text(encoding="utf-8"))
-    if file.suffix == ".model":
-        return PieceEncoder(file.read_bytes())
-    raise ValueError(f"{path} is neither a .json file of tokenizers nor a SentencePiece .model")
+    kind = {".json": WordEncoder, ".model": PieceEncoder}.get(file.suffix)
+    if kind is None:
+        raise ValueError(f"{path} is neither a .json file of tokenizers nor a SentencePiece .model")
+    return per_task(partial(kind, file.read_bytes()))
+
+
+def _as_ranks(settings: dict) -> tiktoken.Encoding | None:
+    """A plain byte-level BPE as ranks, which gives the same tokens five times as fast but has no offsets."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    plain_model = model.get("type") == "BPE" and not any(model.get(option) for option in extras)
+    plain_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not (plain_model and plain_words) or splitter["add_prefix_space"] or settings["normalizer"]:
+        return None
+    # Such files write printable bytes as themselves, and the others as the characters from 256 on.
+    alphabet = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    hidden = dict(enumerate((value for value in range(256) if chr(value) not in alphabet), start=256))
+    tokens = [*alphabet, *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    ranks = {token.translate(hidden).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+    if len(ranks) < len(tokens) or not model["vocab"].keys() >= set(alphabet):
+        return None
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

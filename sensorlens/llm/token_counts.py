@@ -8,7 +8,7 @@ wider overlaps, in the worst case as a single chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -39,7 +39,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 3
     encoder = load_encoder(tokenizer_path)
 
     def count_whole(texts: pa.Array) -> pa.Array:
-        return pa.array([encoder.count(text.as_py().decode(errors="replace")) for text in texts], pa.int64())
+        return pa.array([encoder().count(text.as_py().decode(errors="replace")) for text in texts], pa.int64())
 
     rows = shelve(documents, *document_key(), text_bytes()).withColumn("n_bytes", F.octet_length("data").cast("long"))
     short, long = rows.where(F.col("n_bytes") <= chunk_chars), rows.where(F.col("n_bytes") > chunk_chars)
@@ -49,7 +49,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 3
     return unshelve(counted, *results).union(unshelve(long.join(spliced, list(DOCUMENT_KEY)), *results))
 
 
-def _count_in_chunks(texts: DataFrame, encoder: Encoder, chunk_chars: int, overlap: int) -> DataFrame:
+def _count_in_chunks(texts: DataFrame, encoder: Callable[[], Encoder], chunk_chars: int, overlap: int) -> DataFrame:
     pending, finished = texts, []
     while True:
         stride = max(chunk_chars, overlap)
@@ -89,14 +89,16 @@ def _cut(batches: Iterable[pa.RecordBatch], stride: int, overlap: int) -> Iterat
         yield batch.select(DOCUMENT_KEY).take(rows).append_column("start", starts).append_column("data", contents)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, overlap: int) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], overlap: int
+) -> Iterator[pa.RecordBatch]:
     """By their offset in the document, the stable boundaries in a chunk's overlaps with the tokens outside them."""
     boundary_map = pa.map_(pa.int64(), pa.int64())
     for batch in bounded_batches(batches, _BATCH_BYTES):
         counts, heads, tails = [], [], []
         for start, data in zip(batch["start"].to_pylist(), batch["data"].to_pylist()):
             text = data.decode()
-            n_tokens, boundaries = encoder.encode_chunk(text)
+            n_tokens, boundaries = encoder().encode_chunk(text)
             counts.append(n_tokens)
             heads.append({start + at: before for at, before in boundaries if at < overlap})
             tails.append({start + at: n_tokens - before for at, before in boundaries if at >= len(text) - overlap})

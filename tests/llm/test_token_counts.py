@@ -52,4 +52,4 @@ def test_counting_by_ranks_agrees_with_the_library_across_unicode():
     characters = [chr(code) for code in (*range(0x3100), *range(0x3100, 0x32000, 11)) if not 0xD800 <= code < 0xE000]
     for start in range(0, len(characters), 20):
         text = "".join(f"a{char}'s 1{char}\n\n{char} " for char in characters[start : start + 20])
-        assert encoder.count(text) == count(text), ascii(text)
+        assert encoder().count(text) == count(text), ascii(text)
