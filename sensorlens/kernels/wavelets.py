@@ -13,8 +13,7 @@ _TILE = 4600
 _CHUNK = 256
 _FFT_VALUES = 2**16
 
-# A place is quiet if a sample this near is below this share of its channel's peak. One loud neighbour proves
-# nothing, since a filter may have a zero tap just there.
+# A place is quiet if the samples this near to it stay below this share of their channel's peak.
 _QUIET_DISTANCE = 3
 _QUIET_SHARE = 1e-5
 
@@ -81,8 +80,14 @@ class FilterBank:
         magnitudes = np.abs(samples)
         is_faint = magnitudes < _QUIET_SHARE * magnitudes.max(axis=1, keepdims=True)
         own = slice(lead, lead + tile.shape[2])
-        for channel in np.flatnonzero(is_faint.any(axis=1)):
-            is_quiet = _any_within(is_faint[channel], _QUIET_DISTANCE)[own]
+        near = slice(self.reach - _QUIET_DISTANCE, self.reach + _QUIET_DISTANCE + 1)
+        # A filter with a zero tap near its centre can miss a loud neighbour, so one faint neighbour must do.
+        has_blind_spot = not self._taps()[:, near].all()
+        for channel in np.flatnonzero(is_faint.sum(axis=1) > (0 if has_blind_spot else _QUIET_DISTANCE)):
+            if has_blind_spot:
+                is_quiet = _any_within(is_faint[channel], _QUIET_DISTANCE)[own]
+            else:
+                is_quiet = ~_any_within(~is_faint[channel], _QUIET_DISTANCE)[own]
             np.copyto(tile[channel], 0, where=is_quiet)
             heard = np.flatnonzero(is_quiet & _any_within(samples[channel] != 0, self.reach)[own])
             windows = sliding_window_view(np.pad(samples[channel], self.reach), 2 * self.reach + 1)
