@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.llm.arrays import BYTE_CODES, bounded_batches, flat_bytes, rolling_hashes, subdivide
@@ -65,13 +65,17 @@ def remove_repeated_chunks(documents: DataFrame, min_run: int = 100, chunking: C
         .agg(F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("place"))
         .select("place.*")
     )
-    originals = stage(spans_by_document(earliest, "originals"))
-    rows = shelve(documents, *document_key(), text_bytes())
-    repeats = subtract(F.array(span(F.lit(0), F.octet_length("data"))), F.col("originals"))
-    return cut_out(
-        rows.join(originals, list(DOCUMENT_KEY), "left"),
-        F.filter(repeats, lambda run: run["end"] - run["start"] >= min_run),
-    )
+
+    def long_enough(runs: Column) -> Column:
+        return F.filter(runs, lambda run: run["end"] - run["start"] >= min_run)
+
+    # Only the long gaps between originals are stored. The last is open-ended until it meets its text.
+    everything = F.array(span(F.lit(0), F.lit(2**31 - 1)))
+    gaps = long_enough(subtract(everything, F.col("originals"))).alias("gaps")
+    stored = stage(spans_by_document(earliest, "originals").select(*DOCUMENT_KEY, gaps))
+    rows = shelve(documents, *document_key(), text_bytes()).withColumn("n_bytes", F.octet_length("data"))
+    runs = F.transform(F.coalesce("gaps", everything), lambda gap: span(gap["start"], F.least(gap["end"], "n_bytes")))
+    return cut_out(rows.join(stored, list(DOCUMENT_KEY), "left"), long_enough(runs))
 
 
 def _chunk(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
