@@ -19,10 +19,16 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# The kernels make and drop arrays of some megabytes all the time. With these limits the C library reuses that memory,
+# instead of returning it to the system and faulting it in again.
+WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 * 2**20), "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("sensorlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark.sparkContext.environment = WORKER_ENVIRONMENT | spark.sparkContext.environment
+    return spark
