@@ -2,7 +2,7 @@
 
 The graph is contracted step by step, after Bögeholz, Brand and Todor, "In-database Connected Component Analysis"
 (2020): every node is replaced by whichever of itself and its neighbours hashes lowest. That takes a logarithmic
-number of steps even for long chains, and a hub costs no more than a partial aggregate.
+number of steps even for long chains, and a hub meets only partial aggregates and salted joins.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.llm.staging import stage, stage_table
+from sensorlens.operators.skew import join_lookup
 from sensorlens.workspace import scratch_folder
 
 LINKS_PER_TASK = 200_000
@@ -37,11 +38,11 @@ def component_minima(nodes: DataFrame, links: DataFrame, links_per_task: int = L
                 break
         labels = links.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
         for renaming in reversed(renamings):
-            labels = renaming.join(labels.toDF("label", "final"), "label", "left")
+            labels = join_lookup(renaming, labels.toDF("label", "final"), ["label"], "left")
             labels = labels.select("node", F.coalesce("final", "label").alias("label"))
         members = stage(labels.join(nodes.select("node", "value"), "node"))
     minima = members.groupBy("label").agg(F.min("value").alias("least"))
-    return members.join(minima, "label").select("node", "least")
+    return join_lookup(members, minima, ["label"]).select("node", "least")
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -67,9 +68,9 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
+    half_renamed = join_lookup(links, renaming.toDF("node", "first"), ["node"])
     return (
-        links.join(renaming.toDF("node", "first"), "node")
-        .join(renaming.toDF("other", "second"), "other")
+        join_lookup(half_renamed, renaming.toDF("other", "second"), ["other"])
         .where(F.col("first") != F.col("second"))
         .select(F.least("first", "second").alias("node"), F.greatest("first", "second").alias("other"))
         .distinct()
