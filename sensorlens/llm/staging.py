@@ -27,7 +27,8 @@ _TABLE_OPTIONS = {
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a result into a reliable checkpoint."""
     with _releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+        # Spark reads the setting when a DataFrame is made, so a new one is needed.
+        return materialize(frame.select("*"))
 
 
 def stage_table(frame: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """What all operators promise: empty tables, null rows, clashing column names and plans without surprises."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from sensorlens.llm.mixing import mix_sources, plan_mix
 from sensorlens.llm.ngram_scoring import score_documents
 from sensorlens.llm.quality import judge_quality
 from sensorlens.llm.simhash import drop_near_duplicates
+from sensorlens.llm.staging import stage, stage_table
 from sensorlens.llm.suffix_dedup import remove_repeats
 from sensorlens.llm.token_counts import count_tokens
 from sensorlens.llm.url_filter import judge_urls
@@ -60,6 +64,21 @@ def test_built_in_operators_neither_run_python_nor_shuffle_their_rows(spark, cor
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "hashpartitioning", "Cartesian"))
 
 
+def test_a_stored_step_releases_its_shuffle_files(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before, shuffled = shuffle_files(), spark.range(1000).repartition(3)
+    stored = [stage(shuffled), stage_table(shuffled, str(tmp_path / "table"))]
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert [len(table.collect()) for table in stored] == [1000, 1000]
+
+
 def test_results_can_be_read_again_after_their_steps_are_released(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     result = remove_repeats(frame(spark, [(1, "ab" * 90), (2, "ab" * 60)], "doc_id long, text string"))
