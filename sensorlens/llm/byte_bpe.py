@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,14 @@ from pyspark.sql import functions as F
 from sensorlens.functions.columns import evaluate_once
 from sensorlens.llm.arrays import bounded_batches, offsets_of
 from sensorlens.llm.columns import bind, shelve, unshelve, whole_text
-from sensorlens.llm.staging import stage
+from sensorlens.llm.staging import stage, stage_table
 from sensorlens.llm.word_splitting import split_words
 from sensorlens.operators.skew import task_count
+from sensorlens.workspace import scratch_folder
 
 DICTIONARY_BYTES = 32 * 2**20
 
-_RANKS_PER_BUCKET = 4
+_MERGES_PER_BUCKET = 4
 _BATCH_BYTES = 2**22
 _FOLDS_PER_TASK = 100_000
 _SEGMENTS = "array<struct<ids: array<int>, rare_word: binary>>"
@@ -56,18 +59,19 @@ class Vocabulary:
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
-    @property
+    @cached_property
     def size(self) -> int:
         return max(self.ranks.values()) + 1
 
     def encode_word(self, word: Column) -> Column:
         """The IDs of one non-empty word, given as binary."""
-        single_bytes = F.transform(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), lambda digits: F.unhex(digits))
+        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
+        byte_array = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
         return F.aggregate(
             F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(self.size))),
-            F.struct(single_bytes.alias("pieces"), F.lit(False).alias("done")),
-            lambda state, _: F.when(state["done"], state).otherwise(self._merge_lowest(state["pieces"])),
-            lambda state: F.transform(state["pieces"], lambda piece: self._rank(piece)),
+            F.struct(byte_array.alias("ids"), F.lit(False).alias("done")),
+            lambda state, _: F.when(state["done"], state).otherwise(self._merge_lowest(state["ids"])),
+            lambda state: state["ids"],
         )
 
     def decode(self, ids: Column) -> Column:
@@ -75,40 +79,48 @@ class Vocabulary:
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
         return concatenate_pieces(ids, [by_rank.get(rank) for rank in range(self.size)])
 
-    def _merge_lowest(self, pieces: Column) -> Column:
+    def _merge_lowest(self, ids: Column) -> Column:
         """One step of the fold: merge the pair with the lowest rank wherever it occurs, from the left."""
 
-        def merged(roles: Column) -> Column:
-            joined = F.transform(
-                pieces, lambda piece, at: F.when(roles[at] == "L", F.concat(piece, pieces[at + 1])).otherwise(piece)
-            )
-            return F.filter(joined, lambda _, at: roles[at] != "R")
-
         def step(ranks: Column, lowest: Column) -> Column:
-            # Matches of a pattern cannot overlap, which settles runs of one piece: xxxxx becomes LRLRx.
+            def merged(roles: Column) -> Column:
+                replaced = F.transform(ids, lambda token, at: F.when(roles[at] == "L", lowest).otherwise(token))
+                return F.filter(replaced, lambda _, at: roles[at] != "R")
+
+            # Matches of a pattern cannot overlap, which settles runs of one token: xxxx- becomes LRLR-.
             marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-")), "")
-            roles = F.split(F.regexp_replace(marks, "x.", "LR"), "")
-            after = F.when(lowest.isNull(), pieces).otherwise(bind(roles, merged))
-            return F.struct(after.alias("pieces"), lowest.isNull().alias("done"))
+            after = bind(F.split(F.regexp_replace(marks, "x.", "LR"), ""), merged)
+            return F.struct(F.when(lowest.isNull(), ids).otherwise(after).alias("ids"), lowest.isNull().alias("done"))
 
-        pairs = F.transform(pieces, lambda piece, at: F.concat(piece, F.get(pieces, at + 1)))
-        pair_ranks = F.transform(pairs, lambda pair: self._rank(pair))
+        pairs = F.transform(ids, lambda token, at: token.cast("long") * self.size + F.get(ids, at + 1))
+        pair_ranks = F.transform(pairs, lambda pair: self._rank_maps[(pair % self._n_buckets).cast("int")][pair])
         return bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), lambda lowest: step(ranks, lowest)))
 
-    def _rank(self, piece: Column) -> Column:
-        return self._rank_maps[(F.crc32(piece) % self._n_buckets).cast("int")][F.hex(piece)]
-
     @property
     def _n_buckets(self) -> int:
-        return len(self.ranks) // _RANKS_PER_BUCKET
+        return 2 ** (self.size // _MERGES_PER_BUCKET).bit_length() - 1
 
     @cached_property
     def _rank_maps(self) -> Column:
-        """The literal rank map. Spark searches a map from end to end, so it is an array of small maps by hash."""
+        """The literal map from pairs of IDs to ranks. Spark scans a map's keys, so it is an array of small maps."""
         buckets = [{} for _ in range(self._n_buckets)]
-        for piece, rank in self.ranks.items():
-            buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
-        return _literal(buckets, "array<map<string, int>>")
+        for token, rank in self.ranks.items():
+            if len(token) > 1:
+                left, right = self._last_merge(token)
+                pair = self.ranks[left] * self.size + self.ranks[right]
+                buckets[pair % len(buckets)][pair] = rank
+        return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+
+    def _last_merge(self, token: bytes) -> list[bytes]:
+        """The two tokens that this one is made of. A rank file leaves them to be worked out."""
+        parts = [bytes([value]) for value in token]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            at = ranks.index(min(ranks))
+            if ranks[at] == math.inf:
+                raise ValueError(f"No sequence of merges leads to the token {token!r}")
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
 
 
 def concatenate_pieces(ids: Column, pieces: Sequence[bytes | None]) -> Column:
@@ -129,11 +141,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, dictionary_bytes: int =
     ``dictionary_bytes`` bounds the broadcast words, whose IDs take at most four times as much again; it does not
     change the result.
     """
-    spark = documents.sparkSession
     data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
     words = _frequent_words(documents.select(data), dictionary_bytes)
-    encoded = words.withColumn("ids", vocabulary.encode_word(F.col("word")))
-    dictionary = spark.sparkContext.broadcast(encoded.toArrow().combine_chunks())
+    dictionary = _broadcast_compressed(words.withColumn("ids", vocabulary.encode_word(F.col("word"))))
 
     texts = shelve(documents, data, without="text")
     schema = texts.drop("data").withColumn("segments", F.lit(None).cast(_SEGMENTS)).schema
@@ -170,6 +180,15 @@ def _frequent_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     return words.repartition(task_count(texts.sparkSession, n_words, _FOLDS_PER_TASK))
 
 
+def _broadcast_compressed(table: DataFrame) -> Broadcast:
+    """A small table as the content of its Parquet files, which only the tasks unpack."""
+    spark = table.sparkSession
+    with scratch_folder(spark, "dictionary") as folder:
+        stage_table(table, f"{folder}/words")
+        files = spark.read.format("binaryFile").load(f"{folder}/words").select("content")
+        return spark.sparkContext.broadcast([file.content for file in files.toLocalIterator()])
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         words, occurrences = split_words(batch["data"]).flatten().value_counts().flatten()
@@ -177,21 +196,28 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _look_up_words(batches: Iterable[pa.RecordBatch], dictionary: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text as segments: the IDs of a run of known words, then the rare word or the end that stops the run."""
+    table = pa.concat_tables(pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in dictionary.value)
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        lists = split_words(batch["data"]).cast(pa.list_(pa.binary()))
-        words, text_ends = lists.flatten(), lists.offsets.to_numpy()[1:]
-        # Only the entries that the batch needs are hashed, and only its distinct words are looked up.
-        coded = words.dictionary_encode()
-        needed = dictionary.value.filter(pc.is_in(dictionary.value["word"], value_set=coded.dictionary))
-        entries = pc.index_in(coded.dictionary, value_set=needed["word"].combine_chunks())
-        known = needed["ids"].combine_chunks().take(entries).take(coded.indices)
-        id_offsets = offsets_of(known.value_lengths().fill_null(0).to_numpy())
-
-        stops = np.concatenate([text_ends, np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))])
-        order = stops.argsort(kind="stable")
-        stops, ends_text = stops[order], order < len(text_ends)
-        runs = pa.ListArray.from_arrays(id_offsets[np.append(0, stops)], known.flatten())
-        segments = pa.StructArray.from_arrays([runs, words.take(pa.array(stops, mask=ends_text))], ["ids", "rare_word"])
-        by_text = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ends_text) + 1), segments)
-        yield batch.drop_columns("data").append_column("segments", by_text)
+        yield batch.drop_columns("data").append_column("segments", _segments(batch["data"], table))
+    # Spark reuses this process for other work, and Arrow would keep the memory for itself.
+    del table
+    pa.default_memory_pool().release_unused()
+
+
+def _segments(texts: pa.Array, dictionary: pa.Table) -> pa.ListArray:
+    """Each text as segments: the IDs of a run of known words, then the rare word or the end that stops the run."""
+    lists = split_words(texts).cast(pa.list_(pa.binary()))
+    words, text_ends = lists.flatten(), lists.offsets.to_numpy()[1:]
+    # Only the entries that these texts need are hashed, and only their distinct words are looked up.
+    coded = words.dictionary_encode()
+    needed = dictionary.filter(pc.is_in(dictionary["word"], value_set=coded.dictionary))
+    entries = pc.index_in(coded.dictionary, value_set=needed["word"].combine_chunks())
+    known = needed["ids"].combine_chunks().take(entries).take(coded.indices)
+    id_offsets = offsets_of(known.value_lengths().fill_null(0).to_numpy())
+
+    stops = np.concatenate([text_ends, np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))])
+    order = stops.argsort(kind="stable")
+    stops, ends_text = stops[order], order < len(text_ends)
+    runs = pa.ListArray.from_arrays(id_offsets[np.append(0, stops)], known.flatten())
+    segments = pa.StructArray.from_arrays([runs, words.take(pa.array(stops, mask=ends_text))], ["ids", "rare_word"])
+    return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ends_text) + 1), segments)
