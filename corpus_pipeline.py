@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from sensorlens.llm.byte_bpe import encode
 from sensorlens.llm.mixing import mix_sources
 from sensorlens.llm.quality import judge_quality
-from sensorlens.llm.queries import (
-    read_corpus_table,
-    rules_from_labels,
-    standard_mix,
-    standard_vocabulary,
-    token_digests,
-)
+from sensorlens.llm.queries import read_corpus_table, rules_from_labels, standard_mix, standard_vocabulary
 from sensorlens.llm.simhash import drop_near_duplicates
 from sensorlens.llm.suffix_dedup import remove_repeats
 from sensorlens.workspace import new_folder
@@ -52,10 +46,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids``, with their number and the digests of a round trip."""
+    """Replace each row's text by its token ``ids``, with their number and the digest of what they decode to."""
     vocabulary = standard_vocabulary()
     encoded = encode(docs.select("doc_id", "text", "lang", "source"), vocabulary)
-    return encoded.select("doc_id", *token_digests(vocabulary), "lang", "source", "ids")
+    decoded = vocabulary.decode(F.col("ids"))
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)})
 
 
 STAGES = [
