@@ -72,7 +72,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token IDs and of the bytes that they decode to."""
     vocabulary = standard_vocabulary()
     encoded = encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", *token_digests(vocabulary))
+    return encoded.select("doc_id", *_token_digests(vocabulary))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def rules_from_labels(spark: SparkSession, data_dir: str) -> DecisionList:
     return learn_quality_rules(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 
-def token_digests(vocabulary: Vocabulary) -> list[Column]:
+def _token_digests(vocabulary: Vocabulary) -> list[Column]:
     """The number of ``ids``, and the SHA-256 of them as little-endian 32-bit integers and of their decoded bytes."""
     ids = F.col("ids")
     packed = concatenate_pieces(ids, [token.to_bytes(4, "little") for token in range(vocabulary.size)])
