@@ -3,6 +3,10 @@
 The fold over the ranked merges runs once for each distinct word that the corpus repeats, and the results are
 broadcast as a dictionary of bounded size. A rarer word goes through the same fold where it stands. No text is
 shuffled, and the token order never has to be restored.
+
+A fold passes over its word once for each distinct merge in it. Words are therefore cut first at their seams, which no
+token reaches across. Scripts without spaces, where nearly every word is long and unique, then fall into short parts
+that repeat.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from sensorlens.workspace import scratch_folder
 DICTIONARY_BYTES = 32 * 2**20
 
 _MERGES_PER_BUCKET = 4
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 _FOLDS_PER_TASK = 100_000
 _SEGMENTS = "array<struct<ids: array<int>, rare_word: binary>>"
 
@@ -63,6 +67,12 @@ class Vocabulary:
     def size(self) -> int:
         return max(self.ranks.values()) + 1
 
+    @cached_property
+    def seams(self) -> np.ndarray:
+        """For each two bytes, whether no token has them side by side, so that no merge can ever join them."""
+        joined = {pair for token in self.ranks for pair in pairwise(token)}
+        return np.array([[(left, right) not in joined for right in range(256)] for left in range(256)])
+
     def encode_word(self, word: Column) -> Column:
         """The IDs of one non-empty word, given as binary."""
         byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
@@ -142,12 +152,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, dictionary_bytes: int =
     change the result.
     """
     data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
-    words = _frequent_words(documents.select(data), dictionary_bytes)
+    words = _frequent_words(documents.select(data), vocabulary.seams, dictionary_bytes)
     dictionary = _broadcast_compressed(words.withColumn("ids", vocabulary.encode_word(F.col("word"))))
 
     texts = shelve(documents, data, without="text")
     schema = texts.drop("data").withColumn("segments", F.lit(None).cast(_SEGMENTS)).schema
-    segmented = texts.mapInArrow(partial(_look_up_words, dictionary=dictionary), schema)
+    segmented = texts.mapInArrow(partial(_look_up_words, seams=vocabulary.seams, dictionary=dictionary), schema)
 
     def ids_of(segment: Column) -> Column:
         completed = F.concat(segment["ids"], vocabulary.encode_word(segment["rare_word"]))
@@ -161,10 +171,10 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _frequent_words(texts: DataFrame, max_bytes: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, seams: np.ndarray, max_bytes: int) -> DataFrame:
     """The repeated words, from the most frequent down to the lowest count whose words all fit in ``max_bytes``."""
     counts = stage(
-        texts.mapInArrow(_count_words, "word binary, occurrences long")
+        texts.mapInArrow(partial(_count_words, seams=seams), "word binary, occurrences long")
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("occurrences"))).alias("level"))
         .where(F.col("level") > 0)
@@ -189,24 +199,26 @@ def _broadcast_compressed(table: DataFrame) -> Broadcast:
         return spark.sparkContext.broadcast([file.content for file in files.toLocalIterator()])
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch], seams: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        words, occurrences = split_words(batch["data"]).flatten().value_counts().flatten()
+        words, occurrences = split_words(batch["data"], seams).flatten().value_counts().flatten()
         yield pa.record_batch({"word": words.cast(pa.binary()), "occurrences": occurrences})
 
 
-def _look_up_words(batches: Iterable[pa.RecordBatch], dictionary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _look_up_words(
+    batches: Iterable[pa.RecordBatch], seams: np.ndarray, dictionary: Broadcast
+) -> Iterator[pa.RecordBatch]:
     table = pa.concat_tables(pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in dictionary.value)
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        yield batch.drop_columns("data").append_column("segments", _segments(batch["data"], table))
+        yield batch.drop_columns("data").append_column("segments", _segments(split_words(batch["data"], seams), table))
     # Spark reuses this process for other work, and Arrow would keep the memory for itself.
     del table
     pa.default_memory_pool().release_unused()
 
 
-def _segments(texts: pa.Array, dictionary: pa.Table) -> pa.ListArray:
+def _segments(split_texts: pa.LargeListArray, dictionary: pa.Table) -> pa.ListArray:
     """Each text as segments: the IDs of a run of known words, then the rare word or the end that stops the run."""
-    lists = split_words(texts).cast(pa.list_(pa.binary()))
+    lists = split_texts.cast(pa.list_(pa.binary()))
     words, text_ends = lists.flatten(), lists.offsets.to_numpy()[1:]
     # Only the entries that these texts need are hashed, and only their distinct words are looked up.
     coded = words.dictionary_encode()

@@ -23,8 +23,11 @@ _WHITE_SPACE = 1
 _KINDS = {r"\s": _WHITE_SPACE, r"\p{L}": 2, r"\p{N}": 3}
 
 
-def split_words(texts: pa.Array) -> pa.LargeListArray:
-    """The matches of ``SPLIT_PATTERN`` in each text of valid UTF-8, as bytes."""
+def split_words(texts: pa.Array, seams: np.ndarray | None = None) -> pa.LargeListArray:
+    """The matches of ``SPLIT_PATTERN`` in each text of valid UTF-8, as bytes.
+
+    Given a 256 x 256 table of ``seams``, a match is also cut between any two bytes for which that holds true.
+    """
     data, offsets = flat_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = True
@@ -47,6 +50,8 @@ def split_words(texts: pa.Array) -> pa.LargeListArray:
             matched = matched[data[matched] == letter] + 1
         is_start[matched - len(ending)], is_start[matched] = False, True
 
+    if seams is not None:
+        is_start[1:-1] |= seams.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     starts = np.flatnonzero(is_start)
     flat = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
     return pa.LargeListArray.from_arrays(starts.searchsorted(offsets), flat)
