@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sensorlens.llm.arrays import BYTE_CODES, bounded_batches, flat_bytes, rolling_hashes, subdivide
 from sensorlens.llm.columns import DOCUMENT_KEY, document_key, shelve, text_bytes
 from sensorlens.llm.spans import cut_out, span, spans_by_document, subtract
-from sensorlens.llm.staging import stage
+from sensorlens.llm.staging import stage, stage_table
+from sensorlens.workspace import scratch_folder
 
 _GEAR = BYTE_CODES.astype(np.uint16)
 _GEAR_BITS = 16
@@ -72,7 +73,10 @@ def remove_repeated_chunks(documents: DataFrame, min_run: int = 100, chunking: C
     # Only the long gaps between originals are stored. The last is open-ended until it meets its text.
     everything = F.array(span(F.lit(0), F.lit(2**31 - 1)))
     gaps = long_enough(subtract(everything, F.col("originals"))).alias("gaps")
-    stored = stage(spans_by_document(earliest, "originals").select(*DOCUMENT_KEY, gaps))
+    with scratch_folder(documents.sparkSession, "chunks") as folder:
+        # The table lets the shuffle by digest go before the one by document begins.
+        originals = stage_table(earliest, f"{folder}/originals")
+        stored = stage(spans_by_document(originals, "originals").select(*DOCUMENT_KEY, gaps))
     rows = shelve(documents, *document_key(), text_bytes()).withColumn("n_bytes", F.octet_length("data"))
     runs = F.transform(F.coalesce("gaps", everything), lambda gap: span(gap["start"], F.least(gap["end"], "n_bytes")))
     return cut_out(rows.join(stored, list(DOCUMENT_KEY), "left"), long_enough(runs))
