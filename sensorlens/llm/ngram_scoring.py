@@ -32,7 +32,8 @@ from sensorlens.llm.staging import stage, stage_table
 from sensorlens.workspace import scratch_folder
 
 _BLOCKS = "doc_ids array<long>, lengths array<int>, n_words long, vocabulary binary, words binary"
-_EXPLODED = "block long, partition long, grams array<long>, counts array<long>"
+_EXPLODED = "block long, partition long, grams array<long>"
+_TALLIED = f"{_EXPLODED}, counts array<int>"
 _COUNTS = "partition long, grams array<long>, counts array<long>"
 _JOINED = "block long, partition long, counts array<long>"
 _SCORES = "doc_id long, n_words long, n_unseen long, log10_score double"
@@ -87,11 +88,9 @@ def score_documents(
         for first in range(0, n_partitions, per_wave):
             explode = partial(_explode, order=order, n_partitions=n_partitions, wave=range(first, first + per_wave))
             # An n-gram that occurs once occurs in no other document, so leaving it out changes nothing.
-            counts = _count_table(counted.mapInArrow(explode, _EXPLODED), min_count=2 if leave_out else 1)
-            counts = stage_table(counts, f"{folder}/counts-{first}")
-            exploded = blocks.mapInArrow(explode, _EXPLODED).drop("counts")
-            matches = exploded.groupBy("partition").cogroup(counts.groupBy("partition")).applyInArrow(_join, _JOINED)
-            joined.append(stage_table(matches, f"{folder}/joined-{first}"))
+            counts = _count_table(counted.mapInArrow(explode, _TALLIED), min_count=2 if leave_out else 1)
+            exploded = blocks.mapInArrow(partial(explode, with_counts=False), _EXPLODED)
+            joined.append(_look_up(exploded, counts, f"{folder}/joined-{first}"))
 
         def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _score_block(block, counts, order, backoff, n_counted, leave_out)
@@ -140,8 +139,10 @@ def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Iterator[tuple[np.n
             grams = (context ^ context >> 29) + words
 
 
-def _explode(batches: Iterable[pa.RecordBatch], order: int, n_partitions: int, wave: range) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams with their counts, in ascending order. A partition is a range of hashes."""
+def _explode(
+    batches: Iterable[pa.RecordBatch], order: int, n_partitions: int, wave: range, with_counts: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams in ascending order, and their counts. A partition is a range of hashes."""
     width = 2**63 // n_partitions + 1
     low, high = (np.uint64(min(2 * width * bound - end, 2**64 - 1)) for bound, end in ((wave.start, 0), (wave.stop, 1)))
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -149,14 +150,14 @@ def _explode(batches: Iterable[pa.RecordBatch], order: int, n_partitions: int, w
         grams, counts = np.unique(np.concatenate(wanted), return_counts=True)
         partitions = ((grams >> 1) // np.uint64(width)).view(np.int64)
         offsets = np.append(np.flatnonzero(changes(partitions)), len(grams))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                "partition": partitions[offsets[:-1]],
-                "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(offsets, counts),
-            }
-        )
+        columns = {
+            "block": pa.repeat(block["block"][0], len(offsets) - 1),
+            "partition": partitions[offsets[:-1]],
+            "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
+        }
+        if with_counts:
+            columns["counts"] = pa.ListArray.from_arrays(offsets, counts.astype(np.int32))
+        yield pa.record_batch(columns)
 
 
 def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
@@ -172,6 +173,13 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
     return exploded.drop("block").groupBy("partition").applyInArrow(add_up, _COUNTS)
 
 
+def _look_up(exploded: DataFrame, counts: DataFrame, path: str) -> DataFrame:
+    """Store the join of one wave's n-grams to its count table, which takes up disk only until then."""
+    with scratch_folder(exploded.sparkSession, "counts") as folder:
+        table = stage_table(counts, f"{folder}/table").groupBy("partition")
+        return stage_table(exploded.groupBy("partition").cogroup(table).applyInArrow(_join, _JOINED), path)
+
+
 def _join(exploded: pa.Table, counts: pa.Table) -> pa.Table:
     """The left hash join of one partition. Each n-gram is replaced, in place, by its count or zero."""
     grams = exploded["grams"].combine_chunks()
