@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.llm.arrays import BYTE_CODES, bounded_batches, flat_bytes, rolling_hashes, subdivide
+from sensorlens.llm.arrays import BYTE_CODES, bounded_batches, flat_bytes, offsets_of, rolling_hashes, spread
 from sensorlens.llm.columns import DOCUMENT_KEY, document_key, shelve, text_bytes
 from sensorlens.llm.spans import cut_out, span, spans_by_document, subtract
 from sensorlens.llm.staging import stage, stage_table
@@ -31,16 +31,19 @@ _CHUNKS = "doc_order long, text_hash long, start int, end int, digest_high long,
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end. The defaults give about 32 bytes on average.
+    """Where chunks end. The defaults give about 30 bytes on average.
 
     A position is a candidate if the top ``mask_bits`` of the hash are zero. It is a boundary if no other candidate
     lies within ``min_bytes`` before it, which unlike counting from the last boundary needs no earlier history.
-    Stretches without a boundary are cut every ``max_bytes``.
+
+    A stretch of over ``max_bytes`` without a boundary is cut where its hash is lowest, until no part is that long.
+    Periodic text, which often has no boundary, thus falls into equal chunks whatever stands around it. Keep
+    ``max_bytes`` below the shortest run to be removed, or such a run can hide in one chunk with other text.
     """
 
     mask_bits: int = 4
     min_bytes: int = 12
-    max_bytes: int = 256
+    max_bytes: int = 64
 
     def __post_init__(self):
         if not (0 < self.mask_bits <= _GEAR_BITS and 0 < self.min_bytes <= self.max_bytes):
@@ -85,8 +88,8 @@ def remove_repeated_chunks(documents: DataFrame, min_run: int = 100, chunking: C
 def _chunk(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         data, offsets = flat_bytes(batch["data"])
-        cuts = np.sort(np.concatenate([offsets, _boundaries(data, offsets, chunking)]), kind="stable")
-        starts, ends = subdivide(cuts[:-1], cuts[1:], chunking.max_bytes)
+        cuts = _cuts(data, offsets, chunking)
+        starts, ends = cuts[:-1], cuts[1:]
         rows = offsets.searchsorted(starts, "right") - 1
         text = data.tobytes()
         chunks = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
@@ -102,9 +105,44 @@ def _chunk(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa
         )
 
 
-def _boundaries(data: np.ndarray, offsets: np.ndarray, chunking: Chunking) -> np.ndarray:
-    """The boundaries inside texts that lie end to end. No text's boundaries depend on its neighbours."""
+def _cuts(data: np.ndarray, offsets: np.ndarray, chunking: Chunking) -> np.ndarray:
+    """Where the chunks of texts that lie end to end start and end. No text's cuts depend on its neighbours."""
     hashes = rolling_hashes(data[:-1], _GEAR, base=2, width=_GEAR_BITS)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = is_cut[_boundaries(data, offsets, hashes, chunking)] = True
+    # Places inside a character, or too early in their text to have a hash, come last.
+    ranks = np.full(len(data), 2**_GEAR_BITS, np.int32)
+    ranks[_GEAR_BITS:] = hashes
+    texts, steps = spread(np.minimum(np.diff(offsets), _GEAR_BITS))
+    ranks[offsets[texts] + steps] = 2**_GEAR_BITS
+    ranks[data & 0xC0 == 0x80] = 2**_GEAR_BITS + 1
+    while True:
+        cuts = np.flatnonzero(is_cut)
+        too_long = np.flatnonzero(np.diff(cuts) > chunking.max_bytes)
+        if not len(too_long):
+            return cuts
+        is_cut[_lowest_places(ranks, cuts[too_long], cuts[too_long + 1], chunking)] = True
+
+
+def _lowest_places(ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, chunking: Chunking) -> np.ndarray:
+    """The places of the lowest rank in each stretch.
+
+    Tiny chunks would match by chance, so the ends of a stretch are spared and short periods go several to a chunk.
+    """
+    margin = min(chunking.min_bytes, (chunking.max_bytes + 1) // 2)
+    sizes = ends - starts - 2 * margin + 1
+    owners, steps = spread(sizes)
+    places = starts[owners] + margin + steps
+    values = ranks[places]
+    is_lowest = values == np.minimum.reduceat(values, offsets_of(sizes)[:-1])[owners]
+    places = places[is_lowest]
+    _, numbers = spread(np.bincount(owners[is_lowest]))
+    periods_per_chunk = -(-chunking.min_bytes // np.diff(places, prepend=0))
+    return places[numbers % periods_per_chunk == 0]
+
+
+def _boundaries(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, chunking: Chunking) -> np.ndarray:
+    """The candidates inside the texts that lie far enough behind the one before."""
     candidates = np.flatnonzero(hashes < 2 ** (_GEAR_BITS - chunking.mask_bits)) + _GEAR_BITS
     text_starts = offsets[offsets.searchsorted(candidates, "right") - 1]
     own = candidates - text_starts >= _GEAR_BITS
