@@ -25,6 +25,7 @@ from sensorlens.workspace import scratch_folder
 
 _GEAR = BYTE_CODES.astype(np.uint16)
 _GEAR_BITS = 16
+_MAX_CHARACTER_BYTES = 4
 _BATCH_BYTES = 2**20
 _CHUNKS = "doc_order long, text_hash long, start int, end int, digest_high long, digest_low long"
 
@@ -35,6 +36,7 @@ class Chunking:
 
     A position is a candidate if the top ``mask_bits`` of the hash are zero. It is a boundary if no other candidate
     lies within ``min_bytes`` before it, which unlike counting from the last boundary needs no earlier history.
+    A candidate inside a UTF-8 character is first moved back to its start, so all scripts get chunks of like size.
 
     A stretch of over ``max_bytes`` without a boundary is cut where its hash is lowest, until no part is that long.
     Periodic text, which often has no boundary, thus falls into equal chunks whatever stands around it. Keep
@@ -115,7 +117,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray, chunking: Chunking) -> np.ndarr
     ranks[_GEAR_BITS:] = hashes
     texts, steps = spread(np.minimum(np.diff(offsets), _GEAR_BITS))
     ranks[offsets[texts] + steps] = 2**_GEAR_BITS
-    ranks[data & 0xC0 == 0x80] = 2**_GEAR_BITS + 1
+    ranks[_continues_character(data)] = 2**_GEAR_BITS + 1
     while True:
         cuts = np.flatnonzero(is_cut)
         too_long = np.flatnonzero(np.diff(cuts) > chunking.max_bytes)
@@ -147,6 +149,11 @@ def _boundaries(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, chunk
     text_starts = offsets[offsets.searchsorted(candidates, "right") - 1]
     own = candidates - text_starts >= _GEAR_BITS
     candidates, text_starts = candidates[own], text_starts[own]
+    for _ in range(_MAX_CHARACTER_BYTES - 1):
+        candidates -= _continues_character(data[candidates])
     previous = np.maximum(np.append(0, candidates)[:-1], text_starts)
-    inside_character = data[candidates] & 0xC0 == 0x80
-    return candidates[(candidates - previous >= chunking.min_bytes) & ~inside_character]
+    return candidates[candidates - previous >= chunking.min_bytes]
+
+
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 == 0x80
