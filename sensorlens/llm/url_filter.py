@@ -80,7 +80,10 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     Returns both for each ``host`` that is a seed or is reached. A score is ``seed + damping * inflow``, where a
     host divides its score among its links by their ``n_pages``. That is PageRank times a constant, which makes
-    thresholds independent of the size of the graph. Steps go on until none adds over ``tolerance`` to any host.
+    thresholds independent of the size of the graph.
+
+    Steps go on until all further ones together could add at most ``tolerance``, summed over all hosts. That bounds
+    each host's error even where score spreads thinly and then meets again.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("Need 0 <= damping < 1 and a positive tolerance")
@@ -92,7 +95,9 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     scores = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("trusting", "score")
     arrivals = [stage(seeds.select("host", scores).where(F.col("score") > 0))]
-    while not arrivals[-1].where(F.col("score") > tolerance).isEmpty():
+    # Each step passes on at most ``damping`` of what arrived, so what is still to come is a geometric series.
+    still_to_come = F.coalesce(F.sum("score"), F.lit(0.0)) * (damping / (1 - damping))
+    while arrivals[-1].agg(still_to_come).first()[0] > tolerance:
         passed_on = arcs.join(arrivals[-1], ["trusting", "host"]).groupBy("trusting", F.col("receiver").alias("host"))
         arrivals.append(stage(passed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
     trusting, score = F.col("trusting"), F.col("score")

@@ -79,3 +79,10 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     pages = frame(spark, [*verdicts] * 2, PAGES)
     judged = judge_urls(pages, [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "spam.test")])
     assert_same_rows(judged.select("url", "verdict"), [(url, verdict) for (url, _), verdict in verdicts.items()] * 2)
+
+
+def test_score_that_fans_out_and_meets_again_is_kept(spark):
+    middle = [f"middle{number}.test" for number in range(1000)]
+    rows = [page("spam.test"), *(page(host, "spam.test") for host in middle), page("hub.test", *middle)]
+    judged = judge_urls(frame(spark, rows, PAGES), [UrlRule(BLOCK, "spam.test")])
+    assert_same_rows(judged.where("host = 'hub.test'").select("verdict", "distrust"), [(BLOCK, 0.85**2)])
