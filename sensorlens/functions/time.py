@@ -47,6 +47,16 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
 
 
+def local_day(ts: Column | str, zone: str | None) -> Column:
+    """The calendar day of ``ts`` in a named time zone, or in UTC without one."""
+    return utc_day(ts if zone is None else F.from_utc_timestamp(ts, zone))
+
+
+def local_day_start(day: Column | str, zone: str) -> Column:
+    """The instant at which a date starts in a named time zone."""
+    return F.to_utc_timestamp(day_start(day), zone)
+
+
 def previous_day(ts: Column | str) -> Column:
     """The day that a run started at ``ts`` processes."""
     return F.date_sub(utc_day(ts), 1)

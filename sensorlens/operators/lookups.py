@@ -7,9 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sensorlens.functions.time import DAY, HOUR, MICROS, add_seconds, day_start, floor_div, micros_between, utc_day
 from sensorlens.operators.skew import join_lookup
+from sensorlens.schemas import GOLD_READINGS, struct_of
 
 # The members of an answer, in order, and the gold column behind each.
 BODY_MEMBERS = {
@@ -22,6 +24,24 @@ BODY_MEMBERS = {
 EMPTY_BODY = json.dumps(dict.fromkeys(BODY_MEMBERS, []), separators=(",", ":"))
 STATUS_OK = 200
 
+# The same for an answer with a device's readings, and for one with its live status.
+READING_MEMBERS = {
+    "deviceID": "device_id",
+    "topic": "topic",
+    "batch_date": "batch_date",
+    "timestamp": "ts",
+    "voltage": "voltage",
+    "current": "amperage",
+    "temperature": "temperature",
+    "irradiance": "irradiance",
+    "fault_class": "fault_class",
+}
+STATUS_MEMBERS = {
+    "deviceID": "device_id",
+    **{name: name for name in ("window_start", "last_ts", "n_samples", "fault_class", "fault_label")},
+}
+_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # A day's results appear with the run at 13:00 UTC on the next day.
 PUBLICATION_DELAY = DAY + 13 * HOUR
 
@@ -53,6 +73,39 @@ def answer_requests(gold: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def answer_with_readings(gold_readings: DataFrame, device_id: str) -> DataFrame:
+    """One row whose JSON ``body`` lists all of a device's readings, by time and then by their place in the log."""
+    order = ("ts", "topic", "msg_partition", "msg_offset")
+    rest = [column for column in READING_MEMBERS.values() if column not in order]
+    found = gold_readings.where(F.col("device_id") == device_id).agg(
+        F.count("*").alias("n_rows"), F.sort_array(F.collect_list(F.struct(*order, *rest))).alias("rows")
+    )
+    members = [F.col("rows")[column].alias(member) for member, column in READING_MEMBERS.items()]
+    body = F.to_json(F.struct(*members), _JSON_TIMES).alias("body")
+    return found.select(F.lit(device_id).alias("device_id"), F.lit(STATUS_OK).alias("status_code"), "n_rows", body)
+
+
+def readings_in_answer(answer: DataFrame) -> DataFrame:
+    """The ``body`` of ``answer_with_readings`` read back: one row per list position, numbered by ``entry_index``."""
+    types = {member: ArrayType(GOLD_READINGS[column].dataType) for member, column in READING_MEMBERS.items()}
+    lists = answer.select(F.from_json("body", struct_of(**types), _JSON_TIMES | {"mode": "FAILFAST"}).alias("lists"))
+    entries = lists.select("lists.*").select(F.posexplode(F.arrays_zip(*types)).alias("entry_index", "entry"))
+    return entries.select("entry_index", "entry.*").toDF("entry_index", *READING_MEMBERS.values())
+
+
+def answer_with_status(requests: DataFrame) -> DataFrame:
+    """Turn the status beside each request, which is null for an unknown device, into a JSON answer."""
+    n_rows = F.isnotnull("window_start").cast("int")
+    members = [F.slice(F.array(column), 1, n_rows).alias(member) for member, column in STATUS_MEMBERS.items()]
+    return requests.select(
+        *requests.drop(*STATUS_MEMBERS.values()).columns,
+        "device_id",
+        F.lit(STATUS_OK).alias("status_code"),
+        n_rows.cast("long").alias("n_rows"),
+        F.to_json(F.struct(*members), _JSON_TIMES).alias("body"),
+    )
+
+
 def results_as_of(predictions: DataFrame, requests: DataFrame, delay_seconds: int = PUBLICATION_DELAY) -> DataFrame:
     """The latest daily result that each request could have seen, and how old it was.
 

@@ -1,17 +1,19 @@
-"""Looking up one device's readings together with the classes that they led to."""
+"""Looking up one device's readings together with the classes that they led to, or its live status."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.operators.fleet import attach_batch_classes
+from sensorlens.operators.lookups import answer_with_readings, answer_with_status
 from sensorlens.operators.messages import usable_readings
 from sensorlens.schemas import BATCH_KEYS, READING_COLUMNS
-from sensorlens.sources.batches import BatchTable, batches_in
+from sensorlens.sources.batches import BatchTable, batches_in, gold_readings_table
 from sensorlens.sources.messages import MessageLog
+from sensorlens.streaming.windows import look_up_status
 
 
 def classified_readings(
@@ -26,3 +28,30 @@ def classified_readings(
     key = F.try_validate_utf8(F.col("msg_key").cast("string"))
     messages = log.read(gold.spark, batches_in(classes)).where(F.coalesce(key == device_id, F.lit(True)))
     return attach_batch_classes(usable_readings(messages).select(*BATCH_KEYS, *READING_COLUMNS), classes)
+
+
+def write_gold_readings(log: MessageLog, gold: BatchTable) -> None:
+    """Store the classified readings of each UTC-day batch of gold that lacks them, so that lookups need no log."""
+    table = gold_readings_table(gold.spark, gold.path)
+    batches = [batch for batch in batches_in(gold.read()) if not table.has(batch)]
+    if batches:
+        table.replace(attach_batch_classes(usable_readings(log.read(gold.spark, batches)), gold.read(batches)), batches)
+
+
+def look_up_readings(
+    spark: SparkSession, gold_path: str, device_id: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """One row that answers a lookup from what ``write_gold_readings`` stored. Both days are included."""
+    readings = gold_readings_table(spark, gold_path).read_device(device_id, first_day, last_day)
+    return answer_with_readings(readings, device_id)
+
+
+def answer_live_requests(location: str, requests: DataFrame) -> DataFrame:
+    """The answer to every request from the table of the status stream at ``location``."""
+    return answer_with_status(look_up_status(location, requests.select("request_id", "device_id").distinct()))
+
+
+def look_up_live_device(spark: SparkSession, location: str, device_id: str | None) -> DataFrame:
+    """One row that answers a lookup from the table of the status stream at ``location``."""
+    request = spark.range(1).select(F.lit(device_id).cast("string").alias("device_id"))
+    return answer_with_status(look_up_status(location, request))

@@ -94,6 +94,14 @@ SILVER = struct_of(
 
 GOLD = StructType([*SILVER, *struct_of(fault_class=LongType(), fault_label=StringType())])
 
+GOLD_READINGS = StructType(
+    [
+        *struct_of(topic=StringType(), batch_date=DateType(), msg_partition=IntegerType(), msg_offset=LongType()),
+        *READINGS,
+        *struct_of(fault_class=LongType(), fault_label=StringType()),
+    ]
+)
+
 REJECTED_MESSAGES = struct_of(
     topic=StringType(),
     batch_date=DateType(),

@@ -137,3 +137,8 @@ def rejected_table(spark: SparkSession, silver_path: str) -> BatchTable:
 def gold_table(spark: SparkSession, path: str) -> BatchTable:
     """Silver with each row's fault class and label."""
     return BatchTable(spark, path, schemas.GOLD, "device_id", bucketed=True)
+
+
+def gold_readings_table(spark: SparkSession, gold_path: str) -> BatchTable:
+    """Every usable reading with its device's class. Readers of gold skip this folder by its underscore."""
+    return BatchTable(spark, f"{gold_path}/_readings", schemas.GOLD_READINGS, "device_id", bucketed=True)

@@ -1,13 +1,21 @@
 import json
-from datetime import date, timedelta
+import shutil
+from datetime import date, datetime, time, timedelta, timezone
+from zoneinfo import ZoneInfo
 
+from sensorlens.operators.messages import encode
+from sensorlens.plans.lookup import look_up_readings
 from sensorlens.queries import daily
-from tests.support.compare import assert_same_rows
+from sensorlens.schemas import READINGS
+from sensorlens.sources.tables import table_path
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import LABELS, as_image
+from tests.support.tables import frame, write_table
 
 BATCH = ("solar.segment.01", date(2024, 2, 29))
 BATCH_NAME = "solar.segment.01_2024-02-29T00-00-00_to_2024-02-29T23-59-59.parquet"
 ONE_DAY = timedelta(days=1)
+READING_TIME = datetime(2024, 2, 28, 9, 0, 0, 123456)
 
 
 def answer(plain, device_id):
@@ -93,6 +101,59 @@ def test_a_local_day_is_cut_at_the_plants_midnight(spark, data_dir, plain):
     assert_same_rows(daily.predict_local_day_job(spark, data_dir).drop("batch_name", "fault_label"), expected)
 
 
+def local_gold(plain, zone):
+    local = [(topic, at.replace(tzinfo=timezone.utc).astimezone(zone), row) for topic, at, row in plain.delivered]
+    for (topic, day, device_id), (length, cells) in plain.ingest(local).items():
+        start, end = (int(datetime.combine(one, time(), zone).timestamp()) * 1000 for one in (day, day + ONE_DAY))
+        name, number = f"{topic}_{day}T00-00-00_to_{day}T23-59-59.parquet", plain.classify(as_image(cells))
+        yield topic, day, device_id, name, start, end - 1, length, number, LABELS[number]
+
+
+def test_every_topic_and_local_day_is_classified(spark, data_dir, plain):
+    assert_same_rows(daily.local_day_job(spark, data_dir), local_gold(plain, ZoneInfo("Australia/Adelaide")))
+
+
+def write_log(spark, folder, model_path, places):
+    """One reading of one device for each topic, partition, offset and broker time. Its voltage is its number."""
+    rows = [(daily.DEVICE_ID, READING_TIME, float(number), 0.1, 1e-30, 3e38) for number in range(len(places))]
+    encoded = rows_of(encode(frame(spark, rows, READINGS)).orderBy("voltage").select("msg_key", "msg_value"))
+    write_table(folder, "topic_messages", [(*message, *place, 1) for message, place in zip(encoded, places)])
+    shutil.copyfile(model_path, table_path(str(folder), "model_weights"))
+    return str(folder)
+
+
+def test_a_clock_change_lengthens_its_day(spark, tmp_path, model_path):
+    start, end, tick = datetime(2024, 4, 6, 13, 30), datetime(2024, 4, 7, 14, 30), timedelta.resolution
+    places = [("t", 0, offset, at) for offset, at in enumerate([start - tick, start, end - tick, end])]
+    days = daily.local_day_job(spark, write_log(spark, tmp_path, model_path, places))
+    hours = days.selectExpr("day(batch_date)", "(end_ms + 1 - start_ms) / 3600000", "n_samples")
+    assert_same_rows(hours, [(6, 24, 1), (7, 25, 2), (8, 24, 1)])
+
+
+def test_an_answer_holds_all_of_a_devices_readings(spark, data_dir, plain):
+    expected = [
+        (reading[0], topic, arrival.date(), *reading[1:], plain.gold[topic, arrival.date(), reading[0]][1])
+        for topic, arrival, reading in plain.delivered
+        if reading[0] == "PV00000001" and date(2024, 2, 29) <= arrival.date() <= date(2024, 3, 1)
+    ]
+    entries = sorted(rows_of(daily.device_readings_lookup_job(spark, data_dir)))
+    assert expected and sorted(entry[1:] for entry in entries) == sorted(expected)
+    assert [(entry[0], entry[4]) for entry in entries] == list(enumerate(sorted(row[3] for row in expected)))
+
+
+def test_simultaneous_readings_are_listed_by_their_place_in_the_log(spark, tmp_path, model_path):
+    noon = datetime(2024, 3, 1, 12)
+    places = [("b", 0, 0, noon - ONE_DAY), ("a", 1, 0, noon), ("a", 0, 10, noon), ("a", 0, 9, noon)]
+    outside = [("a", 2, 0, noon - 2 * ONE_DAY), ("a", 2, 1, noon + ONE_DAY)]
+    entries = daily.device_readings_lookup_job(spark, write_log(spark, tmp_path, model_path, places + outside))
+    assert_same_rows(entries.select("entry_index", "ts", "voltage"), [(n, READING_TIME, 3 - n) for n in range(4)])
+
+
+def test_no_readings_give_nine_empty_lists(spark, tmp_path):
+    answer = look_up_readings(spark, str(tmp_path), "unknown").first()
+    assert (answer.status_code, answer.n_rows, list(json.loads(answer.body).values())) == (200, 0, [[]] * 9)
+
+
 def test_rerun_replaces_one_batch(spark, data_dir, plain):
     seen = [row for row in plain.delivered if row[1].hour < 12 or (row[0], row[1].date()) == BATCH]
     expected = [(*key, length, cells.mean()) for key, (length, cells) in plain.ingest(seen).items()]
