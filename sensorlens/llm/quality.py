@@ -48,7 +48,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     measured = (
         shelve(documents, whole_text().alias("text"))
         .select("*", F.inline(counts))
-        .select("*", "lines.*", "repeats.*")
+        .select("*", "marks.*", "lines.*", "repeats.*")
         .withColumns(ratios)
         .withColumn("base_failed", (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words))
     )
@@ -93,19 +93,21 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
 def _counts(text: Column, words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # One scan drops the bulk of a text, so that the three counts need to read only the little that is left.
+    marks = F.regexp_replace(text, "[a-z ]+", "")
     return F.struct(
-        *_longs(
-            n_words=F.size(words),
-            word_chars=F.length(F.array_join(words, "")),
-            n_symbols=F.regexp_count(text, F.lit(SYMBOL)),
-            n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-            n_digits=F.regexp_count(text, F.lit("[0-9]")),
-        ),
+        *_longs(n_words=F.size(words), word_chars=F.length(F.array_join(words, ""))),
+        bind(marks, _mark_counts).alias("marks"),
         bind(lines, _line_counts).alias("lines"),
         bind(F.transform(words, lambda word: F.xxhash64(word)), _repeat_counts).alias("repeats"),
     )
 
 
+def _mark_counts(marks: Column) -> Column:
+    patterns = {"n_symbols": SYMBOL, "n_capitals": r"\p{Lu}", "n_digits": "[0-9]"}
+    return F.struct(*_longs(**{name: F.regexp_count(marks, F.lit(pattern)) for name, pattern in patterns.items()}))
+
+
 def _line_counts(lines: Column) -> Column:
     return F.struct(*_longs(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines))))
 
