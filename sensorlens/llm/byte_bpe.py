@@ -4,9 +4,9 @@ The fold over the ranked merges runs once for each distinct word that the corpus
 broadcast as a dictionary of bounded size. A rarer word goes through the same fold where it stands. No text is
 shuffled, and the token order never has to be restored.
 
-A fold passes over its word once for each distinct merge in it. Words are therefore cut first at their seams, which no
-token reaches across. Scripts without spaces, where nearly every word is long and unique, then fall into short parts
-that repeat.
+A fold passes over a short word once for each merge, and over a long one once for each distinct merge. Words are
+therefore cut first at their seams, which no token reaches across. Scripts without spaces, where nearly every word is
+long and unique, then fall into short parts that repeat.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ from sensorlens.workspace import scratch_folder
 DICTIONARY_BYTES = 32 * 2**20
 
 _MERGES_PER_BUCKET = 4
+_SHORT_WORD_BYTES = 128
 _BATCH_BYTES = 2**21
 _FOLDS_PER_TASK = 100_000
 _SEGMENTS = "array<struct<ids: array<int>, rare_word: binary>>"
@@ -73,23 +74,80 @@ class Vocabulary:
         joined = {pair for token in self.ranks for pair in pairwise(token)}
         return np.array([[(left, right) not in joined for right in range(256)] for left in range(256)])
 
-    def encode_word(self, word: Column) -> Column:
-        """The IDs of one non-empty word, given as binary."""
+    def encode_word(self, word: Column, merges: Column | None = None) -> Column:
+        """The IDs of one non-empty word, given as binary. Without the column of ``with_merges``, a literal is used."""
         byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
         byte_array = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
-        return F.aggregate(
-            F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(self.size))),
-            F.struct(byte_array.alias("ids"), F.lit(False).alias("done")),
-            lambda state, _: F.when(state["done"], state).otherwise(self._merge_lowest(state["ids"])),
-            lambda state: state["ids"],
-        )
+        if merges is None:
+            merges = _literal(self._rank_maps, "array<map<string, int>>").cast("array<map<long, int>>")
+
+        def fold(ids: Column) -> Column:
+            is_short = F.size(ids) <= _SHORT_WORD_BYTES
+            return F.when(is_short, self._fold_short(ids, merges)).otherwise(self._fold_long(ids, merges))
+
+        return bind(byte_array, fold)
+
+    def with_merges(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table of ``merges`` as a scalar subquery, for a single use in the next projection.
+
+        A literal is spelled out in every description of the plan that Spark keeps, and reaches each task as one object
+        per element. Used once, the subquery moves into its expression and is never copied to a row.
+        """
+        buckets = [list(bucket.items()) for bucket in self._rank_maps]
+        table = pa.table({"merges": pa.array([buckets], pa.list_(pa.map_(pa.int64(), pa.int32())))})
+        return rows.withColumn("merges", rows.sparkSession.createDataFrame(table).scalar())
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of IDs stands for. Null gives null, and an unknown ID is an error."""
         by_rank = {rank: piece for piece, rank in self.ranks.items()}
         return concatenate_pieces(ids, [by_rank.get(rank) for rank in range(self.size)])
 
-    def _merge_lowest(self, ids: Column) -> Column:
+    def _fold_short(self, ids: Column, maps: Column) -> Column:
+        """Merge one pair per step, the leftmost of the lowest rank, and look up only the two pairs that this makes.
+
+        An entry has a token in its low half and the rank of its merge with the next in its high half, so the least
+        entry is the next merge. A token that merges with nothing stands before and after the word.
+        """
+        edge = F.lit(self.size).cast("long")
+
+        def entry(token: Column, following: Column) -> Column:
+            return F.shiftleft(F.coalesce(self._rank(token, following, maps), edge), 32).bitwiseOR(token)
+
+        def token_of(value: Column) -> Column:
+            return value.bitwiseAND(2**32 - 1)
+
+        def merge(entries: Column, at: Column) -> Column:
+            merged = F.shiftright(entries[at - 1], 32)
+            made = F.array(entry(token_of(entries[at - 2]), merged), entry(merged, token_of(entries[at + 1])))
+            return _chain(F.slice(entries, 1, at - 2), made, F.slice(entries, at + 2, _SHORT_WORD_BYTES))
+
+        def step(entries: Column, _: Column) -> Column:
+            least = F.array_min(entries)
+            after = F.aggregate(F.array(F.array_position(entries, least).cast("int")), entries, merge)
+            return F.when(least < self.size << 32, after).otherwise(entries)
+
+        def tokens(entries: Column) -> Column:
+            return F.transform(F.slice(entries, 2, F.size(entries) - 2), lambda value: token_of(value).cast("int"))
+
+        end = F.array(F.shiftleft(edge, 32) + edge)
+        inner = F.transform(ids, lambda token, at: entry(token.cast("long"), F.get(ids, at + 1)))
+        return F.aggregate(ids, _chain(end, inner, end), step, tokens)
+
+    def _fold_long(self, ids: Column, maps: Column) -> Column:
+        """Take one step per distinct merge, however often it applies."""
+        return F.aggregate(
+            F.sequence(F.lit(1), F.least(F.size(ids), F.lit(self.size))),
+            F.struct(ids.alias("ids"), F.lit(False).alias("done")),
+            lambda state, _: F.when(state["done"], state).otherwise(self._merge_lowest(state["ids"], maps)),
+            lambda state: state["ids"],
+        )
+
+    def _rank(self, left: Column, right: Column, maps: Column) -> Column:
+        """The token that two tokens merge into, or null. ``left`` is a long."""
+        pair = left * (self.size + 1) + right
+        return maps[(pair % self._n_buckets).cast("int")][pair]
+
+    def _merge_lowest(self, ids: Column, maps: Column) -> Column:
         """One step of the fold: merge the pair with the lowest rank wherever it occurs, from the left."""
 
         def step(ranks: Column, lowest: Column) -> Column:
@@ -102,8 +160,7 @@ class Vocabulary:
             after = bind(F.split(F.regexp_replace(marks, "x.", "LR"), ""), merged)
             return F.struct(F.when(lowest.isNull(), ids).otherwise(after).alias("ids"), lowest.isNull().alias("done"))
 
-        pairs = F.transform(ids, lambda token, at: token.cast("long") * self.size + F.get(ids, at + 1))
-        pair_ranks = F.transform(pairs, lambda pair: self._rank_maps[(pair % self._n_buckets).cast("int")][pair])
+        pair_ranks = F.transform(ids, lambda token, at: self._rank(token.cast("long"), F.get(ids, at + 1), maps))
         return bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), lambda lowest: step(ranks, lowest)))
 
     @property
@@ -111,15 +168,15 @@ class Vocabulary:
         return 2 ** (self.size // _MERGES_PER_BUCKET).bit_length() - 1
 
     @cached_property
-    def _rank_maps(self) -> Column:
-        """The literal map from pairs of IDs to ranks. Spark scans a map's keys, so it is an array of small maps."""
+    def _rank_maps(self) -> list[dict[int, int]]:
+        """The map from pairs of IDs to ranks. Spark scans a map's keys, so it is an array of small maps."""
         buckets = [{} for _ in range(self._n_buckets)]
         for token, rank in self.ranks.items():
             if len(token) > 1:
                 left, right = self._last_merge(token)
-                pair = self.ranks[left] * self.size + self.ranks[right]
+                pair = self.ranks[left] * (self.size + 1) + self.ranks[right]
                 buckets[pair % len(buckets)][pair] = rank
-        return _literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
+        return buckets
 
     def _last_merge(self, token: bytes) -> list[bytes]:
         """The two tokens that this one is made of. A rank file leaves them to be worked out."""
@@ -153,17 +210,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, dictionary_bytes: int =
     """
     data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
     words = _frequent_words(documents.select(data), vocabulary.seams, dictionary_bytes)
-    dictionary = _broadcast_compressed(words.withColumn("ids", vocabulary.encode_word(F.col("word"))))
+    word_ids = bind(F.col("merges"), lambda merges: vocabulary.encode_word(F.col("word"), merges))
+    dictionary = _broadcast_compressed(vocabulary.with_merges(words).select("word", word_ids.alias("ids")))
 
     texts = shelve(documents, data, without="text")
     schema = texts.drop("data").withColumn("segments", F.lit(None).cast(_SEGMENTS)).schema
     segmented = texts.mapInArrow(partial(_look_up_words, seams=vocabulary.seams, dictionary=dictionary), schema)
 
-    def ids_of(segment: Column) -> Column:
-        completed = F.concat(segment["ids"], vocabulary.encode_word(segment["rare_word"]))
-        return F.when(segment["rare_word"].isNull(), segment["ids"]).otherwise(completed)
+    def ids_of(segment: Column, merges: Column) -> Column:
+        word = segment["rare_word"]
+        return F.when(word.isNull(), segment["ids"]).otherwise(vocabulary.encode_word(word, merges))
 
-    return unshelve(segmented.select("*", evaluate_once(ids=F.flatten(F.transform("segments", ids_of)))), "ids")
+    runs = bind(F.col("merges"), lambda merges: F.transform("segments", lambda segment: ids_of(segment, merges)))
+    encoded = vocabulary.with_merges(segmented).withColumn("tokens", F.flatten(runs)).drop("merges", "segments")
+    return unshelve(encoded.select("*", evaluate_once(ids=F.col("tokens"))), "ids")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -171,6 +231,11 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _chain(*arrays: Column) -> Column:
+    """Like ``concat``, which has a far higher cost per call inside a lambda."""
+    return F.flatten(F.array(*arrays))
+
+
 def _frequent_words(texts: DataFrame, seams: np.ndarray, max_bytes: int) -> DataFrame:
     """The repeated words, from the most frequent down to the lowest count whose words all fit in ``max_bytes``."""
     counts = stage(
@@ -217,7 +282,7 @@ def _look_up_words(
 
 
 def _segments(split_texts: pa.LargeListArray, dictionary: pa.Table) -> pa.ListArray:
-    """Each text as segments: the IDs of a run of known words, then the rare word or the end that stops the run."""
+    """Each text as pairs of segments: the IDs of a run of known words, then the rare word or the end after it."""
     lists = split_texts.cast(pa.list_(pa.binary()))
     words, text_ends = lists.flatten(), lists.offsets.to_numpy()[1:]
     # Only the entries that these texts need are hashed, and only their distinct words are looked up.
@@ -230,6 +295,7 @@ def _segments(split_texts: pa.LargeListArray, dictionary: pa.Table) -> pa.ListAr
     stops = np.concatenate([text_ends, np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))])
     order = stops.argsort(kind="stable")
     stops, ends_text = stops[order], order < len(text_ends)
+    stops, is_word = stops.repeat(2), np.column_stack([np.zeros_like(ends_text), ~ends_text]).ravel()
     runs = pa.ListArray.from_arrays(id_offsets[np.append(0, stops)], known.flatten())
-    segments = pa.StructArray.from_arrays([runs, words.take(pa.array(stops, mask=ends_text))], ["ids", "rare_word"])
-    return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ends_text) + 1), segments)
+    segments = pa.StructArray.from_arrays([runs, words.take(pa.array(stops, mask=~is_word))], ["ids", "rare_word"])
+    return pa.ListArray.from_arrays(2 * np.append(0, np.flatnonzero(ends_text) + 1), segments)
