@@ -7,7 +7,8 @@ than epsilon apart is skipped with all that it contains. Spark runs the recursio
 task continues it down to tiles that one matrix product compares.
 
 How much is skipped depends on the data. Vectors that are spread evenly over many dimensions have no leading
-axes; their join stays exact and evenly distributed, but its work grows with the square of their number.
+axes; their join stays exact and evenly distributed, but its work grows with the square of their number. Its disk
+does not: blocks travel in panels, and the pairs of panels are compared in waves that each release their shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,12 @@ from sensorlens.operators.skew import join_lookup, number_rows, task_count
 _DIGEST = ("digest_high", "digest_low")
 _MAX_FITTED_COMPONENTS = 1024
 _FAN_OUT = 16
-_PAIRS_PER_TASK = 16
+_PANEL_BYTES = 24 * 2**20
+_PANEL_PAIRS_PER_CORE = 2
+_PANEL_PAIR = ("width", "left_panel", "right_panel")
+
+# How many other panels a panel meets in one wave, and so how many copies of a vector are on disk at once.
+_COPIES_PER_WAVE = 6
 
 # Keeps a rounding error in a box from skipping a pair that lies exactly at the threshold.
 _SLACK = 1e-9
@@ -68,7 +74,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, grid:
     axes = _principal_axes(distinct, grid.n_axes)
     epsilon = math.sqrt(2 - 2 * threshold)
     ordered = _grid_order(distinct, axes, epsilon, grid.block_rows)
-    found = stage(_join_blocks(ordered, close_blocks(ordered, grid.n_axes, epsilon), axes, threshold, grid.tile_rows))
+    found = _join_blocks(ordered, close_blocks(ordered, grid.n_axes, epsilon), axes, threshold, grid)
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     minima = component_minima(ordered, found.where(F.col("node") != F.col("other")))
@@ -186,33 +192,70 @@ def _grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows
     return stage(numbered.withColumns(added).drop("cell", "group_size"))
 
 
-def _join_blocks(ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
+def _join_blocks(ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float, grid: Grid) -> DataFrame:
     """Per pair of blocks and linked ``node``: its number of ``partners`` there, and one ``other`` of its component."""
     members = F.sort_array(F.collect_list(F.struct("position", "node", "copies", "vector")))
-    blocks = stage(ordered.groupBy("width", "block").agg(members))
-    return (
-        pairs.join(blocks.toDF("width", "left", "left_members"), ["width", "left"])
-        .join(blocks.toDF("width", "right", "right_members"), ["width", "right"])
-        .repartition(task_count(pairs.sparkSession, pairs.count(), _PAIRS_PER_TASK), "width", "left", "right")
-        .mapInArrow(
-            partial(_compare_blocks, axes=axes, threshold=threshold, tile_rows=tile_rows),
-            "node long, partners long, other long",
+    blocks = stage(ordered.groupBy("width", "block").agg(members.alias("members")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _compare_blocks(batches, axes, threshold, grid.tile_rows)
+
+    found = [
+        stage(
+            blocks.join(needed.hint("shuffle_hash"), ["width", "block"])
+            .repartition(tasks, *_PANEL_PAIR)
+            .groupBy(*_PANEL_PAIR)
+            .applyInArrow(compare, "node long, partners long, other long")
         )
-    )
+        for needed, tasks in plan_waves(pairs, grid.block_rows)
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def plan_waves(pairs: DataFrame, block_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Divide pairs of blocks into waves. For each, the blocks that its pairs of panels need, and its tasks.
+
+    A panel is a run of consecutive blocks, as long as a task's memory and the number of cores allow. A row names a
+    pair of panels, one ``block``, and the ``rights`` that it is compared with there, which may be none.
+    """
+    spark = pairs.sparkSession
+    longest = math.isqrt(pairs.count() // (_PANEL_PAIRS_PER_CORE * spark.sparkContext.defaultParallelism))
+    fitting = F.floor(_PANEL_BYTES / (8 * block_rows) / (F.col("width") + 8))
+    length = F.greatest(F.least(fitting, F.lit(longest)), F.lit(1))
+    panels = (F.floor(F.col(side) / length).alias(f"{side}_panel") for side in ("left", "right"))
+    meetings = stage(pairs.groupBy("width", *panels).agg(F.collect_list(F.struct("left", "right")).alias("pairs")))
+    n_meetings, last_panel = meetings.agg(F.count("*"), F.max("right_panel")).first()
+    n_waves = (last_panel or 0) // _COPIES_PER_WAVE + 1
+    rights = F.filter("pairs", lambda pair: pair["left"] == F.col("block"))["right"]
+    for wave in range(n_waves):
+        needed = (
+            meetings.where((F.col("left_panel") + F.col("right_panel")) % n_waves == wave)
+            .withColumn("block", F.explode(F.array_union("pairs.left", "pairs.right")))
+            .select(*_PANEL_PAIR, "block", rights.alias("rights"))
+        )
+        yield needed, task_count(spark, n_meetings // n_waves, 1)
+
+
+def _block_pairs(batches: Iterable[pa.RecordBatch], axes: np.ndarray) -> Iterator[tuple]:
+    """For each pair of blocks in two panels: the ranges of its sides, and its nodes, copies, units and points."""
+    blocks, pairs = {}, []
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        block, members = row["block"].as_py(), row["members"].values
+        units = _unit_vectors(members.field("vector"), row["width"].as_py())
+        nodes, copies = (members.field(name).to_numpy().copy() for name in ("node", "copies"))
+        blocks[block] = nodes, copies, units, units[:, : len(axes)] @ axes[: units.shape[1]]
+        pairs += [(block, right) for right in row["rights"].as_py()]
+    for left, right in pairs:
+        arrays = blocks[left] if left == right else [np.concatenate(both) for both in zip(blocks[left], blocks[right])]
+        size = len(arrays[0])
+        yield (range(len(blocks[left][0])), range(size - len(blocks[right][0]), size)), *arrays
 
 
 def _compare_blocks(
     batches: Iterable[pa.RecordBatch], axes: np.ndarray, threshold: float, tile_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    for pair in (row for batch in batches for row in batch.to_struct_array()):
-        left, right = pair["left_members"].values, pair["right_members"].values
-        members = left if pair["left"] == pair["right"] else pa.concat_arrays([left, right])
-        nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        units = _unit_vectors(members.field("vector"), pair["width"].as_py())
-        points = units[:, : len(axes)] @ axes[: units.shape[1]]
-
-        partners, labels = np.zeros(len(members), np.int64), np.arange(len(members))
-        sides = range(len(left)), range(len(members) - len(right), len(members))
+    for sides, nodes, copies, units, points in _block_pairs(batches, axes):
+        partners, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for rows, columns in _close_tiles(points, *sides, 2 - 2 * threshold, tile_rows):
             cosines = units[rows.start : rows.stop] @ units[columns.start : columns.stop].T
             first, second = np.divmod(np.flatnonzero(cosines >= threshold), len(columns))

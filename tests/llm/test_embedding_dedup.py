@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from itertools import combinations
 
 import duckdb
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorlens.llm import queries, queries_sql
-from sensorlens.llm.embedding_dedup import Grid, close_blocks, near_duplicate_vectors
+from sensorlens.llm.embedding_dedup import Grid, close_blocks, near_duplicate_vectors, plan_waves
 from tests.llm.support import component_minima
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, read_rows
@@ -58,3 +59,14 @@ def test_distant_blocks_are_skipped(spark):
     line = [(2, block, [block + shift, 0.0]) for block in range(300) for shift in (0.0, 0.8)]
     pairs = close_blocks(frame(spark, line, "width int, block long, point array<double>"), n_axes=2, epsilon=0.3)
     assert_same_rows(pairs, [(2, left, right) for left in range(300) for right in (left, left + 1) if right < 300])
+
+
+@pytest.mark.parametrize("n_blocks", [30, 150])
+def test_every_pair_is_compared_once_and_a_wave_holds_few_copies_of_a_block(spark, n_blocks):
+    pairs = [(64, left, right) for right in range(n_blocks) for left in range(right + 1)]
+    compared = []
+    for needed, _ in plan_waves(frame(spark, pairs, "width int, left long, right long"), block_rows=4096):
+        rows = needed.collect()
+        assert max(Counter(row.block for row in rows).values()) <= 6
+        compared += [(row.width, row.block, right) for row in rows for right in row.rights]
+    assert sorted(compared) == sorted(pairs)
