@@ -1,8 +1,17 @@
-"""K-means over the images, started from the classes' average images."""
+"""K-means over the images, started from the classes' average images.
+
+Images are too large to store and too costly to compute in every round. Each is kept as a sketch of one byte per cell,
+with its exact distance from that sketch. A round computes only the images whose sketch leaves it open whether they
+change their cluster, so every assignment is that of the full image.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +19,18 @@ from sensorlens.operators.examples import TRAIN, valid_labels
 from sensorlens.operators.skew import join_lookup
 from sensorlens.operators.tensors import TensorRows
 from sensorlens.schemas import DEVICE_DAY, N_CLASSES
+from sensorlens.workspace import materialize
+
+_SKETCH = {"sketch": "binary", "sketch_low": "double", "sketch_step": "double", "sketch_error": "double"}
+
+# Covers the rounding errors of a squared distance, as a share of the squared lengths involved.
+_ROUNDING = 1e-9
+
+# A cluster is summed anew once the cells that went in and out exceed this much per member, as when a spike leaves.
+_MAX_TURNOVER = 1e3
+
+# Sketched images, and how far each is from its original.
+Sketches = tuple[np.ndarray, np.ndarray]
 
 
 def cluster_around_classes(images: TensorRows, labels: DataFrame, iterations: int = 10) -> DataFrame:
@@ -26,17 +47,93 @@ def cluster_around_classes(images: TensorRows, labels: DataFrame, iterations: in
     counts, sums = seeds
     numbers = np.flatnonzero(counts).astype(np.int32)
     centres = sums[numbers] / counts[numbers]
+    centres = _settle(_with_sketches(images), numbers, centres, iterations)
+    assigned = images.then(lambda tensors: _nearest(tensors, numbers, centres))
+    return assigned.to_frame("cluster_id int, distance double")
+
+
+def _settle(images: TensorRows, numbers: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """The centres after all rounds. The clusters' sums are carried along, and corrected by the images that move."""
+    counts, (sums, turnover) = np.zeros((N_CLASSES, 1)), np.zeros((2, N_CLASSES, centres.shape[1]))
+    previous, is_stale = None, np.ones(N_CLASSES, bool)
     for _ in range(iterations):
-        previous, centres = centres, _move_centres(images, numbers, centres)
+        if previous is not None:
+            for total, change in zip((counts, sums, turnover), _moves(images, numbers, previous, centres)):
+                total += change
+            is_stale = turnover.max(axis=1) > _MAX_TURNOVER * counts[:, 0]
+        if is_stale.any():
+            for total, fresh in zip((counts, sums), _members(images, numbers, centres, is_stale[numbers])):
+                total[is_stale] = fresh[is_stale]
+            turnover[is_stale] = 0
+        moved = np.divide(sums[numbers], counts[numbers], out=centres.copy(), where=counts[numbers] > 0)
+        previous, centres = centres, moved
         if np.array_equal(previous, centres):
             break
-    assigned = images.then(lambda tensors: _nearest(tensors, numbers, centres))
-    return assigned.to_frame("cluster_id int, distance double")
+    return centres
+
+
+def _members(images: TensorRows, numbers: np.ndarray, centres: np.ndarray, is_wanted: np.ndarray) -> tuple:
+    """The clusters' counts and sums, which are complete for the wanted centres."""
+    candidates = _candidates(centres)
+    chosen = _only(images, lambda sketches: candidates(sketches)[:, is_wanted].any(axis=1))
+    return chosen.then(lambda tensors: _sum_by(tensors, _nearest(tensors, numbers, centres)[0])).total()
+
+
+def _moves(images: TensorRows, numbers: np.ndarray, previous: np.ndarray, centres: np.ndarray) -> tuple:
+    """How the clusters' counts and sums change with the centres, and the summed magnitudes that go in or out."""
+    before, after = _candidates(previous), _candidates(centres)
+
+    def changes(tensors: np.ndarray) -> tuple[np.ndarray, ...]:
+        old, new = (np.eye(N_CLASSES)[:, _nearest(tensors, numbers, given)[0]] for given in (previous, centres))
+        signs = new - old
+        return signs.sum(axis=1, keepdims=True), signs @ tensors, np.abs(signs) @ np.abs(tensors)
+
+    return _only(images, lambda sketches: (before(sketches) | after(sketches)).sum(axis=1) > 1).then(changes).total()
+
+
+def _with_sketches(images: TensorRows) -> TensorRows:
+    def sketch(tensors: np.ndarray) -> tuple:
+        low, step = tensors.min(axis=1, keepdims=True), np.ptp(tensors, axis=1, keepdims=True) / 255
+        levels = np.rint((tensors - low) / np.where(step > 0, step, 1)).astype(np.uint8)
+        errors = np.linalg.norm(levels * step + low - tensors, axis=1)
+        return pa.array([row.tobytes() for row in levels], pa.binary()), low[:, 0], step[:, 0], errors
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in _SKETCH.items())
+    return images.with_rows(materialize(replace(images, sources=()).then(sketch).to_frame(columns)), *_SKETCH)
+
+
+def _only(images: TensorRows, choose: Callable[[Sketches], np.ndarray]) -> TensorRows:
+    """Stacks of just the images that are chosen by their sketches. A stack may be empty."""
+    exact = images.compute
+
+    def compute(batch: pa.RecordBatch) -> np.ndarray:
+        levels, *bounds = batch.select(list(_SKETCH)).columns
+        low, step, errors = (column.to_numpy()[:, None] for column in bounds)
+        rough = np.stack([np.frombuffer(raw.as_buffer(), np.uint8) for raw in levels]) * step
+        rough += low
+        is_chosen = choose((rough, errors))
+        return exact(batch.filter(is_chosen)) if is_chosen.any() else rough[:0]
+
+    return replace(images, compute=compute)
+
+
+def _candidates(centres: np.ndarray) -> Callable[[Sketches], np.ndarray]:
+    """A test of which centres can be the nearest to each sketch's original.
+
+    Moving a point changes the difference of its squared distances to two centres by at most twice the length of
+    the move times the distance between those centres.
+    """
+    lengths = np.linalg.norm(centres, axis=1)
+    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
 
+    def can_be_nearest(sketches: Sketches) -> np.ndarray:
+        rough, errors = sketches
+        scores = lengths**2 - 2 * (rough @ centres.T)
+        best = scores.argmin(axis=1)
+        reach = np.sqrt(np.einsum("np,np->n", rough, rough))[:, None] + errors + lengths[best, None] + lengths
+        return ~(scores - scores.min(axis=1, keepdims=True) > 2 * errors * apart[best] + _ROUNDING * reach**2)
 
-def _move_centres(images: TensorRows, numbers: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    counts, sums = images.then(lambda tensors: _sum_by(tensors, _nearest(tensors, numbers, centres)[0])).total()
-    return np.divide(sums[numbers], counts[numbers], out=centres.copy(), where=counts[numbers] > 0)
+    return can_be_nearest
 
 
 def _sum_by(tensors: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,5 +143,6 @@ def _sum_by(tensors: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _nearest(tensors: np.ndarray, numbers: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gaps = (centres - tensor for tensor in tensors)
-    distances = np.array([np.einsum("kp,kp->k", gap, gap) for gap in gaps]) / centres.shape[1]
+    distances = np.array([np.einsum("kp,kp->k", gap, gap) for gap in gaps]).reshape(-1, len(centres))
+    distances /= centres.shape[1]
     return numbers[distances.argmin(axis=1)], distances.min(axis=1)
