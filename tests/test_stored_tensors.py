@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.operators.scalograms import scalogram_grids, sensor_vectors
+from sensorlens.operators.segments import segment_series
 from sensorlens.schemas import GRID_SHAPE, READINGS
 from sensorlens.workspace import shared_folder
 from tests.support.awkward import panel_day
@@ -32,3 +33,15 @@ def test_storing_changes_no_bit_of_short_long_or_cut_series(spark, divisor):
     readings = frame(spark, rows, READINGS).withColumn("voltage", F.col("voltage") / divisor)
     grids = scalogram_grids(readings, ["device_id"], max_samples=6_000).then(lambda tensors: tensors + 1)
     assert_same_rows(sensor_vectors(grids.stored(GRID_SHAPE).stored(GRID_SHAPE)), sensor_vectors(grids), 0)
+
+
+def test_a_stored_series_spends_almost_nothing_on_evenly_spaced_times(spark):
+    readings = frame(spark, panel_day("P", START, 2_000, 0), READINGS)
+    [row] = scalogram_grids(readings, ["device_id"]).stored(GRID_SHAPE).rows.collect()
+    assert len(row.tensor) < 2_000 * 4 * 4
+
+
+def test_a_stored_series_keeps_its_times(spark):
+    readings = frame(spark, panel_day("P", START, 5, 0, step=0.123457), READINGS)
+    times = segment_series(readings, ["device_id"]).sum(lambda segment: segment.micros.repeat(20), (100,))
+    assert_same_rows(times.stored((100,)).to_frame("times array<double>"), times.to_frame("times array<double>"), 0)
