@@ -12,20 +12,24 @@ from sensorlens.schemas import GRID_SHAPE, N_BINS, N_SCALES, SENSORS
 
 Moments = tuple[int, np.ndarray, np.ndarray]
 
+# Every task shuffles 256 scatter matrices. They are symmetric, so only their lower triangles are kept.
+_ROWS, _COLUMNS = np.tril_indices(N_BINS)
+
 
 def _moments(grids: np.ndarray) -> Moments:
     """The count, means and scatter matrices. Measuring from the first grid keeps equal grids at exactly zero."""
     offsets = grids - grids[0]
     shift = offsets.mean(axis=0)
     centred = np.ascontiguousarray(np.moveaxis(offsets - shift, 0, 2))
-    return len(grids), grids[0] + shift, centred.swapaxes(2, 3) @ centred
+    scatter = (centred.swapaxes(2, 3) @ centred).reshape(*shift.shape[:2], -1)
+    return len(grids), grids[0] + shift, scatter.take(_ROWS * N_BINS + _COLUMNS, axis=2)
 
 
 def _pool_moments(left: Moments, right: Moments) -> Moments:
     """The pairwise update of Chan, Golub and LeVeque, which never subtracts two large sums."""
     count = left[0] + right[0]
     gap = right[1] - left[1]
-    scatter = (gap * (left[0] * right[0] / count))[..., None] * gap[..., None, :]
+    scatter = (gap * (left[0] * right[0] / count)).take(_ROWS, axis=2) * gap.take(_COLUMNS, axis=2)
     scatter += left[2]
     scatter += right[2]
     return count, left[1] + gap * (right[0] / count), scatter
@@ -39,8 +43,9 @@ def fit_components(grids: TensorRows, n_components: int = 3) -> DataFrame:
 
     def solve(moments: Moments) -> list:
         count, mean, scatter = moments
-        covariance = scatter / max(count - 1, 1)
-        values, vectors = np.linalg.eigh(covariance)
+        covariance = np.zeros((*mean.shape, N_BINS))
+        covariance[..., _ROWS, _COLUMNS] = scatter / max(count - 1, 1)
+        values, vectors = np.linalg.eigh(covariance, UPLO="L")
         shape = (len(SENSORS), N_SCALES, n_components if count > 1 else 0)
         channel, scale, rank = (axis.ravel() for axis in np.indices(shape, np.int32))
         variance = values[channel, scale, N_BINS - 1 - rank].clip(min=0)
