@@ -6,14 +6,9 @@ again, so they are released at once, and a job needs disk for its largest step i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from sensorlens.workspace import materialize
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from sensorlens.workspace import materialize, releasing_shuffles
 
 # A reader holds up to a whole row group of long arrays, which can be twenty times its size on disk.
 _TABLE_OPTIONS = {
@@ -26,23 +21,13 @@ _TABLE_OPTIONS = {
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a result into a reliable checkpoint."""
-    with _releasing_shuffles(frame.sparkSession):
+    with releasing_shuffles(frame.sparkSession):
         # Spark reads the setting when a DataFrame is made, so a new one is needed.
         return materialize(frame.select("*"))
 
 
 def stage_table(frame: DataFrame, path: str) -> DataFrame:
     """Compute a result into a new table, which unlike a checkpoint is compressed and has a known size."""
-    with _releasing_shuffles(frame.sparkSession):
+    with releasing_shuffles(frame.sparkSession):
         frame.write.options(**_TABLE_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
